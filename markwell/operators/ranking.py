@@ -37,7 +37,8 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def one_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep, per key, the whole row that is smallest under ``order``.
+    """Keep, per key, the whole row whose ``order`` values (compared left to right, as a
+    struct) are smallest; negate a numeric value to prefer the largest.
 
     Uses ``min_by`` over a struct of the row, a hash aggregate with map-side partial
     aggregation, so a key holding a large share of rows is reduced before the shuffle
