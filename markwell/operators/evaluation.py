@@ -146,19 +146,25 @@ def match_target_scores(clean: DataFrame, targets: DataFrame) -> DataFrame:
     return hit.select("judgement_id", "submission_id", "item_id", "model", "iteration", "score", "code_snippet")
 
 
-def verify_evidence(clean_scored: DataFrame, contexts: DataFrame) -> DataFrame:
-    """``evidence_ok``: the snippet has a non-blank line and every non-blank line (spaces
-    trimmed) occurs verbatim in the submission's full context; ``final_score`` is the
-    score when the evidence holds or the score is 0, else 0."""
-    rows = clean_scored.where(F.col("score").isNotNull()).join(
-        contexts.select("submission_id", "full_context"), "submission_id", "left")
+def add_evidence_check(rows: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Add ``evidence_ok`` and ``final_score`` to judged rows (``submission_id``,
+    ``score``, ``code_snippet``): the snippet has a non-blank line and every non-blank
+    line (spaces trimmed) occurs verbatim in the submission's full context; the final
+    score is the score when the evidence holds or the score is 0, else 0."""
+    joined = rows.join(contexts.select("submission_id", F.col("full_context").alias("_ctx")), "submission_id", "left")
     lines = F.filter(F.transform(F.split(F.coalesce(F.col("code_snippet"), F.lit("")), "\n"), lambda l: F.trim(l)),
                      lambda l: l != "")
-    ok = (F.size(lines) > 0) & F.col("full_context").isNotNull() & F.forall(
-        lines, lambda l: F.contains(F.col("full_context"), l))
+    ok = (F.size(lines) > 0) & F.col("_ctx").isNotNull() & F.forall(lines, lambda l: F.contains(F.col("_ctx"), l))
     ok = F.coalesce(ok, F.lit(False))
-    final = F.when(ok | (F.col("score") == 0), F.col("score")).otherwise(F.lit(0.0))
-    return rows.select("judgement_id", "submission_id", "item_id", ok.alias("evidence_ok"), final.alias("final_score"))
+    final = F.when(F.col("score").isNull(), F.lit(None).cast("double")).when(
+        ok | (F.col("score") == 0), F.col("score")).otherwise(F.lit(0.0))
+    return joined.withColumn("evidence_ok", ok).withColumn("final_score", final).drop("_ctx")
+
+
+def verify_evidence(clean_scored: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Evidence check of every scored judgement with a non-NULL score."""
+    rows = add_evidence_check(clean_scored.where(F.col("score").isNotNull()), contexts)
+    return rows.select("judgement_id", "submission_id", "item_id", "evidence_ok", "final_score")
 
 
 def few_shot_bank(verified: DataFrame, clean_scored: DataFrame, labels: DataFrame, targets: DataFrame,

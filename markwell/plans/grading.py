@@ -3,8 +3,10 @@ the end-to-end and prompt-selection runs."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,9 +61,6 @@ def resume_grading(spark: SparkSession, tasks: DataFrame, results_dir: str,
     prompt and cells).  Each run writes its own folder in one committed job, so a run
     that stops leaves no partial rows and a rerun grades only what is still missing.
     """
-    import uuid
-    from pyspark.sql.utils import AnalysisException
-
     try:
         done = spark.read.parquet(results_dir)
     except AnalysisException:
@@ -132,29 +131,35 @@ def judge_batch(spark: SparkSession, base_dir: str, judge_factory: Callable | No
     return GR.judge_batch(inputs, judge_factory or GR.rule_judge_factory(), keep=GR.TASK_KEY)
 
 
+def materialise(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the work folder and read it back, so costly upstream
+    work (judge calls) is not repeated by later branches or retries of the plan."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _tag(judged: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
     rubric = _rubric(spark, base_dir)
     members = read_table(spark, base_dir, "roster").select(
         "submission_id", "candidate", norm_key(F.col("section")).alias("section"))
     levels = EV.rubric_levels(rubric).select("item_id", "level_scores")
     contexts = NB.contexts(submissions(spark, base_dir))
-    parsed = judged.withColumn("score", parse_decimal(F.col("score_text"))).join(levels, "item_id", "left")
+    parsed = judged.withColumn("score", parse_decimal(F.col("score_text"))).join(F.broadcast(levels), "item_id", "left")
     parsed = parsed.withColumn("on_scale", F.when(F.col("score").isNotNull(),
                                                   F.array_contains("level_scores", F.col("score"))))
-    verified = EV.verify_evidence(
-        parsed.withColumn("judgement_id", F.xxhash64(*GR.TASK_KEY)), contexts).select(
-        F.col("judgement_id").alias("_jid"), "evidence_ok", "final_score")
-    return (parsed.withColumn("_jid", F.xxhash64(*GR.TASK_KEY))
-            .join(verified, "_jid", "left").join(members, "submission_id", "left")
+    checked = EV.add_evidence_check(parsed, contexts)
+    return (checked.join(members, "submission_id", "left")
             .select("submission_id", "candidate", "section", "item_id", "model", "iteration", "score", "on_scale",
-                    F.coalesce("evidence_ok", F.lit(False)).alias("evidence_ok"), "final_score",
-                    "code_snippet", "explanation", "reasoning", "error", "elapsed_s"))
+                    "evidence_ok", "final_score", "code_snippet", "explanation", "reasoning", "error", "elapsed_s"))
 
 
 def grade_submissions(spark: SparkSession, base_dir: str, judge_factory: Callable | None = None) -> DataFrame:
     """End to end: files -> cells -> contexts -> tasks -> prompts -> judge -> parsed,
-    on-scale and evidence-checked judgements tagged with candidate and section."""
-    return _tag(judge_batch(spark, base_dir, judge_factory), spark, base_dir)
+    on-scale and evidence-checked judgements tagged with candidate and section.  The
+    judge's answers are written once before anything else reads them."""
+    judged = materialise(judge_batch(spark, base_dir, judge_factory), "judged")
+    return _tag(judged, spark, base_dir)
 
 
 def _agreement(graded: DataFrame, labels: DataFrame, round_name: str) -> DataFrame:
@@ -172,7 +177,7 @@ def regrade_with_examples(spark: SparkSession, base_dir: str, judge_factory: Cal
     examples in the prompts, and compare both rounds with the human labels."""
     factory = judge_factory or GR.rule_judge_factory()
     labels = EV.current_human_scores(read_table(spark, base_dir, "human_scores"))
-    first = grade_submissions(spark, base_dir, factory)
+    first = materialise(grade_submissions(spark, base_dir, factory), "graded_first_round")
     contexts = NB.contexts(submissions(spark, base_dir))
     agreeing = (first.join(labels.select("submission_id", "item_id", "human_score"), ["submission_id", "item_id"])
                 .where(F.col("evidence_ok") & (F.col("final_score") == F.col("human_score"))))
@@ -180,7 +185,8 @@ def regrade_with_examples(spark: SparkSession, base_dir: str, judge_factory: Cal
             .join(contexts.select("submission_id"), "submission_id"))
     tasks = grading_tasks(spark, base_dir)
     inputs = _task_inputs(spark, base_dir, tasks, with_examples=GR.attach_examples(tasks, bank))
-    second = _tag(GR.judge_batch(inputs, factory, keep=GR.TASK_KEY), spark, base_dir)
+    second = _tag(materialise(GR.judge_batch(inputs, factory, keep=GR.TASK_KEY), "judged_with_examples"),
+                  spark, base_dir)
     return _agreement(first, labels, "without_examples").unionByName(_agreement(second, labels, "with_examples"))
 
 
@@ -218,3 +224,19 @@ def select_prompt(spark: SparkSession, base_dir: str, judge_factory: Callable |
         F.sqrt(F.avg(diff * diff)).alias("rmse"))
     w = Window.partitionBy("item_id").orderBy(F.col("match_rate").desc(), F.col("rmse").asc_nulls_last(), "variant")
     return per.withColumn("rank", F.row_number().over(w)).withColumn("best", F.col("rank") == 1).drop("rank")
+
+
+def annotate_text(spark: SparkSession, base_dir: str, annotator_factory: Callable | None = None) -> DataFrame:
+    """Label every document ``high`` or ``low`` quality with a pluggable annotator and put
+    the human quality label beside it for comparison."""
+    from markwell.operators.annotate import TextQualityAnnotator, annotate
+
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, base_dir, "labels", declared=False).select(
+        "doc_id", F.col("quality").cast("int").alias("human_quality"))
+    factory = annotator_factory or (lambda: TextQualityAnnotator())
+    out = annotate(docs, ["doc_id"], factory, labels=["high", "low"])
+    human_label = F.when(F.col("human_quality") == 1, "high").when(F.col("human_quality") == 0, "low")
+    return (out.join(labels, "doc_id", "left")
+            .withColumn("agrees", F.when(human_label.isNotNull() & F.col("label").isNotNull(),
+                                         F.col("label") == human_label)))
