@@ -140,7 +140,8 @@ def _evidence_patterns(rule: Rule) -> tuple[str, ...]:
     return rule.all_of or rule.in_order or rule.count_of
 
 
-def grade_cells(subs: DataFrame, section: str, include_unscored: bool = False) -> DataFrame:
+def grade_cells(subs: DataFrame, section: str, include_unscored: bool = False,
+                keys: Sequence[str] = ("submission_id",)) -> DataFrame:
     """Score every rule item of ``section`` for each submission row (``submission_id``,
     ``cells``); one output row per (submission, item): score, code_snippet (evidence),
     explanation (criterion of the winning level) and reasoning."""
@@ -176,7 +177,7 @@ def grade_cells(subs: DataFrame, section: str, include_unscored: bool = False) -
             criterion = F.when(hit, F.lit(rule.criterion)).otherwise(criterion)
         results.append(F.struct(F.lit(item_id).alias("item_id"), score.alias("score"),
                                 snippet.alias("code_snippet"), criterion.alias("explanation")))
-    graded = subs.where(F.col("cells").isNotNull()).select("submission_id", F.inline(F.array(*results)))
+    graded = subs.where(F.col("cells").isNotNull()).select(*keys, F.inline(F.array(*results)))
     return graded.withColumn("reasoning", F.concat(F.lit("offline rules: "), F.col("explanation")))
 
 

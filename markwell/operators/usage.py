@@ -24,6 +24,11 @@ IS_SPOT = "metadata.clusterMetadata.containerIsSpot"
 NODE_TYPE = "metadata.clusterMetadata.nodeType"
 VERSION = "metadata.runtimeMetadata.sparkVersion"
 RECORD = ["date", "nodeHours", "workloadType", "metadata"]
+USAGE_LEAVES = {
+    "usage_date": "date", "node_hours": "nodeHours", "workload_type": "workloadType",
+    "is_spot": IS_SPOT, "node_type": NODE_TYPE, "spark_version": VERSION, "workspace_id": WORKSPACE,
+    "cluster_id": CLUSTER, "shard_name": SHARD, "received_at": "received_at",
+}
 
 
 def project_nested(df: DataFrame, paths: dict[str, str]) -> DataFrame:

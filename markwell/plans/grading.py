@@ -240,3 +240,49 @@ def annotate_text(spark: SparkSession, base_dir: str, annotator_factory: Callabl
     return (out.join(labels, "doc_id", "left")
             .withColumn("agrees", F.when(human_label.isNotNull() & F.col("label").isNotNull(),
                                          F.col("label") == human_label)))
+
+
+SECTIONS = ("sql", "optimization", "ml")
+
+
+def _all_rule_grades(subs: DataFrame, keys=("submission_id",)) -> DataFrame:
+    graded = None
+    for section in SECTIONS:
+        one = RR.grade_cells(subs.where(F.col("section") == section), section, keys=keys).withColumn(
+            "section", F.lit(section))
+        graded = one if graded is None else graded.unionByName(one)
+    return graded
+
+
+def ablation_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grade every answer-ablated variant and check the ablation property: blanking the
+    answer to question k gives item k a zero and leaves every other item unchanged."""
+    subs = submissions(spark, base_dir)
+    original = _all_rule_grades(subs).select("submission_id", "item_id", F.col("score").alias("original_score"))
+    variants = NB.ablation_variants(subs)
+    ablated = _all_rule_grades(variants, keys=("submission_id", "ablated_question"))
+    items = _rubric(spark, base_dir).where(F.col("scored")).select("item_id", "section", "item_no")
+    joined = (ablated.join(original, ["submission_id", "item_id"])
+              .join(F.broadcast(items), ["item_id", "section"]))
+    target = F.col("item_no") == F.col("ablated_question")
+    return joined.groupBy("submission_id", "section", "ablated_question").agg(
+        F.max(F.when(target, F.col("item_id"))).alias("item_id"),
+        F.max(F.when(target, F.col("original_score"))).alias("original_score"),
+        F.max(F.when(target, F.col("score"))).alias("ablated_score"),
+        F.coalesce(F.max(F.when(target, F.col("score") == 0)), F.lit(False)).alias("zeroed"),
+        F.coalesce(F.bool_and(F.when(~target, F.col("score") == F.col("original_score"))), F.lit(True))
+         .alias("others_unchanged"))
+
+
+def section_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offline rule score per submission summed over its section's items, beside the
+    section's maximum and the share reached."""
+    subs = submissions(spark, base_dir)
+    graded = _all_rule_grades(subs)
+    tops = EV.rubric_levels(_rubric(spark, base_dir).where(F.col("scored"))).groupBy("section").agg(
+        F.sum("top_score").alias("max_score"))
+    totals = graded.groupBy("submission_id", "section").agg(F.sum("score").alias("total_score"))
+    who = subs.select("submission_id", "candidate")
+    return (totals.join(F.broadcast(tops), "section").join(who, "submission_id")
+            .select("candidate", "section", "submission_id", "total_score", "max_score",
+                    (F.col("total_score") / F.col("max_score")).alias("share")))

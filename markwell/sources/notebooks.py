@@ -166,15 +166,21 @@ def question_of_cells(cells: Column) -> Column:
         F.try_element_at(F.filter(headings, lambda h: h["cell_no"] <= c["cell_no"]), F.lit(-1))["k"].alias("question")))
 
 
-def ablations(subs: DataFrame) -> DataFrame:
-    """For each submission and each question k it has, all its cells with the code cells
-    of question k blanked.  Rows: submission_id, ablated_question, cell_no, cell_type, source."""
+def ablation_variants(subs: DataFrame) -> DataFrame:
+    """For each submission and each question k it has, the cell array with the code
+    cells of question k blanked: (submission_id, section, ablated_question, cells)."""
     tagged = subs.where(F.col("cells").isNotNull()).select(
-        "submission_id", question_of_cells(F.col("cells")).alias("cells"))
+        "submission_id", "section", question_of_cells(F.col("cells")).alias("cells"))
     ks = F.array_distinct(F.filter(F.transform("cells", lambda c: c["question"]), lambda k: k.isNotNull()))
-    per_k = tagged.select("submission_id", "cells", F.explode(ks).alias("ablated_question"))
+    per_k = tagged.select("submission_id", "section", "cells", F.explode(ks).alias("ablated_question"))
     blanked = F.transform("cells", lambda c: F.struct(
         c["cell_no"].alias("cell_no"), c["cell_type"].alias("cell_type"),
         F.when((c["cell_type"] == "code") & (c["question"] == F.col("ablated_question")), F.lit(""))
          .otherwise(c["source"]).alias("source")))
-    return per_k.select("submission_id", "ablated_question", F.inline(blanked))
+    return per_k.select("submission_id", "section", "ablated_question", blanked.alias("cells"))
+
+
+def ablations(subs: DataFrame) -> DataFrame:
+    """One row per (submission, ablated question, cell): submission_id,
+    ablated_question, cell_no, cell_type, source."""
+    return ablation_variants(subs).select("submission_id", "ablated_question", F.inline("cells"))

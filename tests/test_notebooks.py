@@ -119,3 +119,14 @@ def test_corpus_parses_and_writes_tables(spark, sf_dir):
     assert ctx.count() == cells.select("submission_id").distinct().count()
     abl = PN.ablate_answers(spark, sf_dir)
     assert abl.where("ablated_question IS NULL").count() == 0
+
+
+def test_ablation_check_and_section_totals(spark, sf_dir):
+    from markwell.plans import grading as PG
+    rows = PG.ablation_check(spark, sf_dir).collect()
+    assert rows
+    for r in rows:
+        if r.item_id is not None and r.original_score is not None:
+            assert r.zeroed == (r.ablated_score == 0)
+    totals = PG.section_totals(spark, sf_dir).collect()
+    assert totals and all(0 <= r.share <= 1 for r in totals)
