@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,3 +85,44 @@ def shaped_series(points: DataFrame, key: str, order: str) -> DataFrame:
         key, order, *values, *[F.try_divide(F.col(v), F.col(f"{v}__sd")).alias(f"{v}_std") for v in values])
     return scaled.select("*", F.col("value2_std").alias("x1"), F.col("value3_std").alias("x2"),
                          F.col("value4_std").alias("y1"), F.col("value6_std").alias("y2"))
+
+
+def sequence_table(spark, n: int, start: float = 0, step: float = 1, mode: str = "ascending",
+                   seed: int = 42, name: str = "value") -> DataFrame:
+    """``n`` values ``start + i * step`` from ``spark.range``: ascending, descending, or in a
+    seeded hash order ('shuffled') that does not depend on partitioning."""
+    i = F.col("id")
+    if mode == "ascending":
+        idx = i
+    elif mode == "descending":
+        idx = F.lit(n - 1) - i
+    elif mode == "shuffled":
+        idx = i
+    else:
+        raise ValueError(f"mode must be ascending, descending or shuffled, not {mode!r}")
+    row_no = F.xxhash64(F.lit(seed), i) if mode == "shuffled" else i
+    return spark.range(n).select(row_no.alias("row_no"), (F.lit(start) + idx * F.lit(step)).alias(name))
+
+
+def cyclic_values(spark, n: int, start: int = 0, step: int = 5, k: int = 5, name: str = "value") -> DataFrame:
+    """``n`` rows cycling through ``k`` evenly spaced integers ``start + (i mod k) * step``."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    return spark.range(n).select(F.col("id").alias("row_no"),
+                                 (F.lit(start) + F.pmod(F.col("id"), F.lit(k)) * F.lit(step)).alias(name))
+
+
+def group_key(j: Column) -> Column:
+    """Key number j as text: 'a'..'z', then 'a0'..'z0', 'a1', ..."""
+    letter = F.char(F.lit(97) + F.pmod(j, F.lit(26)))
+    return F.when(j < 26, letter).otherwise(F.concat(letter, (F.floor(j / 26) - 1).cast("string")))
+
+
+def grouped_table(spark, n: int, k: int) -> DataFrame:
+    """``n`` rows cycling ``k`` keys beside ``value1 = 1 + 5 i`` and ``value2 = 0.1 (n - 1 - i)``."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    i = F.col("id")
+    return spark.range(n).select(group_key(F.pmod(i, F.lit(k))).alias("group"),
+                                 (F.lit(1) + F.lit(5) * i).cast("double").alias("value1"),
+                                 (F.lit(0.1) * (F.lit(n - 1) - i)).alias("value2"))

@@ -184,3 +184,18 @@ def ablations(subs: DataFrame) -> DataFrame:
     """One row per (submission, ablated question, cell): submission_id,
     ablated_question, cell_no, cell_type, source."""
     return ablation_variants(subs).select("submission_id", "ablated_question", F.inline("cells"))
+
+
+def read_notebook_files(spark, path: str) -> DataFrame:
+    """Notebook files under ``path`` (a folder or glob) as rows shaped like
+    ``notebook_files``: whole file text, size and modification time from file metadata.
+    A file whose text parses as base64 of notebook JSON is marked ``encoding = 'base64'``."""
+    raw = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"))
+    looks_b64 = F.col("content").rlike(r"^[A-Za-z0-9+/=\s]+$") & F.try_to_binary(
+        F.regexp_replace("content", r"\s", ""), F.lit("base64")).isNotNull()
+    return raw.select(F.regexp_replace("path", r"^file:", "").alias("path"), "content",
+                      F.when(looks_b64 & ~F.col("content").startswith("{"), F.lit("base64")).alias("encoding"),
+                      "size_bytes", "modified_at")
