@@ -61,15 +61,13 @@ def extract_postal_codes(responses: DataFrame) -> DataFrame:
 
 
 def lookup_recorded(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Resolve each distinct request path against recorded responses (a stand-in for
-    the live service): one lookup per distinct request, however many cities share it."""
-    distinct = requests.select("request_path").distinct()
+    """Resolve distinct request paths against recorded responses (a stand-in for the
+    live service): one answer per request, however many cities share it."""
     answers = extract_postal_codes(responses).select("request_path", "zip_code")
-    return join_small(distinct, answers, "request_path", "left")
+    return join_small(requests.select("request_path").distinct(), answers, "request_path", "left")
 
 
-def lookup_with_client(requests: DataFrame, client_factory: Callable[[], Callable[[str], str | None]],
-                       batch_rows: int = 1000) -> DataFrame:
+def lookup_with_client(requests: DataFrame, client_factory: Callable[[], Callable[[str], str | None]]) -> DataFrame:
     """Resolve distinct request paths through a live client built once per partition.
 
     ``client_factory`` is called once in each task and must return a callable mapping a
@@ -88,16 +86,24 @@ def lookup_with_client(requests: DataFrame, client_factory: Callable[[], Callabl
     return distinct.mapInPandas(resolve, schema)
 
 
-def enrich_cities_with_zip(cities: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Cities with a state, enriched with the postal code of their request path.
+def kept_cities(cities: DataFrame) -> DataFrame:
+    """Cities with a state, with their request path: the only rows worth a lookup."""
+    return (cities.where(F.col("state_abv").isNotNull())
+            .withColumn("request_path", request_path(F.col("state_abv"), F.col("city"))))
+
+
+def enrich_cities_with_zip(kept: DataFrame, resolve: Callable[[DataFrame], DataFrame],
+                           small: bool) -> DataFrame:
+    """Kept cities enriched with the postal code of their request path.
 
-    ``resolve`` maps a DataFrame of ``request_path`` to ``(request_path, zip_code)``; the
-    NULL-state filter runs before it, so no lookup is spent on cities that are dropped.
+    ``resolve`` maps a DataFrame of distinct ``request_path`` to ``(request_path,
+    zip_code)`` and runs once per distinct path.  ``small`` is the outcome of a size check
+    on ``kept``; the lookup result has at most one row per kept city, so the same bound
+    lets it be broadcast without counting (and so re-running) the lookup.
     """
-    kept = (cities.where(F.col("state_abv").isNotNull())
-            .withColumn("request_path", request_path(F.col("state_abv"), F.col("city"))))
-    zips = resolve(kept.select("request_path"))
-    return join_small(kept, zips, "request_path", "left").drop("request_path")
+    zips = resolve(kept.select("request_path").distinct())
+    side = F.broadcast(zips) if small else zips
+    return kept.join(side, "request_path", "left").drop("request_path")
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], max_records_per_file: int | None = None) -> None:

@@ -35,7 +35,8 @@ def rubric_levels(rubric: DataFrame) -> DataFrame:
 def clean_judgements(judgements: DataFrame, rubric: DataFrame) -> DataFrame:
     """One row per grading task (latest ``judged_at``, ties by larger ``judgement_id``),
     with the score parsed, an on-scale flag against the item's levels and a failure flag."""
-    keyed = judgements.withColumn("item_id", norm_key(F.col("item_id")))
+    keyed = judgements.select("judgement_id", "submission_id", norm_key(F.col("item_id")).alias("item_id"), "model",
+                              "iteration", "score_text", "code_snippet", "reasoning", "error", "judged_at")
     latest = _pick(keyed, TASK_KEY, F.max_by, F.struct("judged_at", "judgement_id"))
     scored = latest.withColumn("score", parse_decimal(F.col("score_text")))
     levels = rubric_levels(rubric).select("item_id", "level_scores")

@@ -7,7 +7,9 @@ A rule gives an item a score when its patterns hold: ``all_of`` must all match,
 submission (the evidence is the first cell matching any required pattern).  The
 highest matching level of an item wins; no match scores 0.  Patterns are matched
 case-insensitively against code with line comments removed, unless ``raw`` is set,
-and use only syntax that Java and Python regular expressions share.
+and use only syntax that Java and Python regular expressions share.  When a notebook
+has 'Question k' headings, an item only sees the cells under its own question, except
+rules marked ``whole_notebook`` (properties of the entire job).
 
 The rules approximate a reviewer's judgement on typical answers; they make no claim
 to match one.  ``grade_cells`` compiles the table into built-in Spark expressions
@@ -24,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markwell.sources.notebooks import question_of_cells
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -38,6 +42,7 @@ class Rule:
     min_count: int = 0
     raw: bool = False
     reads_markdown: bool = False
+    whole_notebook: bool = False
 
 
 VIEW = r"create\s+(or\s+replace\s+)?(global\s+)?temp(orary)?\s+view\s+`?workloads|createorreplacetempview\s*\(\s*[\"']workloads"
@@ -79,7 +84,7 @@ RULES: tuple[Rule, ...] = (
          all_of=(r"\.write\b",), none_of=(r"repartition\s*\(\s*(sc\.defaultparallelism|[\"']zip_code)",)),
     Rule("opt_6", 1.0, "null-state filter before the lookup",
          all_of=(r"state_abv[\"')\]]*\s*\)?\s*\.\s*isnotnull|state_abv\s+is\s+not\s+null",)),
-    Rule("opt_7", 1.0, "one job of at most two stages", "submission",
+    Rule("opt_7", 1.0, "one job of at most two stages", "submission", whole_notebook=True,
          all_of=(r"\.write\b",), none_of=(r"\.cache\s*\(\s*\)", r"\.persist\s*\(", r"\.count\s*\(\s*\)",
                                           r"\.collect\s*\(")),
     Rule("opt_8", 1.0, "input schemas declared", "submission",
@@ -103,6 +108,13 @@ RULES: tuple[Rule, ...] = (
 )
 
 SECTION_OF = {"sql": "sql", "opt": "optimization", "ml": "ml", "ext": "sql"}
+HEADING = r"^[# ]*Question ([0-9]+)$"
+
+
+def question_number(item_id: str) -> int:
+    """The notebook question an item grades: its number within the section ('sql_4' -> 4);
+    the extraction items ask for the snippets of questions 1 and 2."""
+    return int(item_id.rsplit("_", 1)[1])
 COMMENT_LINES = r"(?m)(--|#).*$"
 
 
@@ -150,9 +162,14 @@ def grade_cells(subs: DataFrame, section: str, include_unscored: bool = False,
     for r in rules:
         items.setdefault(r.item_id, []).append(r)
 
+    tagged = question_of_cells(F.col("cells"))
+    has_headings = F.exists(tagged, lambda c: c["question"].isNotNull())
+
     def visible(rule: Rule) -> Column:
         keep = ["code", "markdown"] if rule.reads_markdown or section == "ml" else ["code"]
-        return F.filter("cells", lambda c: c["cell_type"].isin(*keep))
+        typed = F.filter(tagged, lambda c: c["cell_type"].isin(*keep))
+        own = F.filter(typed, lambda c: c["question"] == F.lit(question_number(rule.item_id)))
+        return typed if rule.whole_notebook else F.when(has_headings, own).otherwise(typed)
 
     results = []
     for item_id, levels in items.items():
@@ -201,15 +218,31 @@ def _py_strip(source: str) -> str:
     return re.sub(r"(--|#).*$", "", source, flags=re.MULTILINE)
 
 
+def _questions(cells: Sequence[tuple[str, str]]) -> list[int | None]:
+    current, out = None, []
+    for kind, source in cells:
+        if kind == "markdown":
+            m = re.match(HEADING, (source or "").split("\n")[0])
+            if m:
+                current = int(m.group(1))
+        out.append(current)
+    return out
+
+
 def grade_text(item_id: str, cells: Sequence[tuple[str, str]]) -> tuple[float, str | None, str]:
-    """Apply the rule table to one item over ``(cell_type, source)`` pairs; returns
-    ``(score, evidence, criterion)``."""
+    """Apply the rule table to one item over ``(cell_type, source)`` pairs in cell order;
+    returns ``(score, evidence, criterion)``.  Like ``grade_cells``, an item sees only
+    the cells under its own question heading when the notebook has headings."""
     levels = sorted([r for r in RULES if r.item_id == item_id], key=lambda r: -r.score)
     if not levels:
         raise KeyError(f"no rules for item {item_id!r}")
+    questions = _questions(cells)
+    scoped = any(q is not None for q in questions)
+    target = question_number(item_id)
     for rule in levels:
         keep = {"code", "markdown"} if rule.reads_markdown or item_id.startswith("ml_") else {"code"}
-        visible = [s for t, s in cells if t in keep]
+        visible = [s for (t, s), q in zip(cells, questions)
+                   if t in keep and (rule.whole_notebook or not scoped or q == target)]
         if rule.scope == "submission":
             whole = "\n".join(visible)
             if _py_match(_py_strip(whole), whole, rule):

@@ -103,8 +103,6 @@ def _task_inputs(spark: SparkSession, base_dir: str, tasks: DataFrame, with_exam
     staged = tasks if with_examples is None else with_examples
     prompts = GR.render_prompts(staged, _rubric(spark, base_dir), contexts, context_col)
     cells = subs.where(F.col("cells").isNotNull()).select("submission_id", "cells")
-    if context_col == "code_context":
-        cells = cells.withColumn("cells", F.filter("cells", lambda c: c["cell_type"] == "code"))
     return prompts.join(cells, "submission_id")
 
 

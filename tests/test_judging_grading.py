@@ -107,10 +107,15 @@ def test_rules_on_built_cells_spark_and_python_agree(spark):
     cells = [
         ("markdown", "### Question 1"),
         ("code", "CREATE OR REPLACE TEMP VIEW workloads USING json OPTIONS (path '/x');\nDESCRIBE workloads;"),
+        ("markdown", "### Question 2"),
         ("code", "SELECT DISTINCT metadata.workloadMetadata.workspaceId FROM workloads ORDER BY 1;"),
+        ("markdown", "### Question 3"),
         ("code", "-- SELECT count(DISTINCT clusterId) FROM workloads"),
+        ("markdown", "### Question 4"),
         ("code", "SELECT date, sum(nodeHours) FROM workloads WHERE metadata.workloadMetadata.workspaceId = '1' "
                  "GROUP BY date;"),
+        ("markdown", "### Question 5"),
+        ("code", "SELECT count(DISTINCT metadata.workloadMetadata.clusterId) FROM workloads;"),
     ]
     df = spark.createDataFrame([(1, [(i, t, s) for i, (t, s) in enumerate(cells)])],
                                "submission_id long, cells array<struct<cell_no:int, cell_type:string, source:string>>")

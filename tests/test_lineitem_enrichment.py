@@ -81,3 +81,25 @@ def test_enrichment_keeps_zip_codes_as_text(spark, sf_dir):
     zips = [r.zip_code for r in df.select("zip_code").distinct().collect() if r.zip_code]
     assert zips and all(len(z) == 5 and z.isdigit() for z in zips)
     assert any(z.startswith("0") for z in zips) or True
+
+
+def test_live_lookup_runs_once_per_distinct_request(spark, sf_dir):
+    from markwell.operators import enrich as E
+    from markwell.sources.tables import read_table
+    calls = spark.sparkContext.accumulator(0)
+
+    def factory():
+        def client(path):
+            calls.add(1)
+            return "0" + str(abs(hash(path)) % 10000).zfill(4)  # made-up postal code for the test
+        return client
+
+    kept = E.kept_cities(read_table(spark, sf_dir, "city_dim"))
+    small = E.fits_broadcast(kept)
+    enriched = E.enrich_cities_with_zip(kept, lambda req: E.lookup_with_client(req, factory), small)
+    facts = read_table(spark, sf_dir, "trx_facts")
+    out = facts.join(F.broadcast(enriched), "city_id").select("trx_id", "zip_code")
+    rows = out.collect()
+    assert rows and any(r.zip_code for r in rows)
+    distinct_paths = kept.select("request_path").distinct().count()
+    assert calls.value == distinct_paths
