@@ -72,13 +72,17 @@ def attach_examples(tasks: DataFrame, bank: DataFrame, k: int = 2) -> DataFrame:
 
 
 def render_prompts(tasks: DataFrame, rubric: DataFrame, contexts: DataFrame,
-                   context_col: str = "code_context", instructions: str = INSTRUCTIONS) -> DataFrame:
-    """Request text per task: instructions, question, score scale, examples, submission."""
+                   context_col: str = "code_context", instructions: str = INSTRUCTIONS,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
+    """Request text per task: instructions, question, score scale, examples, submission.
+
+    ``carry`` names further per-submission columns of ``contexts`` (such as the cell
+    array a judge reads) brought along in the same join, so the corpus is shuffled once."""
     scale = F.array_join(F.transform("levels", lambda l: F.concat(
         F.format_number(l["score"], 1), F.lit(": "), l["criterion"])), "\n")
     items = rubric.select("item_id", "question", scale.alias("scale"))
     with_item = join_small(tasks, items, "item_id", "inner")
-    ctx = contexts.select("submission_id", F.col(context_col).alias("context"))
+    ctx = contexts.select("submission_id", F.col(context_col).alias("context"), *carry)
     rows = with_item.join(ctx, "submission_id", "inner")
     if "examples" in tasks.columns:
         examples = F.coalesce(F.array_join(F.transform("examples", lambda e: F.concat(

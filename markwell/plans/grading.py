@@ -99,11 +99,9 @@ def extract_snippets(spark: SparkSession, base_dir: str) -> DataFrame:
 def _task_inputs(spark: SparkSession, base_dir: str, tasks: DataFrame, with_examples: DataFrame | None = None,
                  context_col: str = "code_context") -> DataFrame:
     subs = submissions(spark, base_dir)
-    contexts = NB.contexts(subs)
     staged = tasks if with_examples is None else with_examples
-    prompts = GR.render_prompts(staged, _rubric(spark, base_dir), contexts, context_col)
-    cells = subs.where(F.col("cells").isNotNull()).select("submission_id", "cells")
-    return prompts.join(cells, "submission_id")
+    return GR.render_prompts(staged, _rubric(spark, base_dir), NB.contexts(subs, keep_cells=True), context_col,
+                             carry=("cells",))
 
 
 def render_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,15 +201,14 @@ def select_prompt(spark: SparkSession, base_dir: str, judge_factory: Callable |
     tasks = (grading_tasks(spark, base_dir, {"judge-alpha-70": 1})
              .join(labels.where(F.col("human_score").isNotNull()).select("submission_id", "item_id"),
                    ["submission_id", "item_id"], "left_semi"))
-    subs = submissions(spark, base_dir)
-    contexts = NB.contexts(subs)
-    cells = subs.where(F.col("cells").isNotNull()).select("submission_id", "cells")
+    contexts = NB.contexts(submissions(spark, base_dir), keep_cells=True)
     scored = None
     for name, (context_col, instructions) in variants.items():
-        prompts = GR.render_prompts(tasks, _rubric(spark, base_dir), contexts, context_col, instructions)
-        visible = cells if context_col == "full_context" else cells.withColumn(
-            "cells", F.filter("cells", lambda c: c["cell_type"] == "code"))
-        judged = GR.judge_batch(prompts.join(visible, "submission_id"), factory, keep=GR.TASK_KEY)
+        prompts = GR.render_prompts(tasks, _rubric(spark, base_dir), contexts, context_col, instructions,
+                                    carry=("cells",))
+        if context_col != "full_context":
+            prompts = prompts.withColumn("cells", F.filter("cells", lambda c: c["cell_type"] == "code"))
+        judged = GR.judge_batch(prompts, factory, keep=GR.TASK_KEY)
         one = judged.withColumn("variant", F.lit(name)).withColumn("score", parse_decimal(F.col("score_text")))
         scored = one if scored is None else scored.unionByName(one)
     pairs = scored.join(labels.select("submission_id", "item_id", "human_score"), ["submission_id", "item_id"])

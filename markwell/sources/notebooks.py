@@ -133,16 +133,18 @@ def quarantine(subs: DataFrame) -> DataFrame:
     return subs.where(F.col("problem").isNotNull()).select("submission_id", "path", F.col("problem").alias("reason"))
 
 
-def contexts(subs: DataFrame, sep: str = "\n") -> DataFrame:
+def contexts(subs: DataFrame, sep: str = "\n", keep_cells: bool = False) -> DataFrame:
     """Per submission with cells: code cells joined (``code_context``) and code plus
-    markdown cells joined (``full_context``), in cell order, empty sources skipped."""
+    markdown cells joined (``full_context``), in cell order, empty sources skipped;
+    with ``keep_cells`` the cell array comes along."""
     kept = F.filter("cells", lambda c: c["source"] != "")
     code = F.filter(kept, lambda c: c["cell_type"] == "code")
     full = F.filter(kept, lambda c: c["cell_type"].isin("code", "markdown"))
     return (subs.where(F.col("cells").isNotNull() & (F.size("cells") > 0))
             .select("submission_id",
                     F.array_join(F.transform(code, lambda c: c["source"]), sep).alias("code_context"),
-                    F.array_join(F.transform(full, lambda c: c["source"]), sep).alias("full_context")))
+                    F.array_join(F.transform(full, lambda c: c["source"]), sep).alias("full_context"),
+                    *(["cells"] if keep_cells else [])))
 
 
 _HEADING = r"^[# ]*Question ([0-9]+)$"
