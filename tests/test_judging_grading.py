@@ -1,4 +1,4 @@
-"""Judge evaluation against reference SQL; curation, rule grading and the judge batch
+"""Judge evaluation against expected-result SQL; curation, rule grading and the judge batch
 against invariants and small built inputs."""
 
 import pytest

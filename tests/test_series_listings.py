@@ -1,4 +1,4 @@
-"""Series statistics, geometry, listing statistics and encodings against reference SQL,
+"""Series statistics, geometry, listing statistics and encodings against expected-result SQL,
 and brute-force or invariant checks where SQL cannot state the result."""
 
 import math
