@@ -18,9 +18,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markwell.operators.ranking import running_totals
+
 CATEGORICAL = ["neighbourhood_cleansed", "property_type", "room_type", "bed_type", "cancellation_policy",
                "host_is_superhost"]
 LABEL = "price"
@@ -95,11 +97,13 @@ def index_categories(train: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """Per categorical column and distinct non-NULL training value: its frequency and its
     0-based index by frequency descending, ties by value (the ``StringIndexer`` order).
 
-    The ranking window is per column over distinct values (the vocabulary), not rows."""
+    Positions come from distributed running totals over the vocabulary, so a column with
+    a very large vocabulary is not ranked in one task."""
     long = (train.unpivot([], list(categorical), "column_name", "value").where(F.col("value").isNotNull()))
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("freq"))
-    w = Window.partitionBy("column_name").orderBy(F.col("freq").desc(), F.col("value"))
-    return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    ranked = running_totals(counts, [F.col("column_name"), F.col("freq").desc(), F.col("value")],
+                            out_col="pos", group_col="column_name")
+    return ranked.select("column_name", "value", "freq", (F.col("pos") - 1).cast("int").alias("idx"))
 
 
 def features_as_array(encoded: DataFrame, features: str = "features") -> DataFrame:
