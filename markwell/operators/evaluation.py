@@ -195,3 +195,30 @@ def training_set(clean_scored: DataFrame, members: DataFrame, contexts: DataFram
             .join(labels.select("submission_id", "item_id", "human_score"), ["submission_id", "item_id"], "left")
             .select("submission_id", "candidate", "section", "item_id", "model", "iteration", "score",
                     "code_snippet", "reasoning", "context", "human_score"))
+
+
+def grading_cost(judgements: DataFrame, rubric: DataFrame) -> DataFrame:
+    """Per judge model and section: calls made (raw rows, retries included), failed calls,
+    retries (calls beyond the first per task), and total and mean call seconds."""
+    raw = judgements.withColumn("item_id", norm_key(F.col("item_id")))
+    per_task = raw.groupBy("submission_id", "item_id", "model", "iteration").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("error").isNotNull()).alias("failed"),
+        F.sum("elapsed_s").alias("seconds"))
+    with_section = join_small(per_task, rubric.select("item_id", "section"), "item_id", "inner")
+    return with_section.groupBy("model", "section").agg(
+        F.sum("calls").alias("calls"), F.sum("failed").alias("failed"),
+        F.sum(F.col("calls") - 1).alias("retries"), F.sum("seconds").alias("total_seconds"),
+        (F.sum("seconds") / F.sum("calls")).alias("mean_seconds"))
+
+
+def label_drift(human: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per grader and month of grading: labels given, their mean score, and the share of
+    them that are still the current label of their (submission, item)."""
+    keyed = human.withColumn("item_id", norm_key(F.col("item_id")))
+    current = labels.select(F.col("submission_id").alias("_s"), F.col("item_id").alias("_i"),
+                            F.col("grader").alias("_g"), F.col("graded_at").alias("_t"), F.lit(True).alias("_current"))
+    joined = keyed.join(current, (F.col("submission_id") == F.col("_s")) & (F.col("item_id") == F.col("_i"))
+                        & (F.col("grader") == F.col("_g")) & (F.col("graded_at") == F.col("_t")), "left")
+    return joined.groupBy("grader", F.date_format("graded_at", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("labels"), F.avg("human_score").alias("mean_score"),
+        F.avg(F.coalesce(F.col("_current"), F.lit(False)).cast("double")).alias("current_share"))

@@ -156,20 +156,26 @@ def grade_cells(subs: DataFrame, section: str, include_unscored: bool = False,
                 keys: Sequence[str] = ("submission_id",)) -> DataFrame:
     """Score every rule item of ``section`` for each submission row (``submission_id``,
     ``cells``); one output row per (submission, item): score, code_snippet (evidence),
-    explanation (criterion of the winning level) and reasoning."""
+    explanation (criterion of the winning level) and reasoning.
+
+    Each cell is tagged with its question and its comment-stripped code once, in a
+    projection of its own, before the rules read it."""
     rules = rules_for(section, include_unscored)
     items: dict[str, list[Rule]] = {}
     for r in rules:
         items.setdefault(r.item_id, []).append(r)
 
-    tagged = question_of_cells(F.col("cells"))
-    has_headings = F.exists(tagged, lambda c: c["question"].isNotNull())
+    prepared = (subs.where(F.col("cells").isNotNull())
+                .select(*keys, F.transform(question_of_cells(F.col("cells")), lambda c: F.struct(
+                    c["cell_no"].alias("cell_no"), c["cell_type"].alias("cell_type"), c["source"].alias("source"),
+                    c["question"].alias("question"), _stripped(c["source"]).alias("code"))).alias("_cells"))
+                .withColumn("_has_q", F.exists("_cells", lambda c: c["question"].isNotNull())))
 
     def visible(rule: Rule) -> Column:
         keep = ["code", "markdown"] if rule.reads_markdown or section == "ml" else ["code"]
-        typed = F.filter(tagged, lambda c: c["cell_type"].isin(*keep))
+        typed = F.filter("_cells", lambda c: c["cell_type"].isin(*keep))
         own = F.filter(typed, lambda c: c["question"] == F.lit(question_number(rule.item_id)))
-        return typed if rule.whole_notebook else F.when(has_headings, own).otherwise(typed)
+        return typed if rule.whole_notebook else F.when(F.col("_has_q"), own).otherwise(typed)
 
     results = []
     for item_id, levels in items.items():
@@ -180,13 +186,14 @@ def grade_cells(subs: DataFrame, section: str, include_unscored: bool = False,
         for rule in reversed(levels):
             cells = visible(rule)
             if rule.scope == "submission":
-                whole = F.array_join(F.transform(cells, lambda c: c["source"]), "\n")
-                hit = _text_match(_stripped(whole), whole, rule)
+                raw = F.array_join(F.transform(cells, lambda c: c["source"]), "\n")
+                code = F.array_join(F.transform(cells, lambda c: c["code"]), "\n")
+                hit = _text_match(code, raw, rule)
                 any_required = _rx("|".join(f"(?:{p})" for p in _evidence_patterns(rule)))
-                ev = F.filter(cells, lambda c: _stripped(c["source"]).rlike(any_required))
+                ev = F.filter(cells, lambda c: c["code"].rlike(any_required))
                 first = F.try_element_at(ev, F.lit(1))["source"]
             else:
-                matching = F.filter(cells, lambda c: _text_match(_stripped(c["source"]), c["source"], rule))
+                matching = F.filter(cells, lambda c: _text_match(c["code"], c["source"], rule))
                 hit = F.size(matching) > 0
                 first = F.try_element_at(matching, F.lit(1))["source"]
             score = F.when(hit, F.lit(rule.score)).otherwise(score)
@@ -194,7 +201,7 @@ def grade_cells(subs: DataFrame, section: str, include_unscored: bool = False,
             criterion = F.when(hit, F.lit(rule.criterion)).otherwise(criterion)
         results.append(F.struct(F.lit(item_id).alias("item_id"), score.alias("score"),
                                 snippet.alias("code_snippet"), criterion.alias("explanation")))
-    graded = subs.where(F.col("cells").isNotNull()).select(*keys, F.inline(F.array(*results)))
+    graded = prepared.select(*keys, F.inline(F.array(*results)))
     return graded.withColumn("reasoning", F.concat(F.lit("offline rules: "), F.col("explanation")))
 
 

@@ -110,14 +110,16 @@ def render_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_examples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tasks with the stored few-shot examples of their item (never their own)."""
+    """Tasks with the stored few-shot examples of their item (never their own), one row
+    per (task, example); a task without examples keeps one row with NULL example columns."""
     from markwell.plans.judging import few_shot_bank
     bank = few_shot_bank(spark, base_dir)
     tasks = grading_tasks(spark, base_dir)
     with_ex = GR.attach_examples(tasks, bank)
-    return with_ex.select(*GR.TASK_KEY, F.size("examples").alias("n_examples"),
-                          F.transform("examples", lambda e: e["submission_id"]).alias("example_submissions"),
-                          F.transform("examples", lambda e: e["score"]).alias("example_scores"))
+    flat = with_ex.select(*GR.TASK_KEY, F.posexplode_outer("examples").alias("pos", "ex"))
+    return flat.select(*GR.TASK_KEY, (F.col("pos") + 1).cast("int").alias("example_no"),
+                       F.col("ex.submission_id").alias("example_submission_id"),
+                       F.col("ex.score").alias("example_score"), F.col("ex.code_snippet").alias("example_snippet"))
 
 
 def judge_batch(spark: SparkSession, base_dir: str, judge_factory: Callable | None = None) -> DataFrame:

@@ -223,3 +223,34 @@ def reduced_training_table(spark: SparkSession, base_dir: str, table: str = "mar
     reduced = CAT.rewrite_table(spark, table, lambda df: one_row_per_key(
         df, ["candidate", "section"], [-F.col("score"), F.col("code_snippet")]))
     return reduced.select("candidate", "section", "score", "code_snippet")
+
+
+def grading_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EV.grading_cost(read_table(spark, base_dir, "judgements"), _rubric(spark, base_dir))
+
+
+GRADING_COST_SQL = """
+WITH t AS (
+  SELECT submission_id, lower(trim(item_id)) AS item_id, model, iteration, count(*) AS calls,
+         count(*) FILTER (WHERE error IS NOT NULL) AS failed, sum(elapsed_s) AS seconds
+  FROM judgements GROUP BY 1, 2, 3, 4)
+SELECT t.model, r.section, sum(calls) AS calls, sum(failed) AS failed, sum(calls - 1) AS retries,
+       sum(seconds) AS total_seconds, sum(seconds) / sum(calls) AS mean_seconds
+FROM t JOIN rubric_items r ON r.item_id = t.item_id
+GROUP BY 1, 2
+"""
+
+
+def label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    human = read_table(spark, base_dir, "human_scores")
+    return EV.label_drift(human, EV.current_human_scores(human))
+
+
+LABEL_DRIFT_SQL = "WITH " + _CLEAN_CTE + """
+SELECT h.grader, strftime(h.graded_at, '%Y-%m') AS month, count(*) AS labels, avg(h.human_score) AS mean_score,
+       avg(CASE WHEN c.submission_id IS NOT NULL THEN 1.0 ELSE 0.0 END) AS current_share
+FROM human_scores h
+LEFT JOIN human c ON c.submission_id = h.submission_id AND c.item_id = lower(trim(h.item_id))
+                 AND c.grader = h.grader AND c.graded_at = h.graded_at
+GROUP BY 1, 2
+"""

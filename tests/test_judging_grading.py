@@ -21,6 +21,8 @@ CASES = [
     (PJ.repeat_consistency, PJ.REPEAT_CONSISTENCY_SQL),
     (PJ.compare_judges, PJ.COMPARE_JUDGES_SQL),
     (PJ.match_target_scores, PJ.MATCH_TARGET_SCORES_SQL),
+    (PJ.grading_cost, PJ.GRADING_COST_SQL),
+    (PJ.label_drift, PJ.LABEL_DRIFT_SQL),
     (PG.grading_tasks, PG.GRADING_TASKS_SQL),
     (PG.pending_grading_tasks, PG.PENDING_GRADING_TASKS_SQL),
 ]
@@ -175,8 +177,8 @@ def test_prompts_examples_and_selection(spark, sf_dir):
     prompts = PG.render_prompts(spark, sf_dir).collect()
     assert prompts and all("Question: " in r.prompt and "Submission:" in r.prompt for r in prompts)
     ex = PG.attach_examples(spark, sf_dir).collect()
-    for r in ex:
-        assert r.submission_id not in (r.example_submissions or [])
+    assert ex and all(r.submission_id != r.example_submission_id for r in ex)
+    assert len({(r.submission_id, r.item_id, r.model, r.iteration) for r in ex}) == PG.grading_tasks(spark, sf_dir).count()
     sel = PG.select_prompt(spark, sf_dir).collect()
     best = {}
     for r in sel:
