@@ -222,3 +222,16 @@ def label_drift(human: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.groupBy("grader", F.date_format("graded_at", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("labels"), F.avg("human_score").alias("mean_score"),
         F.avg(F.coalesce(F.col("_current"), F.lit(False)).cast("double")).alias("current_share"))
+
+
+def judge_calibration(aligned: DataFrame) -> DataFrame:
+    """Confusion of judge scores against human labels per model and item: one row per
+    (model, item, judge score, human score) with the number of pairs and the pair's share
+    of that human level's pairs."""
+    pairs = aligned.where(F.col("score").isNotNull() & F.col("human_score").isNotNull())
+    cells = pairs.groupBy("model", "item_id", F.col("score").alias("judge_score"), "human_score").agg(
+        F.count(F.lit(1)).alias("pairs"))
+    level_totals = pairs.groupBy("model", "item_id", "human_score").agg(F.count(F.lit(1)).alias("_level_pairs"))
+    return (cells.join(level_totals, ["model", "item_id", "human_score"])
+            .select("model", "item_id", "judge_score", "human_score", "pairs",
+                    (F.col("pairs") / F.col("_level_pairs")).alias("share_of_level")))

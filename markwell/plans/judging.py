@@ -254,3 +254,15 @@ LEFT JOIN human c ON c.submission_id = h.submission_id AND c.item_id = lower(tri
                  AND c.grader = h.grader AND c.graded_at = h.graded_at
 GROUP BY 1, 2
 """
+
+
+def judge_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EV.judge_calibration(_aligned(spark, base_dir))
+
+
+JUDGE_CALIBRATION_SQL = "WITH " + _CLEAN_CTE + """,
+p AS (SELECT model, item_id, score, human_score FROM aligned WHERE score IS NOT NULL AND human_score IS NOT NULL)
+SELECT model, item_id, score AS judge_score, human_score, count(*) AS pairs,
+       count(*) / sum(count(*)) OVER (PARTITION BY model, item_id, human_score) AS share_of_level
+FROM p GROUP BY model, item_id, score, human_score
+"""

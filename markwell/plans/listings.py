@@ -318,6 +318,9 @@ def record_run(spark: SparkSession, base_dir: str, run_table: str = "markwell_mo
     record = spark.createDataFrame(
         [(run_id, "random_forest", params, float(test_rmse), model_path, bool(matches))],
         "run_id string, algorithm string, params string, test_rmse double, model_path string, reload_matches boolean")
-    location = f"{work_dir(spark).rstrip('/')}/{run_table}"
-    record.write.mode("append").option("path", location).saveAsTable(run_table)
+    if spark.catalog.tableExists(run_table):
+        record.write.mode("append").insertInto(run_table)
+    else:
+        location = f"{work_dir(spark).rstrip('/')}/{run_table}"
+        record.write.mode("append").option("path", location).saveAsTable(run_table)
     return spark.table(run_table).where(F.col("run_id") == run_id)

@@ -23,6 +23,7 @@ CASES = [
     (PJ.match_target_scores, PJ.MATCH_TARGET_SCORES_SQL),
     (PJ.grading_cost, PJ.GRADING_COST_SQL),
     (PJ.label_drift, PJ.LABEL_DRIFT_SQL),
+    (PJ.judge_calibration, PJ.JUDGE_CALIBRATION_SQL),
     (PG.grading_tasks, PG.GRADING_TASKS_SQL),
     (PG.pending_grading_tasks, PG.PENDING_GRADING_TASKS_SQL),
 ]
