@@ -130,3 +130,10 @@ def test_ablation_check_and_section_totals(spark, sf_dir):
             assert r.zeroed == (r.ablated_score == 0)
     totals = PG.section_totals(spark, sf_dir).collect()
     assert totals and all(0 <= r.share <= 1 for r in totals)
+
+
+def test_ablation_property_for_sql_and_ml(spark, sf_dir):
+    from markwell.plans import grading as PG
+    rows = PG.ablation_check(spark, sf_dir).where("item_id IS NOT NULL AND section IN ('sql', 'ml')").collect()
+    assert rows
+    assert all(r.zeroed and r.others_unchanged for r in rows)
