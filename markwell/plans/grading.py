@@ -98,10 +98,13 @@ def extract_snippets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _task_inputs(spark: SparkSession, base_dir: str, tasks: DataFrame, with_examples: DataFrame | None = None,
                  context_col: str = "code_context") -> DataFrame:
+    """What a judge reads per task: the task key, the prompt, and the submission's cells
+    (the context itself travels inside the prompt, not a second time)."""
     subs = submissions(spark, base_dir)
     staged = tasks if with_examples is None else with_examples
-    return GR.render_prompts(staged, _rubric(spark, base_dir), NB.contexts(subs, keep_cells=True), context_col,
-                             carry=("cells",))
+    prompts = GR.render_prompts(staged, _rubric(spark, base_dir), NB.contexts(subs, keep_cells=True), context_col,
+                                carry=("cells",))
+    return prompts.select(*GR.TASK_KEY, "prompt", "cells")
 
 
 def render_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
