@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -265,11 +266,14 @@ def listing_price_models(spark: SparkSession, base_dir: str) -> DataFrame:
     test = encoded.where(F.col("split") == "test")
     train_mean = df.where((F.col("split") == "train") & F.col("price").isNotNull()).agg(F.avg("price")).first()[0]
     baseline = test.agg(F.sqrt(F.avg((F.col("price") - F.lit(train_mean)) ** 2))).first()[0]
-    rows = []
-    for algorithm in ML.ALGORITHMS:
-        model = ML.learner(algorithm).fit(train)
-        score = ML.rmse(model.transform(test))
-        rows.append((algorithm, float(score), float(baseline), bool(score < baseline)))
+    def fit_and_score(algorithm: str) -> tuple[str, float, float, bool]:
+        score = ML.rmse(ML.learner(algorithm).fit(train).transform(test))
+        return algorithm, float(score), float(baseline), bool(score < baseline)
+
+    # the three fits are independent Spark jobs; submitting them from separate threads lets
+    # the scheduler run them side by side on the cluster
+    with ThreadPoolExecutor(max_workers=len(ML.ALGORITHMS)) as pool:
+        rows = list(pool.map(fit_and_score, ML.ALGORITHMS))
     encoded.unpersist()
     return spark.createDataFrame(rows, "algorithm string, test_rmse double, baseline_rmse double, kept boolean")
 
