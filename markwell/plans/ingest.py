@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +52,9 @@ def ingest_usage(raw: DataFrame, table_path: str, quarantine_path: str) -> DataF
     the quarantine.  Re-running replaces both outputs; a stopped run commits nothing.
     Returns the usage table read back with its declared schema."""
     spark = raw.sparkSession
-    records = deduplicated_records(raw).withColumn("reason", rejection_reason()).persist()
+    # both outputs read the de-duplicated records; keeping them on disk (not in memory)
+    # spares a second dedup shuffle without pressing on executor memory
+    records = deduplicated_records(raw).withColumn("reason", rejection_reason()).persist(StorageLevel.DISK_ONLY)
     try:
         (records.where(F.col("reason").isNotNull())
          .select(*RECORD, "received_at", "reason")

@@ -31,12 +31,12 @@ def latest_task_rows(stream: DataFrame) -> DataFrame:
 
 
 def run_latest_tasks(spark: SparkSession, source: str, checkpoint: str, output: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, compact_every: int | None = 20) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS["judgements"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (latest_task_rows(reader.parquet(source)).writeStream.outputMode("update")
-             .foreachBatch(changelog_writer(output)).option("checkpointLocation", checkpoint)
+             .foreachBatch(changelog_writer(output, TASK, compact_every)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return current_values(spark, output, TASK)

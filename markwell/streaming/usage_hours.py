@@ -32,7 +32,8 @@ def daily_hours_stream(stream: DataFrame, horizon: str = "60 days") -> DataFrame
 
 
 def run_daily_hours(spark: SparkSession, source: str, checkpoint: str, output: str,
-                    max_files_per_trigger: int | None = None, horizon: str = "60 days") -> DataFrame:
+                    max_files_per_trigger: int | None = None, horizon: str = "60 days",
+                    compact_every: int | None = 20) -> DataFrame:
     """Process every file available under ``source`` (Parquet deliveries in arrival
     order), continuing from ``checkpoint``; returns the running result."""
     reader = spark.readStream.schema(SCHEMAS["workload_usage"])
@@ -40,7 +41,7 @@ def run_daily_hours(spark: SparkSession, source: str, checkpoint: str, output: s
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (daily_hours_stream(reader.parquet(source), horizon)
              .writeStream.outputMode("update")
-             .foreachBatch(changelog_writer(output))
+             .foreachBatch(changelog_writer(output, KEYS, compact_every))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

@@ -3,6 +3,7 @@ table annotation."""
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from markwell.plans import grading as PG
@@ -53,17 +54,13 @@ def test_usage_ingest_quarantine_reasons(spark, tmp_path):
                        "negative node hours"]
 
 
-def _deliveries(spark, base_dir, folder, n_files):
-    """Split a table into delivery files in arrival order (one file per slice)."""
+def _deliver(spark, base_dir, landing, slices, n_slices=6):
+    """Write the given slices of the table (in arrival order) as delivery files."""
     src = spark.read.parquet(os.path.join(base_dir, "workload_usage.parquet"))
-    ranked = src.withColumn("_slice", F.ntile(n_files).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at")))
-    paths = []
-    for i in range(1, n_files + 1):
-        p = os.path.join(folder, f"delivery_{i:03d}")
-        ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.parquet(p)
-        paths.append(p)
-    return paths
+    ranked = src.withColumn("_slice", F.ntile(n_slices).over(Window.orderBy("received_at")))
+    for i in slices:
+        ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.parquet(
+            os.path.join(landing, f"delivery_{i:03d}"))
 
 
 def test_streaming_hours_matches_sql(spark, sf_dir):
@@ -73,15 +70,12 @@ def test_streaming_hours_matches_sql(spark, sf_dir):
 
 def test_streaming_hours_restart_from_checkpoint(spark, small_dir, tmp_path):
     landing = str(tmp_path / "landing")
-    os.makedirs(landing)
-    staged = _deliveries(spark, small_dir, str(tmp_path / "staged"), 6)
     ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
-    for p in staged[:3]:
-        os.rename(p, os.path.join(landing, os.path.basename(p)))
-    SU.run_daily_hours(spark, landing + "/*", ckpt, out, max_files_per_trigger=1)
-    for p in staged[3:]:
-        os.rename(p, os.path.join(landing, os.path.basename(p)))
-    result = SU.run_daily_hours(spark, landing + "/*", ckpt, out, max_files_per_trigger=2)
+    _deliver(spark, small_dir, landing, [1, 2, 3])
+    SU.run_daily_hours(spark, landing + "/*", ckpt, out, max_files_per_trigger=1, compact_every=2)
+    _deliver(spark, small_dir, landing, [4, 5, 6])
+    result = SU.run_daily_hours(spark, landing + "/*", ckpt, out, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(out + "__snapshots")
     expected = duck(small_dir).sql(SU.STREAMING_DAILY_WORKSPACE_HOURS_SQL).fetchall()
     got = result.select("usage_date", "workspace_id", "node_hours", "records").collect()
     ok, msg = rows_equal(got, expected)
