@@ -286,3 +286,19 @@ def section_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return (totals.join(F.broadcast(tops), "section").join(who, "submission_id")
             .select("candidate", "section", "submission_id", "total_score", "max_score",
                     (F.col("total_score") / F.col("max_score")).alias("share")))
+
+
+def candidate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review sheet per candidate: every rubric item of each submission with the offline
+    rule score, the current human label (NULL when unlabelled), whether they agree, and the
+    evidence snippet a reviewer checks before signing off."""
+    subs = submissions(spark, base_dir)
+    graded = _all_rule_grades(subs)
+    labels = EV.current_human_scores(read_table(spark, base_dir, "human_scores"))
+    who = subs.select("submission_id", "candidate")
+    return (graded.join(who, "submission_id")
+            .join(labels.select("submission_id", "item_id", "human_score"), ["submission_id", "item_id"], "left")
+            .select("candidate", "section", "submission_id", "item_id", F.col("score").alias("rule_score"),
+                    "human_score",
+                    F.when(F.col("human_score").isNotNull(), F.col("score") == F.col("human_score")).alias("agrees"),
+                    "code_snippet"))

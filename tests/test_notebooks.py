@@ -137,3 +137,14 @@ def test_ablation_property_for_sql_and_ml(spark, sf_dir):
     rows = PG.ablation_check(spark, sf_dir).where("item_id IS NOT NULL AND section IN ('sql', 'ml')").collect()
     assert rows
     assert all(r.zeroed and r.others_unchanged for r in rows)
+
+
+def test_candidate_report_covers_every_item(spark, sf_dir):
+    from markwell.plans import grading as PG
+    rows = PG.candidate_report(spark, sf_dir).collect()
+    per_sub = {}
+    for r in rows:
+        per_sub.setdefault((r.submission_id, r.section), set()).add(r.item_id)
+    sizes = {"sql": 6, "optimization": 8, "ml": 5}
+    assert per_sub and all(len(items) == sizes[sec] for (_, sec), items in per_sub.items())
+    assert all((r.agrees is None) == (r.human_score is None) for r in rows)
