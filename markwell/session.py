@@ -41,7 +41,14 @@ def work_dir(spark: SparkSession) -> str:
     registered; on a cluster an unset folder is an error, because a machine-local
     path would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # sessions without a local SparkContext (Spark Connect) only expose the setting
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running markwell jobs")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
