@@ -1,18 +1,16 @@
 """Edge cases on small inputs built here: empty tables, 19-digit ids at the 64-bit
-limits, ties, NULL flags, and judge answers that are off-scale or not numbers."""
+limits, ties, NULL flags, a key holding a third of all rows, and judge answers that are
+off-scale or not numbers."""
+
+import random
 
 from pyspark.sql import functions as F
 
 from markwell.operators import evaluation as EV
 from markwell.operators import usage as U
-from markwell.operators.ranking import positions, running_totals
+from markwell.operators.ranking import one_row_per_key, positions, running_totals, top_k_per_group
 from markwell.sources.tables import SCHEMAS
 
-META = "struct<clusterMetadata:struct<containerIsSpot:boolean,nodeType:string>," \
-       "runtimeMetadata:struct<sparkVersion:string>," \
-       "workloadMetadata:struct<workspaceId:string,clusterId:string,shardName:string>>"
-
-
 def usage_rows(spark, rows):
     """Made-up usage records: (date, hours, type, workspace, cluster, spot)."""
     data = [(d, h, t, None if ws == "NOMETA" else ((spot, "n"), ("v1",), (ws, cl, "s")), None)
@@ -92,3 +90,19 @@ def test_retries_keep_latest_row(spark):
          .withColumn("reasoning", F.lit(None).cast("string")).withColumn("elapsed_s", F.lit(1.0)))
     got = EV.clean_judgements(j, rubric).collect()
     assert len(got) == 1 and got[0].judgement_id == 2 and got[0].score == 15.0
+
+
+def test_hot_key_top_k_and_dedup_match_brute_force(spark):
+    rng = random.Random(7)
+    # made-up rows: key 1 holds a third of all rows, with repeated dates
+    rows = [(1 if i % 3 == 0 else rng.randint(2, 200), rng.randint(0, 50), i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k long, d int, id long").repartition(6)
+    got = {(r.k, r.id) for r in top_k_per_group(df, ["k"], [F.col("d").desc(), F.col("id")], 2).collect()}
+    expected = set()
+    for k in {r[0] for r in rows}:
+        best = sorted([r for r in rows if r[0] == k], key=lambda r: (-r[1], r[2]))[:2]
+        expected |= {(k, r[2]) for r in best}
+    assert got == expected
+    picked = {r.k: r.id for r in one_row_per_key(df, ["k"], [-F.col("d"), F.col("id")]).collect()}
+    assert picked == {k: min((r for r in rows if r[0] == k), key=lambda r: (-r[1], r[2]))[2] for k in picked}
+    assert len(picked) == len({r[0] for r in rows})
