@@ -302,3 +302,21 @@ def candidate_report(spark: SparkSession, base_dir: str) -> DataFrame:
                     "human_score",
                     F.when(F.col("human_score").isNotNull(), F.col("score") == F.col("human_score")).alias("agrees"),
                     "code_snippet"))
+
+
+def cohort_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distribution of the offline rule score share per exam cohort (trimmed,
+    lower-cased; NULL is its own cohort) and section: submissions, mean, min, max and
+    quartiles (within 0.1% rank error), to compare sittings."""
+    totals = section_totals(spark, base_dir)
+    cohorts = read_table(spark, base_dir, "roster").select(
+        "submission_id", norm_key(F.col("cohort")).alias("cohort"))
+    share = F.col("share")
+    return (totals.join(cohorts, "submission_id")
+            .groupBy("cohort", "section")
+            .agg(F.count(F.lit(1)).alias("submissions"), F.avg(share).alias("mean_share"),
+                 F.min(share).alias("min_share"), F.max(share).alias("max_share"),
+                 F.percentile_approx(share, [0.25, 0.5, 0.75], 1000).alias("_q"))
+            .select("cohort", "section", "submissions", "mean_share", "min_share",
+                    F.col("_q")[0].alias("q1_share"), F.col("_q")[1].alias("median_share"),
+                    F.col("_q")[2].alias("q3_share"), "max_share"))

@@ -148,3 +148,12 @@ def test_candidate_report_covers_every_item(spark, sf_dir):
     sizes = {"sql": 6, "optimization": 8, "ml": 5}
     assert per_sub and all(len(items) == sizes[sec] for (_, sec), items in per_sub.items())
     assert all((r.agrees is None) == (r.human_score is None) for r in rows)
+
+
+def test_cohort_scores(spark, sf_dir):
+    from markwell.plans import grading as PG
+    rows = PG.cohort_scores(spark, sf_dir).collect()
+    assert rows and sum(r.submissions for r in rows) == PG.section_totals(spark, sf_dir).count()
+    for r in rows:
+        assert r.min_share <= r.q1_share <= r.median_share <= r.q3_share <= r.max_share
+        assert r.cohort is None or r.cohort == r.cohort.strip().lower()
