@@ -54,24 +54,34 @@ _WORD = re.compile(r"[^\W\d_]{2,}", re.UNICODE)
 
 
 class TextQualityAnnotator:
-    """Offline stand-in for a model: labels text ``high`` or ``low`` quality from the
-    share of word-like tokens and of repeated lines.  Confidence grows with distance
-    from the decision boundary."""
+    """Offline stand-in for a model: labels text ``high`` or ``low`` quality.
+
+    The score is the share of word-like tokens, minus the share of repeated lines, of
+    pipe-separated fragments (counted twice), of all-capital tokens and of tokens that
+    repeat the one before.  Confidence grows with the distance from the threshold.
+    """
 
     def __init__(self, text_col: str = "text", threshold: float = 0.6):
         self.text_col = text_col
         self.threshold = threshold
 
+    def score(self, text: str) -> float:
+        tokens = text.split()
+        if not tokens:
+            return -1.0
+        n = len(tokens)
+        wordy = sum(1 for t in tokens if _WORD.fullmatch(t.strip(".,;:!?\"'()"))) / n
+        lines = [ln.strip() for ln in text.splitlines() if ln.strip()]
+        repeated_lines = 1.0 - len(set(lines)) / len(lines) if lines else 0.0
+        pipes = text.count(" | ") / n
+        shouting = sum(1 for t in tokens if len(t) > 1 and t.isupper()) / n
+        stutter = sum(1 for a, b in zip(tokens, tokens[1:]) if a == b) / n
+        return wordy - repeated_lines - 2 * pipes - shouting - stutter
+
     def __call__(self, row: Mapping[str, object]) -> tuple[str, float]:
         text = row.get(self.text_col)
         if text is None:
             raise ValueError("no text")
-        tokens = str(text).split()
-        if not tokens:
-            return "low", 1.0
-        wordy = sum(1 for t in tokens if _WORD.fullmatch(t.strip(".,;:!?\"'()")))
-        lines = [ln.strip() for ln in str(text).splitlines() if ln.strip()]
-        repeated = 1.0 - (len(set(lines)) / len(lines)) if lines else 0.0
-        score = wordy / len(tokens) - repeated
+        score = self.score(str(text))
         label = "high" if score >= self.threshold else "low"
         return label, min(1.0, 0.5 + abs(score - self.threshold))

@@ -25,6 +25,11 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def data_root_dir() -> str:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf_dir() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -122,3 +122,10 @@ def test_annotator_errors_are_recorded(spark):
         return judge
     got = {r.doc_id: (r.label, r.error is not None) for r in annotate(df, ["doc_id"], factory, ["high", "low"]).collect()}
     assert got == {1: ("high", False), 2: (None, True), 3: (None, True)}
+
+
+def test_annotator_held_out_accuracy(spark, data_root_dir):
+    # the thresholds were chosen on sf0.01; sf0.1 is held out
+    rows = PG.annotate_text(spark, os.path.join(data_root_dir, "sf0.1")).where("human_quality IS NOT NULL").collect()
+    accuracy = sum(1 for r in rows if r.agrees) / len(rows)
+    assert accuracy >= 0.95
