@@ -72,17 +72,26 @@ def lookup_with_client(requests: DataFrame, client_factory: Callable[[], Callabl
 
     ``client_factory`` is called once in each task and must return a callable mapping a
     request path to a postal code (or None).  Requests are de-duplicated first so every
-    path is looked up once per run.
+    path is looked up once per run.  A request whose call raises gets a NULL postal code
+    and the error text in ``lookup_error``; the other requests are unaffected.
     """
     distinct = requests.select("request_path").distinct()
 
     def resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         for pdf in batches:
-            codes = [client(p) for p in pdf["request_path"]]
-            yield pd.DataFrame({"request_path": pdf["request_path"], "zip_code": codes})
-
-    schema = T.StructType([T.StructField("request_path", T.StringType()), T.StructField("zip_code", T.StringType())])
+            codes, errors = [], []
+            for path in pdf["request_path"]:
+                try:
+                    codes.append(client(path))
+                    errors.append(None)
+                except Exception as exc:
+                    codes.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield pd.DataFrame({"request_path": pdf["request_path"], "zip_code": codes, "lookup_error": errors})
+
+    schema = T.StructType([T.StructField("request_path", T.StringType()), T.StructField("zip_code", T.StringType()),
+                           T.StructField("lookup_error", T.StringType())])
     return distinct.mapInPandas(resolve, schema)
 
 
@@ -101,7 +110,7 @@ def enrich_cities_with_zip(kept: DataFrame, resolve: Callable[[DataFrame], DataF
     on ``kept``; the lookup result has at most one row per kept city, so the same bound
     lets it be broadcast without counting (and so re-running) the lookup.
     """
-    zips = resolve(kept.select("request_path").distinct())
+    zips = resolve(kept.select("request_path").distinct()).select("request_path", "zip_code")
     side = F.broadcast(zips) if small else zips
     return kept.join(side, "request_path", "left").drop("request_path")
 

@@ -103,3 +103,19 @@ def test_live_lookup_runs_once_per_distinct_request(spark, sf_dir):
     assert rows and any(r.zip_code for r in rows)
     distinct_paths = kept.select("request_path").distinct().count()
     assert calls.value == distinct_paths
+
+
+def test_live_lookup_failures_are_recorded(spark):
+    from markwell.operators import enrich as E
+    requests = spark.createDataFrame([("/us/AA/x",), ("/us/BB/y",), ("/us/AA/x",)], "request_path string")
+
+    def factory():
+        def client(path):
+            if "BB" in path:
+                raise ConnectionError("service unavailable")  # made-up failure for the test
+            return "01234"
+        return client
+    got = {r.request_path: (r.zip_code, r.lookup_error) for r in E.lookup_with_client(requests, factory).collect()}
+    assert got["/us/AA/x"] == ("01234", None)
+    assert got["/us/BB/y"][0] is None and "service unavailable" in got["/us/BB/y"][1]
+    assert len(got) == 2
