@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -107,37 +108,50 @@ RESPONSE_FIELDS = [
 Judge = Callable[[Mapping[str, object]], Mapping[str, object]]
 
 
+def _call_judge(judge: Judge, row: Mapping[str, object]) -> tuple:
+    start = time.perf_counter()
+    try:
+        resp = judge(row)
+        score = resp.get("score")
+        values = (None if score is None else str(score), resp.get("code_snippet"),
+                  resp.get("explanation"), resp.get("reasoning"), None)
+    except Exception as exc:
+        values = (None, None, None, None, f"{type(exc).__name__}: {exc}")
+    return values + (time.perf_counter() - start,)
+
+
 def judge_batch(tasks: DataFrame, judge_factory: Callable[[], Judge], keep: list[str],
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, calls_in_flight: int = 1) -> DataFrame:
     """Call the judge once per task row.
 
     ``judge_factory`` runs once per partition and returns a callable taking the task row
     (a dict) and returning ``score``, ``code_snippet``, ``explanation`` and ``reasoning``.
     Exceptions are caught per task and reported in ``error``; ``elapsed_s`` is the wall
-    time of the call.  ``partitions`` spreads tasks over more tasks when calls are slow.
+    time of the call.  ``partitions`` spreads tasks over more Spark tasks when calls are
+    slow; ``calls_in_flight`` caps concurrent calls within one Spark task (for I/O-bound
+    judges; the judge must then be thread-safe).  Output order follows input order.
     """
     source = tasks.repartition(partitions) if partitions else tasks
     out_schema = T.StructType([source.schema[c] for c in keep] + RESPONSE_FIELDS)
+    names = ["score_text", "code_snippet", "explanation", "reasoning", "error", "elapsed_s"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         judge = judge_factory()
-        for pdf in batches:
-            out = {c: [] for c in [f.name for f in out_schema.fields]}
-            for row in pdf.to_dict("records"):
-                start = time.perf_counter()
-                try:
-                    resp = judge(row)
-                    score = resp.get("score")
-                    values = (None if score is None else str(score), resp.get("code_snippet"),
-                              resp.get("explanation"), resp.get("reasoning"), None)
-                except Exception as exc:
-                    values = (None, None, None, None, f"{type(exc).__name__}: {exc}")
-                for c in keep:
-                    out[c].append(row[c])
-                for name, v in zip(["score_text", "code_snippet", "explanation", "reasoning", "error"], values):
-                    out[name].append(v)
-                out["elapsed_s"].append(time.perf_counter() - start)
-            yield pd.DataFrame(out)
+        pool = ThreadPoolExecutor(max_workers=calls_in_flight) if calls_in_flight > 1 else None
+        try:
+            for pdf in batches:
+                rows = pdf.to_dict("records")
+                if pool is None:
+                    answers = [_call_judge(judge, row) for row in rows]
+                else:
+                    answers = list(pool.map(lambda row: _call_judge(judge, row), rows))
+                out = {c: [row[c] for row in rows] for c in keep}
+                for i, name in enumerate(names):
+                    out[name] = [a[i] for a in answers]
+                yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+        finally:
+            if pool is not None:
+                pool.shutdown()
 
     return source.mapInPandas(run, out_schema)
 

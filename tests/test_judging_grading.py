@@ -192,3 +192,11 @@ def test_extract_snippets_and_regrade(spark, sf_dir):
     assert {r.item_id for r in snippets} <= {"ext_1", "ext_2"}
     rounds = PG.regrade_with_examples(spark, sf_dir).collect()
     assert {r["round"] for r in rounds} == {"without_examples", "with_examples"}
+
+
+def test_judge_calls_in_flight_keep_results_and_order(spark, sf_dir):
+    tasks = PG.grading_tasks(spark, sf_dir)
+    inputs = PG._task_inputs(spark, sf_dir, tasks)
+    one = GR.judge_batch(inputs, GR.rule_judge_factory(), keep=GR.TASK_KEY).drop("elapsed_s").collect()
+    many = GR.judge_batch(inputs, GR.rule_judge_factory(), keep=GR.TASK_KEY, calls_in_flight=4).drop("elapsed_s").collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
