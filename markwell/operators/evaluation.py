@@ -235,3 +235,19 @@ def judge_calibration(aligned: DataFrame) -> DataFrame:
     return (cells.join(level_totals, ["model", "item_id", "human_score"])
             .select("model", "item_id", "judge_score", "human_score", "pairs",
                     (F.col("pairs") / F.col("_level_pairs")).alias("share_of_level")))
+
+
+def grader_consistency(human: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per grader, over (submission, item) keys that were graded more than once: labels
+    given, how many equal the key's current label, and that share.  Each label is
+    compared with its key's current label (one row per label, no pairs of graders)."""
+    keyed = human.withColumn("item_id", norm_key(F.col("item_id")))
+    regraded = keyed.groupBy("submission_id", "item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    current = labels.select(F.col("submission_id").alias("_s"), F.col("item_id").alias("_i"),
+                            F.col("human_score").alias("_current"))
+    rows = (keyed.join(regraded.select("submission_id", "item_id"), ["submission_id", "item_id"], "left_semi")
+            .join(current, (F.col("submission_id") == F.col("_s")) & (F.col("item_id") == F.col("_i"))))
+    same = F.col("human_score").eqNullSafe(F.col("_current"))
+    return rows.groupBy("grader").agg(
+        F.count(F.lit(1)).alias("labels"), F.count_if(same).alias("equal_to_current"),
+        F.avg(same.cast("double")).alias("consistency"))

@@ -266,3 +266,20 @@ SELECT model, item_id, score AS judge_score, human_score, count(*) AS pairs,
        count(*) / sum(count(*)) OVER (PARTITION BY model, item_id, human_score) AS share_of_level
 FROM p GROUP BY model, item_id, score, human_score
 """
+
+
+def grader_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    human = read_table(spark, base_dir, "human_scores")
+    return EV.grader_consistency(human, EV.current_human_scores(human))
+
+
+GRADER_CONSISTENCY_SQL = "WITH " + _CLEAN_CTE + """,
+k AS (SELECT submission_id, lower(trim(item_id)) AS item_id, grader, human_score FROM human_scores),
+regraded AS (SELECT submission_id, item_id FROM k GROUP BY 1, 2 HAVING count(*) > 1)
+SELECT k.grader, count(*) AS labels,
+       count(*) FILTER (WHERE k.human_score IS NOT DISTINCT FROM h.human_score) AS equal_to_current,
+       avg(CASE WHEN k.human_score IS NOT DISTINCT FROM h.human_score THEN 1.0 ELSE 0.0 END) AS consistency
+FROM k JOIN regraded r ON k.submission_id = r.submission_id AND k.item_id = r.item_id
+JOIN human h ON h.submission_id = k.submission_id AND h.item_id = k.item_id
+GROUP BY k.grader
+"""

@@ -24,6 +24,7 @@ CASES = [
     (PJ.grading_cost, PJ.GRADING_COST_SQL),
     (PJ.label_drift, PJ.LABEL_DRIFT_SQL),
     (PJ.judge_calibration, PJ.JUDGE_CALIBRATION_SQL),
+    (PJ.grader_consistency, PJ.GRADER_CONSISTENCY_SQL),
     (PG.grading_tasks, PG.GRADING_TASKS_SQL),
     (PG.pending_grading_tasks, PG.PENDING_GRADING_TASKS_SQL),
 ]
