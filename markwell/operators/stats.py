@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markwell.functions import normal
@@ -189,17 +189,16 @@ def redundant_features(pairs: DataFrame, threshold: float) -> DataFrame:
 
 
 def label_correlations(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """|corr(feature, label)| per feature, ranked strongest first (ties by name, NULL last).
-
-    The ranking window runs over one row per feature (schema-sized), not over data."""
+    """|corr(feature, label)| per feature, ranked strongest first (ties by name, NULL last),
+    with the same distributed ordering used for data-sized ranks."""
     aggs = []
     for f in features:
         _, r = _pair_corr(f, label)
         aggs.append(r.alias(f))
     wide = df.agg(*aggs)
     long = wide.select(_rows([F.struct(F.lit(f).alias("feature"), F.col(f).alias("abs_corr")) for f in features]))
-    w = Window.orderBy(F.col("abs_corr").desc_nulls_last(), F.col("feature"))
-    return long.withColumn("corr_rank", F.row_number().over(w).cast("int"))
+    ranked = running_totals(long, [F.col("abs_corr").desc_nulls_last(), F.col("feature")], out_col="corr_rank")
+    return ranked.select("feature", "abs_corr", F.col("corr_rank").cast("int"))
 
 
 def _moments_of(values: DataFrame, col: str) -> DataFrame:
