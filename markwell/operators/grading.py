@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from markwell.functions.text import norm_key
 from markwell.operators import rubric_rules as RR
 from markwell.operators.enrich import join_small
+from markwell.operators.ranking import one_row_per_key
 
 DEFAULT_MODELS = {"judge-alpha-70": 3, "judge-beta-400": 1}
 TASK_KEY = ["submission_id", "item_id", "model", "iteration"]
@@ -58,18 +59,20 @@ def pending_tasks(tasks: DataFrame, judgements: DataFrame) -> DataFrame:
 
 
 def attach_examples(tasks: DataFrame, bank: DataFrame, k: int = 2) -> DataFrame:
-    """Add ``examples``: up to ``k`` stored examples of the task's item (lowest score
-    last), never taken from the task's own submission."""
-    ranked = bank.withColumn("_r", F.row_number().over(
+    """Add ``examples``: up to ``k`` stored examples of the task's item (highest score
+    first), at most one per submission and never from the task's own submission; NULL
+    when the item has no stored example."""
+    per_submission = one_row_per_key(bank.select("item_id", "submission_id", "score", "code_snippet"),
+                                     ["item_id", "submission_id"], [-F.col("score"), F.col("code_snippet")])
+    ranked = per_submission.withColumn("_r", F.row_number().over(
         Window.partitionBy("item_id").orderBy(F.col("score").desc(), "submission_id")))
     per_item = (ranked.where(F.col("_r") <= k + 1)
                 .groupBy("item_id")
                 .agg(F.array_sort(F.collect_list(F.struct(
-                    F.col("_r").alias("rank"), "submission_id", "score", "code_snippet")), ).alias("_ex")))
+                    F.col("_r").alias("rank"), "submission_id", "score", "code_snippet"))).alias("_ex")))
     joined = join_small(tasks, per_item, "item_id", "left")
-    mine = F.filter("_ex", lambda e: e["submission_id"] != F.col("submission_id"))
-    return joined.withColumn("examples", F.coalesce(F.slice(mine, 1, k), F.array_compact(F.array(F.lit(None))))
-                             ).drop("_ex")
+    others = F.filter("_ex", lambda e: e["submission_id"] != F.col("submission_id"))
+    return joined.withColumn("examples", F.slice(others, 1, k)).drop("_ex")
 
 
 def render_prompts(tasks: DataFrame, rubric: DataFrame, contexts: DataFrame,
