@@ -232,7 +232,7 @@ def annotate_text(spark: SparkSession, base_dir: str, annotator_factory: Callabl
     from markwell.operators.annotate import TextQualityAnnotator, annotate
 
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, base_dir, "labels", declared=False).select(
+    labels = read_table(spark, base_dir, "labels").select(
         "doc_id", F.col("quality").cast("int").alias("human_quality"))
     factory = annotator_factory or (lambda: TextQualityAnnotator())
     out = annotate(docs, ["doc_id"], factory, labels=["high", "low"])

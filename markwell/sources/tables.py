@@ -70,7 +70,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("l_shipdate", TS),
     ),
     "documents": _struct(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)),
-    "labels": _struct(("doc_id", L), ("quality", L), ("toxic", L)),
+    "labels": _struct(("doc_id", L), ("quality", I), ("toxic", I)),
 }
 
 
