@@ -9,6 +9,8 @@ every document below a fixed bound goes.  Everything runs in built-in expression
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +22,23 @@ _ENDING = 3
 #: Counts added to every bucket, so that rare pairs weigh little.
 _PRIOR = 2.0
 _REPEAT_WORDS = 8
+_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once a row, also where a filter is pushed down."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def _with_words(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_words", F.coalesce(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.array()))
+def _words() -> Column:
+    return F.coalesce(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.array())
 
 
-def _with_pairs(docs: DataFrame) -> DataFrame:
-    """Add ``_pairs``: the bucket of each pair of neighbouring word endings, ends included."""
-    endings = F.transform("_words", lambda w: F.substring(w, -_ENDING, _ENDING))
-    docs = docs.withColumn("_endings", endings)
-    pairs = F.zip_with(F.concat(F.array(F.lit("")), "_endings"), "_endings",
-                       lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(_BUCKETS)).cast("int"))
-    return docs.withColumn("_pairs", pairs)
+def _pairs(words: Column) -> Column:
+    """Bucket of each pair of neighbouring word endings, the text's two ends included."""
+    return _let(F.transform(words, lambda w: F.substring(w, -_ENDING, _ENDING)), lambda endings: F.zip_with(
+        F.concat(F.array(F.lit("")), endings), endings,
+        lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(_BUCKETS)).cast("int")))
 
 
 def pair_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -44,7 +50,7 @@ def pair_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     marked = (docs.select("doc_id", "text")
               .join(trusted.select(F.col("doc_id").alias("_id"), F.lit(1).alias("_trusted")).distinct(),
                     F.col("doc_id") == F.col("_id"), "left"))
-    pairs = _with_pairs(_with_words(marked)).select("_trusted", F.explode("_pairs").alias("bucket"))
+    pairs = marked.select("_trusted", F.explode(_pairs(_words())).alias("bucket"))
     counts = pairs.groupBy("bucket").agg(F.count("*").alias("n"), F.count("_trusted").alias("t"))
     every = docs.sparkSession.range(_BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     table = F.sort_array(F.collect_list(F.struct("bucket", "n", "t")))
@@ -55,59 +61,69 @@ def pair_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return totals.select(F.when(F.col("t") > 0, ratio).otherwise(F.array_repeat(F.lit(0.0), _BUCKETS)).alias("weights"))
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Words covered by windows that occur twice or more, from the windows' hashes in order."""
-    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    same = lambda row, a, b: F.get(row, a)["h"] == F.get(row, b)["h"]
-    # a window is repeated if its neighbour in hash order is equal
-    hits = F.transform(F.array(placed), lambda row: F.array_sort(F.transform(F.filter(
-        row, lambda w, i: F.coalesce(same(row, i, i - 1), F.lit(False)) | F.coalesce(same(row, i, i + 1), F.lit(False))),
-        lambda w: w["i"])))
-    covered = F.transform(hits, lambda at: F.aggregate(
-        at, F.struct(F.lit(0).alias("n"), F.lit(-_REPEAT_WORDS).alias("last")),
-        lambda s, i: F.struct((s["n"] + F.least(i - s["last"], F.lit(_REPEAT_WORDS))).alias("n"), i.alias("last")))["n"])
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(F.get(covered, F.lit(0)))
+def _windows(words: Column) -> Column:
+    """Hash of each 8-word window, in order."""
+    return _let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.when(
+        F.size(hashes) >= _REPEAT_WORDS,
+        F.transform(F.sequence(F.lit(1), F.size(hashes) - (_REPEAT_WORDS - 1)),
+                    lambda i: F.xxhash64(F.slice(hashes, i, _REPEAT_WORDS)))).otherwise(F.array().cast("array<bigint>")))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
+def _covered(starts: Column) -> Column:
+    """Words covered by the windows that begin at the sorted ``starts``."""
+    state = F.struct(F.lit(0).alias("n"), F.lit(-_REPEAT_WORDS).alias("last"))
+    return F.aggregate(starts, state, lambda s, i: F.struct(
+        (s["n"] + F.least(i - s["last"], F.lit(_REPEAT_WORDS))).alias("n"), i.alias("last")), lambda s: s["n"])
 
-    Words are runs of anything but ASCII white space.  A line counts as duplicate if it has
-    a word and equals an earlier line.  Repeated words lie in an 8-word window that occurs
-    at least twice in the text.  All are 0 for NULL and empty texts.
-    """
+
+def _repeated_words(words: Column) -> Column:
+    """Words in windows that occur twice or more: equal windows are neighbours in hash order."""
+    def starts(placed: Column) -> Column:
+        equal = lambda w, i: F.coalesce(F.get(placed, i)["hash"] == w["hash"], F.lit(False))
+        repeated = F.filter(placed, lambda w, i: equal(w, i - 1) | equal(w, i + 1))
+        return F.sort_array(F.transform(repeated, lambda w: w["start"]))
+
+    place = lambda windows: F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
+    return _let(_windows(words), lambda windows: F.when(
+        F.size(F.array_distinct(windows)) < F.size(windows),
+        _covered(_let(place(windows), starts))).otherwise(0))
+
+
+def _measures(ratio: Callable[[Column], Column], min_ratio: float) -> Column:
+    """All statistics of a text and the verdict on it, as one struct."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.length(F.translate(line, " \t\x0b\x0c\r", "")) > 0)
-    docs = docs.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w))).withColumn("_lines", lines)
-    count = F.size("_hashes") - (_REPEAT_WORDS - 1)
-    windows = F.transform(F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>")),
-                          lambda i: F.xxhash64(F.slice("_hashes", i, _REPEAT_WORDS)))
-    docs = docs.withColumn("_windows", windows)
-    return docs.select(
-        *[c for c in docs.columns if c not in ("_hashes", "_windows", "_lines")],
-        F.size("_words").cast("long").alias("n_words"),
+    measured = _let(_words(), lambda words: F.struct(
+        F.size(words).cast("long").alias("n_words"),
         F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"))
+        _let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
+        _repeated_words(words).cast("long").alias("n_repeat_words"),
+        ratio(words).alias("ratio")))
 
+    def judged(m: Column) -> Column:
+        failed = (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
+        return F.struct(*[m[c].alias(c) for c in _STATISTICS], failed.alias("base_failed"), m["ratio"].alias("ratio"),
+                        (~failed & (m["ratio"] >= min_ratio)).alias("kept"))
+    return _let(measured, judged)
 
-def apply_quality_rules(docs: DataFrame, trusted: DataFrame, min_ratio: float = -0.25) -> DataFrame:
-    """``docs`` with text statistics, ``base_failed``, ``ratio`` and ``kept``.
 
-    Base rules reject texts under 20 words and texts of which over 30% repeat.  The others
-    are kept if their mean log ratio per pair of word endings is at least ``min_ratio``.
-    NULL and empty texts fail; repeated rows are all returned; an empty table stays empty.
+def apply_quality_rules(docs: DataFrame, trusted: DataFrame, min_ratio: float = -0.25) -> DataFrame:
+    """``docs`` with a struct ``quality`` of text statistics, ``base_failed``, ``ratio``, ``kept``.
+
+    Words are runs of anything but ASCII white space.  ``n_symbols`` counts ``#*$%&|<>``,
+    ``n_dup_lines`` lines with a word that equal an earlier line, and ``n_repeat_words``
+    words in an 8-word window that occurs at least twice in the text.  Base rules reject
+    texts under 20 words and texts of which over 30% repeat.  The others are kept if their
+    mean log ratio per pair of word endings is at least ``min_ratio``.  NULL and empty texts
+    fail; repeated rows are all returned; an empty table stays empty.
     """
-    spark, columns = docs.sparkSession, docs.columns
-    weights = pair_weights(docs, trusted)
-    scored = text_statistics(_with_pairs(_with_words(docs))).withColumn("_weights", weights.scalar())
-    ratio = F.aggregate("_pairs", F.lit(0.0), lambda total, b: total + F.get("_weights", b)) / F.size("_pairs")
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (scored.withColumn("ratio", ratio).withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio))
-            .select(*columns, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    "ratio", "kept"))
+    def ratio(words: Column) -> Column:
+        return _let(_pairs(words), lambda pairs: F.aggregate(
+            pairs, F.lit(0.0), lambda total, b: total + F.get("_weights", b)) / F.size(pairs))
+
+    weighted = docs.withColumn("_weights", pair_weights(docs, trusted).scalar())
+    return weighted.withColumn("quality", _measures(ratio, min_ratio)).drop("_weights")
 
 
 def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,4 +134,4 @@ def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return apply_quality_rules(docs, trusted_documents(spark, base_dir)).drop("text")
+    return apply_quality_rules(docs, trusted_documents(spark, base_dir)).select("doc_id", "quality.*")
