@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markwell.llm.ordering import number_rows
+from markwell.llm.rows import pick_rows, row_key
 from markwell.sources.tables import read_table
 
 _DIGEST_BYTES = 32
@@ -138,10 +139,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts; all columns as they are."""
-    kept = duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept"))
-    keyed = docs.withColumn("_digest", text_digest(F.col("text")))
-    matched = keyed.join(kept, keyed["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept")))
-    return matched.dropDuplicates(["_id", "_kept"]).select(*docs.columns)
+    kept = duplicate_groups(docs).where("kept").select(*row_key(F.col("digest")))
+    return pick_rows(docs, kept, text_digest(F.col("text")))
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markwell.llm.ordering import running_sums
+from markwell.llm.rows import pick_rows, row_key
 from markwell.sources.tables import read_table
 
 #: Weights at evenly spaced times from the start (0) to the end (1) of training.
@@ -44,7 +45,7 @@ def targets(sizes: Sequence[int], weights: Sequence[float], max_repeats: float)
         unit = rest / sum(weights[i] for i in open_)
         full = [i for i in open_ if weights[i] * unit > max_repeats * sizes[i]]
         for i in full or open_:
-            out[i] = max_repeats * sizes[i] if full else weights[i] * unit
+            out[i] = float(max_repeats * sizes[i] if full else weights[i] * unit)
             rest -= out[i]
         open_ = [i for i in open_ if i not in full] if full else []
     return out
@@ -116,13 +117,12 @@ def mix_documents(docs: DataFrame, schedule_of: Callable[[int], Schedule] = curr
 
     Whole texts are laid out, so a draw that takes less than half of a text is left out.
     """
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("_key"))
-    drawn = (plan_mix(sizes, schedule_of).select("doc_id", "_key", "size", F.explode("draws").alias("draw"))
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("_text"))
+    drawn = (plan_mix(sizes, schedule_of).withColumn("draw", F.explode("draws"))
              .where(2 * F.col("draw.words") >= F.col("size"))
-             .select(F.col("doc_id").alias("_id"), "_key", F.col("draw.position").alias("_position")).distinct())
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    laid = keyed.join(drawn, keyed["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
-    return laid.repartitionByRange("_position").sortWithinPartitions("_position", "_id").select(*docs.columns)
+             .select(*row_key(F.col("_text")), F.col("draw.position").alias("_position")))
+    laid = pick_rows(docs, drawn, F.xxhash64("text"))
+    return laid.repartitionByRange("_position").sortWithinPartitions("_position", "doc_id").select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,15 +41,16 @@ def _pairs(words: Column) -> Column:
         lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(_BUCKETS)).cast("int")))
 
 
-def pair_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def pair_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 50_000) -> DataFrame:
     """One row with ``weights``: each bucket's log ratio of trusted to corpus frequency.
 
-    ``trusted`` lists ``doc_id``s.  All documents are counted; only bucket totals are
-    shuffled.  Without any trusted text all weights are 0.
+    ``trusted`` lists ``doc_id``s, of which the ``max_trusted`` with the smallest hashes are
+    used.  All documents are counted; only bucket totals are shuffled.  Without any
+    trusted text all weights are 0.
     """
+    ids = trusted.select(F.col("doc_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(max_trusted)
     marked = (docs.select("doc_id", "text")
-              .join(trusted.select(F.col("doc_id").alias("_id"), F.lit(1).alias("_trusted")).distinct(),
-                    F.col("doc_id") == F.col("_id"), "left"))
+              .join(F.broadcast(ids.withColumn("_trusted", F.lit(1))), F.col("doc_id") == F.col("_id"), "left"))
     pairs = marked.select("_trusted", F.explode(_pairs(_words())).alias("bucket"))
     counts = pairs.groupBy("bucket").agg(F.count("*").alias("n"), F.count("_trusted").alias("t"))
     every = docs.sparkSession.range(_BUCKETS).select(F.col("id").cast("int").alias("bucket"))
@@ -109,7 +110,7 @@ def _measures(ratio: Callable[[Column], Column], min_ratio: float) -> Column:
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, min_ratio: float = -0.25) -> DataFrame:
-    """``docs`` with a struct ``quality`` of text statistics, ``base_failed``, ``ratio``, ``kept``.
+    """``docs`` with a struct ``_quality`` of text statistics, ``base_failed``, ``ratio``, ``kept``.
 
     Words are runs of anything but ASCII white space.  ``n_symbols`` counts ``#*$%&|<>``,
     ``n_dup_lines`` lines with a word that equal an earlier line, and ``n_repeat_words``
@@ -123,7 +124,7 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, min_ratio: float =
             pairs, F.lit(0.0), lambda total, b: total + F.get("_weights", b)) / F.size(pairs))
 
     weighted = docs.withColumn("_weights", pair_weights(docs, trusted).scalar())
-    return weighted.withColumn("quality", _measures(ratio, min_ratio)).drop("_weights")
+    return weighted.withColumn("_quality", _measures(ratio, min_ratio)).drop("_weights")
 
 
 def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,4 +135,4 @@ def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return apply_quality_rules(docs, trusted_documents(spark, base_dir)).select("doc_id", "quality.*")
+    return apply_quality_rules(docs, trusted_documents(spark, base_dir)).select("doc_id", "_quality.*")

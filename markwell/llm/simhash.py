@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markwell.llm.components import connected_components
+from markwell.llm.rows import pick_rows, row_key
 from markwell.session import work_dir
 from markwell.sources.tables import read_table
 
@@ -126,13 +127,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     the equal rows.  All columns are kept as they are.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    first = groups.groupBy("root").agg(
-        F.min_by(F.struct("doc_id", "text_key"),
-                 F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("kept"))
-    kept = first.select(F.col("kept.doc_id").alias("_id"), F.col("kept.text_key").alias("_key"))
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    matched = keyed.join(kept, keyed["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
-    return matched.dropDuplicates(["_id", "_key"]).select(*docs.columns)
+    smallest = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = groups.groupBy("root").agg(F.min_by(F.struct("doc_id", "text_key"), smallest).alias("kept"))
+    return pick_rows(docs, first.select("kept.*").select(*row_key(F.col("text_key"))), F.xxhash64("text"))
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
