@@ -21,7 +21,7 @@ from markwell.sources.tables import read_table
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return apply_quality_rules(docs, trusted_documents(spark, sf_dir)).where("quality.kept").select(*docs.columns)
+    return apply_quality_rules(docs, trusted_documents(spark, sf_dir)).where("_quality.kept").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
