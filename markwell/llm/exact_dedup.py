@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from markwell.llm.ordering import number_rows
 from markwell.llm.rows import pick_rows, row_key
+from markwell.session import work_dir
 from markwell.sources.tables import read_table
 
 _DIGEST_BYTES = 32
@@ -127,7 +128,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     the smallest id stays, and exactly one if ids repeat.  An empty table gives an empty
     result; other columns are ignored.
     """
-    rows = docs.select("doc_id", text_digest(F.col("text")).alias("digest"))
+    work_dir(docs.sparkSession)
+    rows = docs.select("doc_id", text_digest(F.col("text")).alias("digest")).checkpoint()
     rows, count = number_rows(rows, [F.col("doc_id").asc_nulls_last(), F.col("digest")], "row_number")
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-count // _SHARD_ROWS))
     earlier = F.col("row_number") < count // 2

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from markwell.llm.ordering import running_sums
 from markwell.llm.rows import pick_rows, row_key
+from markwell.session import work_dir
 from markwell.sources.tables import read_table
 
 #: Weights at evenly spaced times from the start (0) to the end (1) of training.
@@ -82,6 +83,8 @@ def plan_mix(sizes: DataFrame, schedule_of: Callable[[int], Schedule], max_repea
     One row per source passes through the driver, so sources must be few (thousands).
     """
     spark = sizes.sparkSession
+    work_dir(spark)
+    sizes = sizes.checkpoint()
     total = F.sum("size").alias("n")
     sources = sorted(((r["source"] is None, r["source"] or "", r["n"]) for r in
                       sizes.groupBy("source").agg(total).collect()))

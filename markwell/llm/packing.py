@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from markwell.llm.ordering import number_rows
 from markwell.llm.tokens import read_specification, text_encoder
+from markwell.session import work_dir
 from markwell.sources.tables import read_table
 
 _PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
@@ -131,6 +132,7 @@ def document_packing(spark: SparkSession, base_dir: str, window: int = 1024) ->
     """Where each piece of every document lies in sequences of at most 1024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = cut_pieces(read_table(spark, base_dir, "documents"), tokenizer, 0, window)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    work_dir(spark)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint()
     return place_pieces(digests, window).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

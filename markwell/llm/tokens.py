@@ -11,15 +11,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
-_PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_PIECES = re.compile(rf" ?[{_LATIN}]++(?!\w)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_LATIN_PIECE = re.compile(rf" ?[{_LATIN}]+")
 _CUT = re.compile(rf"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
 _BLOCK_CHARS = 1_000_000
-_KNOWN_CHARS = 8_000_000
+_KNOWN_PIECES = 1_500_000
 
 
 def _blocks(text: str) -> Iterator[str]:
@@ -31,14 +33,17 @@ def _blocks(text: str) -> Iterator[str]:
     yield text[at:]
 
 
-class TextEncoder:
-    """Encodes texts; remembers the ids of pieces up to a bounded number of characters."""
+class TextEncoder(dict):
+    """Encodes texts, and remembers the ids of up to 1.5 million pieces."""
 
     def __init__(self, specification: str):
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(specification)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._known: dict[str, bytes] = {}
-        self._chars = 0
+        self._model, split = self._tokenizer.model, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        # how the tokenizer writes the UTF-8 bytes of a Latin word, by way of Latin-1
+        self._written = {b: split(chr(b))[0][0][-1] for b in range(192)}
+        self._written |= {b: split(bytes([b, 128]).decode())[0][0][0] for b in range(0xC3, 0xCA)}
 
     @property
     def vocabulary_size(self) -> int:
@@ -49,21 +54,18 @@ class TextEncoder:
         return b"".join(map(self._encode_block, _blocks(text)))
 
     def _encode_block(self, text: str) -> bytes:
-        pieces = _PIECES.findall(text)
-        new = list(set(pieces).difference(self._known))
-        if new:
-            if self._chars > _KNOWN_CHARS:
-                self._known.clear()
-                self._chars, new = 0, list(set(pieces))
-            found = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            ends = 4 * np.cumsum(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(new)))
-            start = 0
-            for piece, end in zip(new, ends.tolist()):
-                self._known[piece] = ids[start:end]
-                start = end
-            self._chars += sum(map(len, new))
-        return b"".join(map(self._known.__getitem__, pieces))
+        if len(self) > _KNOWN_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece[1:].isalpha() and _LATIN_PIECE.fullmatch(piece):  # a single word for the tokenizer
+            written = piece.encode().decode("latin-1").translate(self._written)
+            ids = [token.id for token in self._model.tokenize(written)]
+        else:
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        found = self[piece] = pack(f"<{len(ids)}I", *ids)
+        return found
 
 
 @lru_cache(maxsize=1)
