@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markwell.llm.words import lower_words, spaced_bytes
@@ -30,6 +30,7 @@ _STARTS, _NAMES = zip(*SCRIPTS)
 _KNOWN = sorted(set(_NAMES))
 _BUCKETS = 1 << 16
 _WORDS_AT_ONCE = 100_000
+_PARTS = 1_000_000
 _NOT_WRITTEN = -50.0
 UNKNOWN = "und"
 
@@ -101,16 +102,18 @@ def label_spans(text: str | None, model: LanguageModel, penalty: float) -> list[
 
 
 def learn_languages(labelled: DataFrame, rows_per_language: int = 3000, prior: float = 0.5) -> LanguageModel:
-    """Fit the model on ``text`` and ``lang`` of at most ``rows_per_language`` rows a language.
+    """Fit the model on ``text`` and ``lang`` of about ``rows_per_language`` rows a language.
 
-    The rows with the smallest id hashes are taken.  Their trigrams are counted on the
-    executors; one row per language reaches the driver.  Rows without text or language are
-    ignored.  Without any row the model knows no language.
+    Rows are chosen by the hash of their id, in the share that gives this number.  Their
+    trigrams are counted on the executors; one row per language reaches the driver.  Rows
+    without text or language are ignored.  Without any row the model knows no language.
     """
     rows = labelled.where("text is not null and lang is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (rows.select("doc_id", "lang").withColumn("_n", F.row_number().over(by_hash))
-              .where(F.col("_n") <= rows_per_language).select("doc_id", "lang").distinct())
+    # one row per language
+    shares = rows.groupBy("lang").agg((F.lit(_PARTS * rows_per_language) / F.count("*")).alias("_share"))
+    sample = (rows.select("doc_id", "lang", "text").join(F.broadcast(shares), "lang")
+              .where(F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0))), F.lit(_PARTS)) < F.col("_share"))
+              .select("lang", "text"))
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         seen, scripts = np.zeros(_BUCKETS + 1, dtype=np.int64), np.zeros(len(_KNOWN), dtype=np.int64)
@@ -119,8 +122,6 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 3000, prior: f
             scripts += np.bincount(_scripts(words), minlength=len(_KNOWN))
         return pd.DataFrame({"lang": group["lang"].iloc[:1], "seen": [seen[:-1].tobytes()], "scripts": [scripts.tobytes()]})
 
-    # at most rows_per_language short rows a language
-    sample = rows.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text")
     counts = sample.groupBy("lang").applyInPandas(count, "lang string, seen binary, scripts binary")
     found = sorted(counts.collect(), key=lambda r: r["lang"])
     if not found:

@@ -135,5 +135,4 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
     return plan_mix(sizes, curriculum).select(
         "doc_id", "size", "source_size", "target", taken.alias("taken"),
-        F.array_min(F.col("draws.position")).alias("position")).repartitionByRange("position").sortWithinPartitions(
-        F.col("position").asc_nulls_last())
+        F.array_min(F.col("draws.position")).alias("position")).orderBy(F.col("position").asc_nulls_last(), "doc_id")
