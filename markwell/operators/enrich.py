@@ -3,7 +3,7 @@
 The pattern: filter the small dimension first, run the expensive lookup once per
 distinct request on what is left, then join the facts to the enriched dimension with
 a broadcast so the facts are never shuffled.  The broadcast is only requested after
-counting the dimension against a row bound; beyond it the join falls back to a
+checking the dimension's size in bytes; beyond it the join falls back to a
 regular shuffle join (which adaptive execution may still turn into a broadcast).
 """
 
@@ -16,18 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when the rows of ``df``, written as text, take at most ``max_bytes``.
+
+    Sizes are added up where the rows are; only partial sums are shuffled.
+    """
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    return (df.agg(F.sum(size)).first()[0] or 0) <= max_bytes
 
 
 def join_small(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its size check passes."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    side = F.broadcast(dim) if fits_broadcast(dim, max_bytes) else dim
     return fact.join(side, on, how)
 
 

@@ -44,7 +44,7 @@ def grading_tasks(members: DataFrame, rubric: DataFrame, models: Mapping[str, in
     subs = members.select("submission_id", norm_key(F.col("section")).alias("section"))
     per_item = join_small(subs, items, "section", "inner")
     model_list = F.array(*[F.struct(F.lit(m).alias("model"), F.lit(int(n)).alias("n")) for m, n in models.items()])
-    return (per_item.select("submission_id", "item_id", F.explode(model_list).alias("m"))
+    return (per_item.select("submission_id", "item_id", F.explode(model_list).alias("m")).where(F.col("m.n") >= 1)
             .select("submission_id", "item_id", F.col("m.model").alias("model"),
                     F.explode(F.sequence(F.lit(1), F.col("m.n"))).alias("iteration")))
 
@@ -163,17 +163,9 @@ class RuleJudge:
     """Offline judge: applies the rule table to the cells behind a task.
 
     Reads ``item_id`` and ``cells`` (``(cell_type, source)`` pairs) from the task row.
-    Like a hosted model it has a context limit: prompts longer than ``max_prompt_chars``
-    fail with an error instead of being graded.
     """
 
-    def __init__(self, max_prompt_chars: int = 60_000):
-        self.max_prompt_chars = max_prompt_chars
-
     def __call__(self, task: Mapping[str, object]) -> Mapping[str, object]:
-        prompt = task.get("prompt") or ""
-        if len(prompt) > self.max_prompt_chars:
-            raise ValueError(f"prompt of {len(prompt)} characters exceeds the limit of {self.max_prompt_chars}")
         given = task.get("cells")
         cells = [] if given is None else [(c["cell_type"], c["source"]) for c in given]
         score, snippet, criterion = RR.grade_text(str(task["item_id"]), cells)
@@ -181,5 +173,5 @@ class RuleJudge:
                 "explanation": criterion, "reasoning": f"offline rules for {task['item_id']}: {criterion}"}
 
 
-def rule_judge_factory(max_prompt_chars: int = 60_000) -> Callable[[], Judge]:
-    return lambda: RuleJudge(max_prompt_chars)
+def rule_judge_factory() -> Callable[[], Judge]:
+    return RuleJudge

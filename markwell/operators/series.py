@@ -10,6 +10,7 @@ is sequential by nature and runs in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -21,7 +22,9 @@ from markwell.operators.ranking import running_totals
 
 
 def growth_step(acc: float, value: float) -> float:
-    """acc + (acc + value) / acc."""
+    """acc + (acc + value) / acc, with the infinity or NaN of double arithmetic when acc is 0."""
+    if acc == 0:
+        return math.copysign(math.inf, acc) * value
     return acc + (acc + value) / acc
 
 
@@ -30,7 +33,7 @@ def running_fold(df: DataFrame, key: str, order: str, value: str, seed: float =
                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Every prefix of ``acc_k = step(acc_(k-1), value_k)`` from ``seed`` per ``key``, in
     ``order``; rows with a NULL key or value are left out.  Returns ``keep`` columns,
-    ``order``, ``key``, ``step`` (1-based) and ``acc``."""
+    ``order``, ``key``, ``step`` (1-based) and ``acc`` (NULL where it is undefined)."""
     cols = list(dict.fromkeys([*keep, order, key, value]))
     rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(*cols)
     ordered = rows.repartition(F.col(key)).sortWithinPartitions(key, order)

@@ -53,22 +53,24 @@ WHERE NOT EXISTS (
 
 
 def resume_grading(spark: SparkSession, tasks: DataFrame, results_dir: str,
-                   judge_factory: Callable, task_inputs: DataFrame) -> DataFrame:
+                   judge_factory: Callable, task_inputs: DataFrame, slices: int = 8) -> DataFrame:
     """Grade the tasks that have no successful result under ``results_dir`` yet and
-    append them there as one new run folder; returns all results.
+    append them there; returns all results.
 
     ``task_inputs`` supplies, per task key, the columns the judge reads (such as the
-    prompt and cells).  Each run writes its own folder in one committed job, so a run
-    that stops leaves no partial rows and a rerun grades only what is still missing.
+    prompt and cells).  Submissions are graded in ``slices`` parts, each committed to a
+    folder of its own, so a run that stops keeps its finished parts, leaves no partial
+    rows, and a rerun grades only what is still missing.
     """
     try:
         done = spark.read.parquet(results_dir)
     except AnalysisException:
         done = None
     todo = tasks if done is None else GR.pending_tasks(tasks, done)
-    work = todo.join(task_inputs, GR.TASK_KEY, "inner")
-    judged = GR.judge_batch(work, judge_factory, keep=GR.TASK_KEY)
-    judged.write.mode("append").parquet(f"{results_dir}/run={uuid.uuid4().hex[:12]}")
+    for part in range(slices):
+        own = todo.where(F.pmod(F.xxhash64("submission_id"), F.lit(slices)) == part)
+        judged = GR.judge_batch(own.join(task_inputs, GR.TASK_KEY, "inner"), judge_factory, keep=GR.TASK_KEY)
+        judged.write.mode("append").parquet(f"{results_dir}/run={uuid.uuid4().hex[:12]}")
     return spark.read.parquet(results_dir)
 
 

@@ -6,7 +6,7 @@ cell table, the contexts and the ablations all derive from that array.
 
 Formats:
 
-* version-4 notebook JSON (optionally base64): parsed as a variant; a cell's source
+* version-4 notebook JSON (optionally base64): parsed with a declared schema; a cell's source
   is a string or a list of strings (concatenated);
 * percent format (content starts with ``# %% [``): a cell starts at each
   ``# %% [code]`` or ``# %% [markdown]`` line; markdown lines lose a leading ``# ``;
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from markwell.operators.enrich import join_small
 
 
-_LEADING_BLANK = r"^([ \t\r]*\n)+"
-_TRAILING_BLANK = r"(\n[ \t\r]*)+$"
+_LEADING_BLANK = r"^[ \t\r\n]*\n"
+_TRAILING_BLANK = r"\n[ \t\r\n]*\z"
 _COMMAND = r"(?m)^(?:--|#) COMMAND ----------[ \t]*\r?$"
 _PERCENT = r"(?m)^# %% \[(code|markdown)\][ \t]*\r?$"
 _MD_FIRST = r"^(?:--|#) MAGIC %md(?:-sandbox)?[ \t]*\r?(?:\n|$)"
@@ -53,11 +53,12 @@ def decoded_text(content: Column, encoding: Column) -> Column:
 
 
 def _json_cells(text: Column) -> Column:
-    cells = F.try_variant_get(F.try_parse_json(text), "$.cells", "array<variant>")
+    """Cells of notebook JSON; saved outputs of any size are skipped, not parsed."""
+    cells = F.from_json(text, "cells array<struct<cell_type: string, source: variant>>")["cells"]
     return F.transform(cells, lambda c: F.struct(
-        F.try_variant_get(c, "$.cell_type", "string").alias("cell_type"),
-        F.coalesce(F.array_join(F.try_variant_get(c, "$.source", "array<string>"), ""),
-                   F.try_variant_get(c, "$.source", "string")).alias("source")))
+        c["cell_type"].alias("cell_type"),
+        F.coalesce(F.array_join(F.try_variant_get(c["source"], "$", "array<string>"), ""),
+                   F.try_variant_get(c["source"], "$", "string")).alias("source")))
 
 
 def _percent_cells(text: Column) -> Column:
@@ -93,7 +94,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     with_text = files.withColumn("_text", text)
     t = F.col("_text")
     is_empty = F.col("content").isNull() | F.col("content").rlike(r"^\s*$")
-    is_json = F.ltrim(t).startswith("{")
+    is_json = t.rlike(r"^\s*\{")
     is_percent = t.startswith("# %% [")
     raw = (F.when(is_json, _json_cells(t))
            .when(is_percent, _percent_cells(t))
@@ -102,7 +103,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         i.alias("cell_no"), c["cell_type"].alias("cell_type"), strip_blank_lines(c["source"]).alias("source")))
     problem = (F.when(is_empty, F.lit("empty"))
                .when(t.isNull(), F.lit("bad_base64"))
-               .when(is_json & F.try_variant_get(F.try_parse_json(t), "$.cells", "array<variant>").isNull(),
+               .when(is_json & _json_cells(t).isNull(),
                      F.lit("bad_json")))
     return (with_text.withColumn("problem", problem)
             .withColumn("cells", F.when(F.col("problem").isNull(), numbered))
@@ -161,7 +162,7 @@ def question_of_cells(cells: Column) -> Column:
         F.transform(cells, lambda c: F.struct(
             c["cell_no"].alias("cell_no"),
             F.when((c["cell_type"] == "markdown") & first_line(c).rlike(_HEADING),
-                   F.regexp_extract(first_line(c), _HEADING, 1).cast("int")).alias("k"))),
+                   F.regexp_extract(first_line(c), _HEADING, 1).try_cast("int")).alias("k"))),
         lambda h: h["k"].isNotNull())
     return F.transform(cells, lambda c: F.struct(
         c["cell_no"].alias("cell_no"), c["cell_type"].alias("cell_type"), c["source"].alias("source"),

@@ -1,9 +1,9 @@
 """Running node hours per day and workspace over a stream of delivered telemetry.
 
-Records are de-duplicated on their full content within a horizon of delivery time
-(``dropDuplicatesWithinWatermark`` on ``received_at``): a re-delivery inside the
-horizon is dropped, and state older than the horizon is evicted, so dedup state stays
-bounded.  The aggregate runs in update mode and each micro-batch's changed totals go
+Records are de-duplicated on their full content, however late they come or come again:
+there is no watermark, so no record is dropped as late and no key is forgotten.  The
+state holds one key per distinct record; keep it on disk with the RocksDB state store
+provider when records are many.  The aggregate runs in update mode and each micro-batch's changed totals go
 to a changelog; progress lives in the checkpoint folder, so a restart resumes from the
 last committed batch without loss or double counting.
 """
@@ -21,25 +21,23 @@ from markwell.streaming.changelog import changelog_writer, current_values, strea
 KEYS = ["usage_date", "workspace_id"]
 
 
-def daily_hours_stream(stream: DataFrame, horizon: str = "60 days") -> DataFrame:
+def daily_hours_stream(stream: DataFrame) -> DataFrame:
     """Streaming aggregate of distinct records per (date, workspace)."""
     valid = stream.where(F.col("metadata").isNotNull() & F.col(WORKSPACE).isNotNull())
-    # watermarks need a zoned timestamp; delivery times are wall-clock, read as UTC
-    arrived = valid.withColumn("arrived_at", F.to_utc_timestamp(F.col("received_at").cast("timestamp"), "UTC"))
-    distinct = arrived.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(RECORD)
+    distinct = valid.select(*RECORD).dropDuplicates(RECORD)
     return distinct.groupBy(F.col("date").alias("usage_date"), F.col(WORKSPACE).alias("workspace_id")).agg(
         F.sum("nodeHours").alias("node_hours"), F.count(F.lit(1)).alias("records"))
 
 
 def run_daily_hours(spark: SparkSession, source: str, checkpoint: str, output: str,
-                    max_files_per_trigger: int | None = None, horizon: str = "60 days",
+                    max_files_per_trigger: int | None = None,
                     compact_every: int | None = 20) -> DataFrame:
     """Process every file available under ``source`` (Parquet deliveries in arrival
     order), continuing from ``checkpoint``; returns the running result."""
     reader = spark.readStream.schema(SCHEMAS["workload_usage"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (daily_hours_stream(reader.parquet(source), horizon)
+    query = (daily_hours_stream(reader.parquet(source))
              .writeStream.outputMode("update")
              .foreachBatch(changelog_writer(output, KEYS, compact_every))
              .option("checkpointLocation", checkpoint)

@@ -159,7 +159,7 @@ def test_resume_grading_writes_each_task_once(spark, sf_dir, tmp_path):
     first = PG.resume_grading(spark, tasks, results, stop_early, inputs)
     ok_first = first.where("error IS NULL").count()
     assert 0 < ok_first < tasks.count()
-    second = PG.resume_grading(spark, tasks, results, GR.rule_judge_factory(max_prompt_chars=10 ** 9), inputs)
+    second = PG.resume_grading(spark, tasks, results, GR.rule_judge_factory(), inputs)
     good = second.where("error IS NULL")
     assert good.count() == good.select(*GR.TASK_KEY).distinct().count()
     assert good.select(*GR.TASK_KEY).distinct().count() == inputs.select(*GR.TASK_KEY).distinct().count()

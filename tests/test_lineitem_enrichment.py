@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from markwell.sources.tables import read_table
 from markwell.plans import enrichment as EN
 from markwell.plans import lineitem as LI
 from markwell.sources.tables import SCHEMAS
@@ -80,7 +81,8 @@ def test_enrichment_keeps_zip_codes_as_text(spark, sf_dir):
     df = EN.city_zip_enrichment(spark, sf_dir)
     zips = [r.zip_code for r in df.select("zip_code").distinct().collect() if r.zip_code]
     assert zips and all(len(z) == 5 and z.isdigit() for z in zips)
-    assert any(z.startswith("0") for z in zips) or True
+    recorded = read_table(spark, sf_dir, "postal_responses").selectExpr("get_json_object(body, '$.places[0].postal_code')")
+    assert set(zips) <= {r[0] for r in recorded.collect()}
 
 
 def test_live_lookup_runs_once_per_distinct_request(spark, sf_dir):
