@@ -2,7 +2,8 @@
 
 The judge runs in ``mapInPandas`` with one instance per partition; every row gets a
 label from the closed set or NULL with an ``error`` (a failed call, or an answer
-outside the set), so one bad row never stops the run.
+outside the set), so one bad row never stops the run.  Free questions are answered from
+a text column in the same way.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Annotator = Callable[[Mapping[str, object]], tuple[str, float]]
@@ -50,6 +52,53 @@ def annotate(df: DataFrame, keep: Sequence[str], annotator_factory: Callable[[],
     return df.mapInPandas(run, schema)
 
 
+Answerer = Callable[[str, str], str | None]
+
+
+def answer_questions(texts: DataFrame, key: str, text: str, questions: Sequence[str],
+                     judge_factory: Callable[[], Answerer]) -> DataFrame:
+    """``key``, ``question``, ``answer`` and ``error`` for every row and distinct question.
+
+    The judge gets one question and one whole text.  Its answer counts only if it occurs
+    word for word in the text, else it is NULL; so it is when the call fails, with the
+    failure's message in ``error``.  A text travels to the judge once for all questions.
+    """
+    asked = list(dict.fromkeys(questions))
+    schema = T.StructType([texts.schema[key], T.StructField("question", T.StringType()),
+                           T.StructField("answer", T.StringType()), T.StructField("error", T.StringType())])
+
+    def ask(judge: Answerer, question: str, context: str) -> tuple[str | None, str | None]:
+        try:
+            answer = judge(question, context)
+            return (answer if answer and answer.strip() and answer in context else None), None
+        except Exception as exc:
+            return None, str(exc) or type(exc).__name__
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        judge = judge_factory()
+        for pdf in batches:
+            yield pd.DataFrame([(k, q, *ask(judge, q, t)) for k, t in zip(pdf[key], pdf[text]) for q in asked],
+                               columns=schema.names)
+
+    return texts.where(F.col(text).isNotNull()).select(key, text).mapInPandas(run, schema)
+
+
+def compared_value(question: str, context: str) -> str | None:
+    """Offline stand-in for a model: the value that code compares the asked name with.
+
+    Neighbouring words of the question make the name: "which workspace id" finds
+    ``workspaceId = '7'`` and ``col("workspace_id") == "7"``.
+    """
+    words = re.findall(r"[^\W_]+", question)
+    for size in (3, 2):
+        for at in range(len(words) - size + 1):
+            name = "_?".join(words[at:at + size])
+            found = re.search(rf"""(?i)\b{name}\b["'`)\]]*\s*={{1,3}}\s*["']?([^\s"'`(),;]+)""", context)
+            if found:
+                return found[1]
+    return None
+
+
 _WORD = re.compile(r"[^\W\d_]{2,}", re.UNICODE)
 
 

@@ -251,3 +251,65 @@ def grader_consistency(human: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.groupBy("grader").agg(
         F.count(F.lit(1)).alias("labels"), F.count_if(same).alias("equal_to_current"),
         F.avg(same.cast("double")).alias("consistency"))
+
+
+def submission_items(roster: DataFrame, rubric: DataFrame) -> DataFrame:
+    """One row per submission and scored item of its section, with the item's ``top_score``."""
+    items = rubric_levels(rubric.where(F.col("levels").isNotNull())).select(
+        norm_key(F.col("item_id")).alias("item_id"), norm_key(F.col("section")).alias("section"), "top_score")
+    who = roster.select("submission_id", "candidate", norm_key(F.col("section")).alias("section"))
+    return join_small(who, items, "section")
+
+
+def usable_scores(clean: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Per submission and item, the on-scale scores left after the evidence check, over all
+    judges and repeats: their number, range and most frequent value (ties to the smallest)."""
+    final = F.col("final_score")
+    return add_evidence_check(clean.where("on_scale"), contexts).groupBy("submission_id", "item_id").agg(
+        F.count(final).alias("usable_scores"), F.min(final).alias("min_score"), F.max(final).alias("max_score"),
+        F.mode(final, deterministic=True).alias("agreed_score"))
+
+
+def _graded_items(items: DataFrame, labels: DataFrame, usable: DataFrame) -> DataFrame:
+    key = ["submission_id", "item_id"]
+    return items.join(labels.select(*key, "human_score"), key, "left").join(usable, key, "left")
+
+
+def final_grades(items: DataFrame, labels: DataFrame, usable: DataFrame) -> DataFrame:
+    """Grade of each submission: human labels first, then what the judges agree on; items
+    with neither stay open and add nothing."""
+    human, judged = F.col("human_score").isNotNull(), F.col("agreed_score").isNotNull()
+    grade = F.coalesce("human_score", "agreed_score", F.lit(0.0))
+    return _graded_items(items, labels, usable).groupBy("submission_id", "candidate", "section").agg(
+        F.sum(grade).alias("score"), F.sum("top_score").alias("max_score"), F.count_if(human).alias("human_items"),
+        F.count_if(~human & judged).alias("judge_items"), F.count_if(~human & ~judged).alias("open_items"))
+
+
+def review_queue(items: DataFrame, labels: DataFrame, usable: DataFrame) -> DataFrame:
+    """Unlabelled items on which the judges disagree or gave no usable score; ``spread`` is
+    the range of their scores as a share of the item's highest level."""
+    unsettled = F.col("usable_scores").isNull() | (F.col("min_score") < F.col("max_score"))
+    return _graded_items(items, labels, usable).where(F.col("human_score").isNull() & unsettled).select(
+        "submission_id", "item_id", F.coalesce("usable_scores", F.lit(0)).alias("usable_scores"), "min_score",
+        "max_score", F.try_divide(F.col("max_score") - F.col("min_score"), F.col("top_score")).alias("spread"))
+
+
+def item_difficulty(rubric: DataFrame, labels: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per item, human level and judge model: how many labelled submissions reach the level,
+    and the judge's mean absolute error on the item."""
+    given = labels.where(F.col("human_score").isNotNull()).select("submission_id", "item_id", "human_score")
+    listed = rubric_levels(rubric.where(F.col("levels").isNotNull())).select(
+        norm_key(F.col("item_id")).alias("item_id"), F.explode("level_scores").alias("human_score"))
+    at_level = given.groupBy("item_id", "human_score").agg(F.count("*").alias("at_level"))
+    levels = (listed.withColumn("at_level", F.lit(0).cast("long"))
+              .unionByName(at_level.join(listed.select("item_id").distinct(), "item_id", "left_semi"))
+              .groupBy("item_id", "human_score").agg(F.sum("at_level").alias("at_level")))
+    labelled = levels.groupBy("item_id").agg(F.sum("at_level").alias("labelled"))
+    models = clean.agg(F.collect_set("model")).scalar()
+    grid = levels.join(labelled, "item_id").withColumn("_models", models).withColumn("model", F.explode("_models"))
+    errors = (clean.where(F.col("score").isNotNull()).join(given, ["submission_id", "item_id"])
+              .groupBy("item_id", "model").agg(
+                  F.count("*").alias("pairs"), F.avg(F.abs(F.col("score") - F.col("human_score"))).alias("mean_abs_error")))
+    return grid.join(errors, ["item_id", "model"], "left").select(
+        "item_id", "human_score", "model", "labelled", F.try_divide("at_level", "labelled").alias("share"),
+        F.coalesce("pairs", F.lit(0)).alias("pairs"), "mean_abs_error")

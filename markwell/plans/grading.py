@@ -4,7 +4,7 @@ the end-to-end and prompt-selection runs."""
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -244,6 +244,16 @@ def annotate_text(spark: SparkSession, base_dir: str, annotator_factory: Callabl
                                          F.col("label") == human_label)))
 
 
+def ask_submissions(spark: SparkSession, base_dir: str,
+                    questions: Sequence[str] = ("Which workspace id are the daily node hours for?",),
+                    judge_factory: Callable | None = None) -> DataFrame:
+    """Short answers to free questions, taken from each submission's own text."""
+    from markwell.operators.annotate import answer_questions, compared_value
+
+    contexts = NB.contexts(submissions(spark, base_dir))
+    return answer_questions(contexts, "submission_id", "full_context", questions, judge_factory or (lambda: compared_value))
+
+
 SECTIONS = ("sql", "optimization", "ml")
 
 

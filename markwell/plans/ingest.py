@@ -67,6 +67,65 @@ def ingest_usage(raw: DataFrame, table_path: str, quarantine_path: str) -> DataF
     return spark.read.schema(USAGE_TABLE_SCHEMA).parquet(table_path).select(*OUTPUT_COLUMNS)
 
 
+def late_deliveries(raw: DataFrame, days: int) -> DataFrame:
+    """Per delivery day, the records delivered that day, those more than ``days`` days after
+    their usage date, and the node hours of these.  A record counts at its first delivery;
+    records without a real calendar day are skipped."""
+    records = deduplicated_records(raw.where(F.coalesce(rejection_reason(), F.lit("")) != "invalid date"))
+    delivered = F.to_date("received_at")
+    late = F.date_diff(delivered, F.try_to_date(F.col("date"), "yyyy-MM-dd")) > days
+    return records.groupBy(delivered.alias("delivery_date")).agg(
+        F.count("*").alias("records"), F.count_if(late).alias("late_records"),
+        F.coalesce(F.sum(F.when(late, F.col("nodeHours"))), F.lit(0.0)).alias("late_node_hours"))
+
+
+def late_delivery_report(spark: SparkSession, base_dir: str, days: int = 1) -> DataFrame:
+    """Late telemetry per delivery day, to watch the feed."""
+    return late_deliveries(read_table(spark, base_dir, "workload_usage"), days)
+
+
+_DAY_SQL = """CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END"""
+LATE_DELIVERY_REPORT_SQL = f"""
+WITH rec AS (
+  SELECT {_DAY_SQL} AS day, nodeHours, CAST(min(received_at) AS DATE) AS delivery_date
+  FROM workload_usage GROUP BY date, nodeHours, workloadType, metadata)
+SELECT delivery_date, count(*) AS records, count(*) FILTER (WHERE delivery_date - day > 1) AS late_records,
+       coalesce(sum(nodeHours) FILTER (WHERE delivery_date - day > 1), 0) AS late_node_hours
+FROM rec WHERE day IS NOT NULL GROUP BY 1
+"""
+
+
+def workspace_preferences(usage: DataFrame) -> DataFrame:
+    """What each workspace prefers by node hours: kind of work and node type.
+
+    Hours are added as decimals, so that neither the order of the rows nor rounding
+    decides a tie.  Equal kinds give NULL, equal node types the first by code point.
+    """
+    hours, kind = F.col("node_hours").cast("decimal(38,12)"), F.lower("workload_type")
+    total = lambda c: F.sum(c).cast("decimal(38,12)")
+    of_kind = lambda name: F.coalesce(total(F.when(kind == name, hours)), F.lit(0).cast("decimal(38,12)"))
+    per_type = usage.groupBy("workspace_id", "node_type").agg(
+        total(hours).alias("hours"), of_kind("interactive").alias("interactive"), of_kind("automated").alias("automated"))
+    first = F.when(F.col("node_type").isNotNull(), F.struct((-F.col("hours")).alias("less"), "node_type"))
+    summed = per_type.groupBy("workspace_id").agg(
+        total("hours").alias("hours"), total("interactive").alias("interactive"),
+        total("automated").alias("automated"), F.min(first).alias("top"))
+    preferred = (F.when(F.col("interactive") > F.col("automated"), "interactive")
+                 .when(F.col("interactive") < F.col("automated"), "automated"))
+    return summed.select(
+        "workspace_id", F.col("hours").cast("double").alias("node_hours"),
+        F.col("interactive").cast("double").alias("interactive_hours"),
+        F.col("automated").cast("double").alias("automated_hours"), preferred.alias("preferred_workload"),
+        F.col("top.node_type").alias("preferred_node_type"), (-F.col("top.less")).cast("double").alias("node_type_hours"))
+
+
+def customer_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preferred work and node type of every customer workspace, over valid records."""
+    records = deduplicated_records(read_table(spark, base_dir, "workload_usage"))
+    return workspace_preferences(flatten(records.where(rejection_reason().isNull())))
+
+
 def usage_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     out = fresh_dir(spark, "usage_ingest")
     return ingest_usage(read_table(spark, base_dir, "workload_usage"), f"{out}/usage", f"{out}/quarantine")
@@ -86,3 +145,20 @@ WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(dat
   AND metadata IS NOT NULL AND metadata.workloadMetadata.workspaceId IS NOT NULL
   AND nodeHours IS NOT NULL AND nodeHours >= 0
 """
+
+CUSTOMER_PREFERENCES_SQL = f"""
+WITH u AS ({USAGE_INGEST_SQL}),
+h AS (SELECT *, CAST(node_hours AS DECIMAL(38,12)) AS hours FROM u),
+w AS (SELECT workspace_id, sum(hours) AS node_hours,
+             coalesce(sum(hours) FILTER (WHERE lower(workload_type) = 'interactive'), 0) AS interactive_hours,
+             coalesce(sum(hours) FILTER (WHERE lower(workload_type) = 'automated'), 0) AS automated_hours
+      FROM h GROUP BY 1),
+t AS (SELECT workspace_id, node_type, sum(hours) AS type_hours FROM h WHERE node_type IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY type_hours DESC, node_type) = 1)
+SELECT w.workspace_id, CAST(w.node_hours AS DOUBLE) AS node_hours,
+       CAST(interactive_hours AS DOUBLE) AS interactive_hours, CAST(automated_hours AS DOUBLE) AS automated_hours,
+       CASE WHEN interactive_hours > automated_hours THEN 'interactive'
+            WHEN interactive_hours < automated_hours THEN 'automated' END AS preferred_workload,
+       t.node_type AS preferred_node_type, CAST(t.type_hours AS DOUBLE) AS node_type_hours
+FROM w LEFT JOIN t ON t.workspace_id = w.workspace_id
+"""

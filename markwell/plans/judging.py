@@ -283,3 +283,47 @@ FROM k JOIN regraded r ON k.submission_id = r.submission_id AND k.item_id = r.it
 JOIN human h ON h.submission_id = k.submission_id AND h.item_id = k.item_id
 GROUP BY k.grader
 """
+
+
+def _submission_items(spark, base_dir):
+    return EV.submission_items(read_table(spark, base_dir, "roster"), _rubric(spark, base_dir))
+
+
+def _usable(spark, base_dir):
+    return EV.usable_scores(_clean(spark, base_dir), _contexts(spark, base_dir))
+
+
+def final_grades(spark: SparkSession, base_dir: str, table: str = "markwell_final_grades") -> DataFrame:
+    """Settle every submission's grade and replace the table of grades; returns it read back."""
+    grades = EV.final_grades(_submission_items(spark, base_dir), _labels(spark, base_dir), _usable(spark, base_dir))
+    return CAT.replace_table(grades, table)
+
+
+def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Submission items that a human grader should look at next."""
+    return EV.review_queue(_submission_items(spark, base_dir), _labels(spark, base_dir), _usable(spark, base_dir))
+
+
+def item_difficulty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items hard for candidates beside items hard for judges."""
+    return EV.item_difficulty(_rubric(spark, base_dir), _labels(spark, base_dir), _clean(spark, base_dir))
+
+
+ITEM_DIFFICULTY_SQL = "WITH " + _CLEAN_CTE + """,
+given AS (SELECT submission_id, item_id, human_score FROM human WHERE human_score IS NOT NULL),
+items AS (SELECT lower(trim(item_id)) AS item_id, levels FROM rubric_items WHERE levels IS NOT NULL),
+levels AS (SELECT item_id, unnest(list_transform(levels, lambda v: v.score)) AS human_score FROM items
+           UNION SELECT item_id, human_score FROM given WHERE item_id IN (SELECT item_id FROM items)),
+models AS (SELECT DISTINCT model FROM judgements),
+err AS (SELECT c.item_id, c.model, count(*) AS pairs, avg(abs(c.score - g.human_score)) AS mean_abs_error
+        FROM clean c JOIN given g ON c.submission_id = g.submission_id AND c.item_id = g.item_id
+        WHERE c.score IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT item_id, count(*) AS labelled FROM given GROUP BY 1),
+reached AS (SELECT item_id, human_score, count(*) AS at_level FROM given GROUP BY 1, 2)
+SELECT l.item_id, l.human_score, m.model, coalesce(n.labelled, 0) AS labelled,
+       CASE WHEN n.labelled > 0 THEN coalesce(a.at_level, 0) / n.labelled END AS share,
+       coalesce(e.pairs, 0) AS pairs, e.mean_abs_error
+FROM levels l CROSS JOIN models m LEFT JOIN n ON n.item_id = l.item_id
+LEFT JOIN reached a ON a.item_id = l.item_id AND a.human_score = l.human_score
+LEFT JOIN err e ON e.item_id = l.item_id AND e.model = m.model
+"""
