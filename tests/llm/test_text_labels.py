@@ -50,20 +50,31 @@ def test_quality_statistics_and_verdict(spark):
     assert apply_quality_rules(docs, trusted.limit(0)).where("_quality.ratio <> 0").count() == 0
 
 
+def brute_secrets(text):
+    kinds = [("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", 2, 6),
+             ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    found = [(m.start(), order, m.end(), kind) for order, (kind, pattern, group, least) in enumerate(kinds)
+             for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    return [(kind, start, end) for start, _, end, kind in sorted(found)]
+
+
 def test_secret_spans_and_ownership(spark):
     # all credentials here are made up for the test
     own, copied = "Zx81kq72LmP0aa93Vb55Qw", "Example0key0for0docs0A1"
     texts = [None, "", 'é PASSWORD = "hunter22" and token:ab token=abcdef', "AKIA" + "A1" * 8 + " AKIASHORT " + "0f" * 12,
              f"see {own}", f"see {copied}", f"see {copied}", f"see {copied}", "secret=api: token: abcdefgh", "x " * 30_000
-             + "api_key=abcdefg"]
+             + "api_key=abcdefg", "secret=token: abcdefgh", "to\u212aen=abcdefgh 'Api-Key': \"abc.def=\" apikey = AKIA" + "Z9" * 9]
     docs = table(spark, [*texts, texts[2]], sources={5: "a", 6: "b", 7: "c"})
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found or []] for r in scan_secrets(docs).collect()}
     assert len(got) == len(texts) + 1 and got[0] == got[1] == []
-    assert got[2] == got[10] == [("assign", 2, 22), ("assign", 37, 49)]
+    assert got[2] == got[len(texts)] == [("assign", 2, 22), ("assign", 37, 49)]
     assert got[3] == [("access", 0, 20), ("hex", 31, 55)]
     assert got[4] == [("live", 4, 4 + len(own))]
     assert got[5] == got[6] == got[7] == []
-    assert got[8] == [] and got[9] == [("assign", 60_000, 60_015)]
+    # a match with a short value is dropped, and the search goes on behind it
+    assert got[8] == [("assign", 12, 27)] and got[10] == [] and got[9] == [("assign", 60_000, 60_015)]
+    for i, text in enumerate(texts):
+        assert [span for span in got[i] if span[0] != "live"] == brute_secrets(text or ""), text
     assert scan_secrets(docs.limit(0)).count() == 0
 
 
