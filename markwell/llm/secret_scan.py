@@ -14,6 +14,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from markwell.session import work_dir
 from markwell.sources.tables import read_table
 
 #: Kind, pattern (Java), group that holds the value, least characters of the value.
@@ -73,7 +74,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     owner has them and no pattern match covers them.  NULL and empty texts have none;
     repeated rows get the same spans; an empty table stays empty.
     """
-    judged = judge_ownership(find_candidates(docs))
+    work_dir(docs.sparkSession)
+    # ownership counts and spans both read the candidates, and texts are searched only once
+    judged = judge_ownership(find_candidates(docs).checkpoint())
     span = F.struct("start", "order", "end", "kind", "owners", "repositories", "example")
     extra = F.col("order") == len(PATTERNS)
     spans = (judged.where(~extra | (F.col("owners") == 1))
