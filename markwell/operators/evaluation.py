@@ -168,12 +168,10 @@ def verify_evidence(clean_scored: DataFrame, contexts: DataFrame) -> DataFrame:
     return rows.select("judgement_id", "submission_id", "item_id", "evidence_ok", "final_score")
 
 
-def few_shot_bank(verified: DataFrame, clean_scored: DataFrame, labels: DataFrame, targets: DataFrame,
-                  contexts: DataFrame) -> DataFrame:
+def few_shot_bank(clean_scored: DataFrame, labels: DataFrame, targets: DataFrame, contexts: DataFrame) -> DataFrame:
     """Per item and target score, the agreeing, evidence-backed judgement with the
     smallest (submission_id, model, iteration); at most one row per (item, score)."""
-    cand = (verified.where(F.col("evidence_ok"))
-            .join(clean_scored.select("judgement_id", "model", "iteration", "code_snippet"), "judgement_id")
+    cand = (add_evidence_check(clean_scored.where(F.col("score").isNotNull()), contexts).where(F.col("evidence_ok"))
             .join(labels.select("submission_id", "item_id", "human_score"), ["submission_id", "item_id"])
             .where(F.col("final_score") == F.col("human_score"))
             .withColumn("score", F.col("final_score")))

@@ -156,21 +156,35 @@ def grade_cells(subs: DataFrame, section: str, include_unscored: bool = False,
                 keys: Sequence[str] = ("submission_id",)) -> DataFrame:
     """Score every rule item of ``section`` for each submission row (``submission_id``,
     ``cells``); one output row per (submission, item): score, code_snippet (evidence),
-    explanation (criterion of the winning level) and reasoning.
+    explanation (criterion of the winning level) and reasoning."""
+    graded = _tagged_cells(subs, keys).select(*keys, F.inline(_item_grades(section, include_unscored)))
+    return graded.withColumn("reasoning", F.concat(F.lit("offline rules: "), F.col("explanation")))
+
+
+def grade_sections(subs: DataFrame, sections: Sequence[str], keys: Sequence[str] = ("submission_id",)) -> DataFrame:
+    """Like ``grade_cells`` for submissions of several sections, which are read and parsed
+    once; ``section`` picks the items of each.  Other sections get no rows."""
+    grades = F.coalesce(*[F.when(F.col("section") == section, _item_grades(section)) for section in sections])
+    return _tagged_cells(subs, [*keys, "section"]).select(*keys, "section", F.inline(grades))
+
 
-    Each cell is tagged with its question and its comment-stripped code once, in a
-    projection of its own, before the rules read it."""
+def _tagged_cells(subs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each cell with its question and its comment-stripped code, computed once in a
+    projection of its own before the rules read it."""
+    return (subs.where(F.col("cells").isNotNull())
+            .select(*keys, F.transform(question_of_cells(F.col("cells")), lambda c: F.struct(
+                c["cell_no"].alias("cell_no"), c["cell_type"].alias("cell_type"), c["source"].alias("source"),
+                c["question"].alias("question"), _stripped(c["source"]).alias("code"))).alias("_cells"))
+            .withColumn("_has_q", F.exists("_cells", lambda c: c["question"].isNotNull())))
+
+
+def _item_grades(section: str, include_unscored: bool = False) -> Column:
+    """Array with the grade of every item of ``section``, from the tagged cells of a row."""
     rules = rules_for(section, include_unscored)
     items: dict[str, list[Rule]] = {}
     for r in rules:
         items.setdefault(r.item_id, []).append(r)
 
-    prepared = (subs.where(F.col("cells").isNotNull())
-                .select(*keys, F.transform(question_of_cells(F.col("cells")), lambda c: F.struct(
-                    c["cell_no"].alias("cell_no"), c["cell_type"].alias("cell_type"), c["source"].alias("source"),
-                    c["question"].alias("question"), _stripped(c["source"]).alias("code"))).alias("_cells"))
-                .withColumn("_has_q", F.exists("_cells", lambda c: c["question"].isNotNull())))
-
     def visible(rule: Rule) -> Column:
         keep = ["code", "markdown"] if rule.reads_markdown or section == "ml" else ["code"]
         typed = F.filter("_cells", lambda c: c["cell_type"].isin(*keep))
@@ -201,8 +215,7 @@ def grade_cells(subs: DataFrame, section: str, include_unscored: bool = False,
             criterion = F.when(hit, F.lit(rule.criterion)).otherwise(criterion)
         results.append(F.struct(F.lit(item_id).alias("item_id"), score.alias("score"),
                                 snippet.alias("code_snippet"), criterion.alias("explanation")))
-    graded = prepared.select(*keys, F.inline(F.array(*results)))
-    return graded.withColumn("reasoning", F.concat(F.lit("offline rules: "), F.col("explanation")))
+    return F.array(*results)
 
 
 # ----------------------------------------------------------------- Python form

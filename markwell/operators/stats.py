@@ -189,16 +189,18 @@ def redundant_features(pairs: DataFrame, threshold: float) -> DataFrame:
 
 
 def label_correlations(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """|corr(feature, label)| per feature, ranked strongest first (ties by name, NULL last),
-    with the same distributed ordering used for data-sized ranks."""
+    """|corr(feature, label)| per feature, ranked strongest first (ties by name, NULL last).
+    One value per feature is left after the aggregation, so an array sort ranks them."""
     aggs = []
     for f in features:
         _, r = _pair_corr(f, label)
         aggs.append(r.alias(f))
     wide = df.agg(*aggs)
-    long = wide.select(_rows([F.struct(F.lit(f).alias("feature"), F.col(f).alias("abs_corr")) for f in features]))
-    ranked = running_totals(long, [F.col("abs_corr").desc_nulls_last(), F.col("feature")], out_col="corr_rank")
-    return ranked.select("feature", "abs_corr", F.col("corr_rank").cast("int"))
+    order = F.sort_array(F.array(*[
+        F.struct(F.col(f).isNull().alias("unknown"), (-F.col(f)).alias("strength"), F.lit(f).alias("feature"),
+                 F.col(f).alias("abs_corr")) for f in features]))
+    return wide.select(F.posexplode(order).alias("pos", "f")).select(
+        "f.feature", "f.abs_corr", (F.col("pos") + 1).alias("corr_rank"))
 
 
 def _moments_of(values: DataFrame, col: str) -> DataFrame:

@@ -257,22 +257,13 @@ def ask_submissions(spark: SparkSession, base_dir: str,
 SECTIONS = ("sql", "optimization", "ml")
 
 
-def _all_rule_grades(subs: DataFrame, keys=("submission_id",)) -> DataFrame:
-    graded = None
-    for section in SECTIONS:
-        one = RR.grade_cells(subs.where(F.col("section") == section), section, keys=keys).withColumn(
-            "section", F.lit(section))
-        graded = one if graded is None else graded.unionByName(one)
-    return graded
-
-
 def ablation_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grade every answer-ablated variant and check the ablation property: blanking the
     answer to question k gives item k a zero and leaves every other item unchanged."""
     subs = submissions(spark, base_dir)
-    original = _all_rule_grades(subs).select("submission_id", "item_id", F.col("score").alias("original_score"))
+    original = RR.grade_sections(subs, SECTIONS).select("submission_id", "item_id", F.col("score").alias("original_score"))
     variants = NB.ablation_variants(subs)
-    ablated = _all_rule_grades(variants, keys=("submission_id", "ablated_question"))
+    ablated = RR.grade_sections(variants, SECTIONS, keys=("submission_id", "ablated_question"))
     items = _rubric(spark, base_dir).where(F.col("scored")).select("item_id", "section", "item_no")
     joined = (ablated.join(original, ["submission_id", "item_id"])
               .join(F.broadcast(items), ["item_id", "section"]))
@@ -289,13 +280,11 @@ def ablation_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def section_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Offline rule score per submission summed over its section's items, beside the
     section's maximum and the share reached."""
-    subs = submissions(spark, base_dir)
-    graded = _all_rule_grades(subs)
+    graded = RR.grade_sections(submissions(spark, base_dir), SECTIONS, keys=("submission_id", "candidate"))
     tops = EV.rubric_levels(_rubric(spark, base_dir).where(F.col("scored"))).groupBy("section").agg(
         F.sum("top_score").alias("max_score"))
-    totals = graded.groupBy("submission_id", "section").agg(F.sum("score").alias("total_score"))
-    who = subs.select("submission_id", "candidate")
-    return (totals.join(F.broadcast(tops), "section").join(who, "submission_id")
+    totals = graded.groupBy("submission_id", "candidate", "section").agg(F.sum("score").alias("total_score"))
+    return (totals.join(F.broadcast(tops), "section")
             .select("candidate", "section", "submission_id", "total_score", "max_score",
                     (F.col("total_score") / F.col("max_score")).alias("share")))
 
@@ -304,11 +293,9 @@ def candidate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Review sheet per candidate: every rubric item of each submission with the offline
     rule score, the current human label (NULL when unlabelled), whether they agree, and the
     evidence snippet a reviewer checks before signing off."""
-    subs = submissions(spark, base_dir)
-    graded = _all_rule_grades(subs)
+    graded = RR.grade_sections(submissions(spark, base_dir), SECTIONS, keys=("submission_id", "candidate"))
     labels = EV.current_human_scores(read_table(spark, base_dir, "human_scores"))
-    who = subs.select("submission_id", "candidate")
-    return (graded.join(who, "submission_id")
+    return (graded
             .join(labels.select("submission_id", "item_id", "human_score"), ["submission_id", "item_id"], "left")
             .select("candidate", "section", "submission_id", "item_id", F.col("score").alias("rule_score"),
                     "human_score",

@@ -189,8 +189,7 @@ def few_shot_bank(spark: SparkSession, base_dir: str, table: str = "markwell_few
     rubric = _rubric(spark, base_dir)
     clean = _clean_scored(spark, base_dir)
     contexts = _contexts(spark, base_dir)
-    bank = EV.few_shot_bank(EV.verify_evidence(clean, contexts), clean, _labels(spark, base_dir),
-                            EV.target_scores(rubric), contexts)
+    bank = EV.few_shot_bank(clean, _labels(spark, base_dir), EV.target_scores(rubric), contexts)
     return CAT.replace_table(bank, table)
 
 
@@ -201,11 +200,10 @@ def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, base_dir: str, table: str = "markwell_training_set") -> DataFrame:
     """Append this run's training rows to the catalog table (widening it when new
-    columns arrive, replacing earlier rows of the same submissions)."""
-    rows = training_rows(spark, base_dir)
-    CAT.append_evolving(rows, table, replace_keys=["submission_id"])
-    ids = rows.select("submission_id").distinct()
-    return spark.table(table).join(ids, "submission_id", "left_semi").select(*rows.columns)
+    columns arrive, replacing earlier rows of every submission on the roster)."""
+    rows, roster = training_rows(spark, base_dir), read_table(spark, base_dir, "roster")
+    written = CAT.append_evolving(rows, table, replace_keys=["submission_id"], covered=roster)
+    return written.join(roster, "submission_id", "left_semi").select(*rows.columns)
 
 
 def training_pairs(spark: SparkSession, base_dir: str, section: str = "sql", item_id: str = "sql_4") -> DataFrame:

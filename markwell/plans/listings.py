@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from markwell.operators import ml as ML
 from markwell.operators import stats as ST
-from markwell.session import fresh_dir, work_dir
+from markwell.session import fresh_dir, tables_dir
 from markwell.sources.tables import double_columns, read_table
 
 LISTING_DOUBLES = ["accommodates", "bathrooms", "bedrooms", "beds", "minimum_nights", "number_of_reviews",
@@ -325,6 +325,6 @@ def record_run(spark: SparkSession, base_dir: str, run_table: str = "markwell_mo
     if spark.catalog.tableExists(run_table):
         record.write.mode("append").insertInto(run_table)
     else:
-        location = f"{work_dir(spark).rstrip('/')}/{run_table}"
+        location = f"{tables_dir(spark)}/{run_table}"
         record.write.mode("append").option("path", location).saveAsTable(run_table)
     return spark.table(run_table).where(F.col("run_id") == run_id)

@@ -69,6 +69,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def tables_dir(spark: SparkSession) -> str:
+    """Folder for tables that outlive a run: ``spark.markwell.tables.dir``, which must be
+    shared storage on a cluster, or ``tables`` under the work folder where it is unset."""
+    return (spark.conf.get("spark.markwell.tables.dir", None) or f"{work_dir(spark).rstrip('/')}/tables").rstrip("/")
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of a named Parquet table under a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")

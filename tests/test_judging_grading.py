@@ -68,8 +68,15 @@ def test_evidence_check_on_built_rows(spark):
 def test_few_shot_bank_replaces_catalog_table(spark, sf_dir):
     bank = PJ.few_shot_bank(spark, sf_dir)
     rows = bank.collect()
-    keys = [(r.item_id, r.score) for r in rows]
-    assert len(keys) == len(set(keys))
+    best = {}  # the first agreeing judgement with evidence, by (submission, model, repeat)
+    clean = {r.judgement_id: r for r in PJ.clean_judgements(spark, sf_dir).collect()}
+    human = {(r.submission_id, r.item_id): r.human_score for r in PJ.current_human_scores(spark, sf_dir).collect()}
+    for r in PJ.verify_evidence(spark, sf_dir).where("evidence_ok").collect():
+        if human.get((r.submission_id, r.item_id)) == r.final_score:
+            own = clean[r.judgement_id]
+            best.setdefault((r.item_id, r.final_score), []).append((r.submission_id, own.model, own.iteration))
+    assert rows and len({(r.item_id, r.score) for r in rows}) == len(rows)
+    assert all((r.submission_id, r.model, r.iteration) == min(best[r.item_id, r.score]) for r in rows)
     again = PJ.few_shot_bank(spark, sf_dir).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
     assert spark.table("markwell_few_shot_bank").count() == len(rows)
@@ -87,6 +94,31 @@ def test_training_set_reruns_replace_rows_and_widen(spark, sf_dir):
     assert table.where(F.col("grader_note").isNull()).count() > 0
 
 
+def test_training_set_drops_rows_of_submissions_that_lost_their_judgements(spark, sf_dir):
+    from markwell.sources import catalog as CAT
+    rows = PJ.training_rows(spark, sf_dir)
+    lost = rows.agg(F.min("submission_id")).first()[0]
+    CAT.append_evolving(rows, "t_stale")
+    table = CAT.append_evolving(rows.where(F.col("submission_id") != lost), "t_stale", ["submission_id"], covered=rows)
+    assert table.where(F.col("submission_id") == lost).count() == 0
+    assert table.count() == rows.where(F.col("submission_id") != lost).count()
+
+
+def test_rule_grades_agree_with_human_labels(spark, data_root_dir):
+    report = PG.candidate_report(spark, f"{data_root_dir}/sf0.1").where("human_score IS NOT NULL")
+    agreement = {r.section: (r.n, r.share) for r in report.groupBy("section").agg(
+        F.count("*").alias("n"), F.avg(F.col("agrees").cast("double")).alias("share")).collect()}
+    assert set(agreement) == set(PG.SECTIONS)
+    assert all(n >= 50 and share >= 0.9 for n, share in agreement.values()), agreement
+
+
+def test_sections_graded_together_equal_each_alone(spark, sf_dir):
+    together = PG.RR.grade_sections(PN.submissions(spark, sf_dir), PG.SECTIONS)
+    for job, section in ((PG.grade_sql_rules, "sql"), (PG.grade_optimization_rules, "optimization"), (PG.grade_ml_rules, "ml")):
+        own = together.where(F.col("section") == section).drop("section")
+        assert sorted(map(str, own.collect())) == sorted(map(str, job(spark, sf_dir).drop("reasoning").collect()))
+
+
 def test_reduced_training_table_one_row_per_pair(spark, sf_dir):
     reduced = PJ.reduced_training_table(spark, sf_dir).collect()
     pairs = [(r.candidate, r.section) for r in reduced]

@@ -4,6 +4,7 @@ the number of shuffle partitions."""
 from pyspark.sql import functions as F
 
 from markwell.operators import enrich as E
+from markwell.plans import grading as PG
 from markwell.plans import judging as PJ
 from markwell.plans import listings as L
 from markwell.plans import series as S
@@ -49,6 +50,11 @@ def test_enrichment_never_shuffles_facts(spark, sf_dir):
     assert "Exchange hashpartitioning(city_id" not in plan
 
 
+def test_section_totals_read_and_parse_the_corpus_once(spark, sf_dir):
+    plan = _plan(PG.section_totals(spark, sf_dir))
+    assert sum("FileScan" in line and "notebook_files" in line for line in plan.splitlines()) == 1
+
+
 def test_scale_by_stddev_uses_scalar_subqueries_not_cross_joins(spark, sf_dir):
     plan = _plan(S.scale_by_stddev(spark, sf_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
