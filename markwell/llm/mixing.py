@@ -115,9 +115,11 @@ def curriculum(rank: int) -> Schedule:
     return CURRICULUM[rank % len(CURRICULUM)]
 
 
-def mix_documents(docs: DataFrame, schedule_of: Callable[[int], Schedule] = curriculum) -> DataFrame:
+def mix_documents(docs: DataFrame, schedule_of: Callable[[int], Schedule] = curriculum,
+                  position: str | None = None) -> DataFrame:
     """``docs`` as the mix takes them: repeated, left out, and sorted by training position.
 
+    ``position`` names a column to add for it, which keeps the order in a saved table.
     Whole texts are laid out, so a draw that takes less than half of a text is left out.
     """
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("_text"))
@@ -125,7 +127,8 @@ def mix_documents(docs: DataFrame, schedule_of: Callable[[int], Schedule] = curr
              .where(2 * F.col("draw.words") >= F.col("size"))
              .select(*row_key(F.col("_text")), F.col("draw.position").alias("_position")))
     laid = pick_rows(docs, drawn, F.xxhash64("text"))
-    return laid.repartitionByRange("_position").sortWithinPartitions("_position", "doc_id").select(*docs.columns)
+    return laid.repartitionByRange("_position").sortWithinPartitions("_position", "doc_id").select(
+        *docs.columns, *([F.col("_position").alias(position)] if position else []))
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

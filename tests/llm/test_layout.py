@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from markwell.llm.mixing import curriculum, mix_documents, plan_mix, targets
-from markwell.llm.packing import fill_window, pack_documents
+from markwell.llm.packing import cut_pieces, fill_window, pack_documents, place_in_order
 from markwell.llm.sharding import assign_shards, permute
 from markwell.llm.token_files import read_token_files, write_token_files
 from markwell.llm.tokens import TextEncoder, read_specification
@@ -107,6 +107,27 @@ def test_packed_pieces_give_back_every_text(spark, docs, tokenizer):
     assert pack_documents(spark.createDataFrame([], docs.schema), BPE).count() == 0
 
 
+def test_sequences_follow_the_training_order(spark, docs):
+    mixed = mix_documents(docs, position="position").checkpoint()
+    assert mixed.columns == [*docs.columns, "position"]
+    pieces = cut_pieces(mixed, BPE, 0, 1024, "position")
+    got = place_in_order(pieces, 1024, "position", range_pieces=50).collect()
+    key = lambda r: (r.position, r.doc_id, r.start, r.length, bytes(r.ids))
+    assert sorted(map(key, got)) == sorted(map(key, pieces.collect())) and len(got) > 150
+    ranges, sequences = {}, {}
+    for i, r in enumerate(sorted(got, key=key)):
+        ranges.setdefault(i // 50, set()).add(r.sequence_id)
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    # every range fills sequences of its own, and they come one after the other without a gap
+    assert [n for i in sorted(ranges) for n in sorted(ranges[i])] == list(range(len(sequences)))
+    for places in sequences.values():
+        ends = [offset + length for offset, length in sorted(places)]
+        assert [offset for offset, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 1024
+    whole = pack_documents(mixed.repartition(3), BPE, order="position")
+    assert whole.columns[-3:] == ["position", "sequence_id", "offset"] and whole.count() == len(got)
+    assert pack_documents(mixed.limit(0), BPE, order="position").count() == 0
+
+
 def test_token_files_give_back_every_text(spark, docs, tokenizer, tmp_path):
     rows = docs.where("doc_id <> 11")
     got = read_token_files(write_token_files(rows, str(tmp_path / "a"), BPE, end_id=2, length=64)).collect()
