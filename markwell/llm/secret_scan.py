@@ -1,9 +1,9 @@
 """Secret scan with corpus-wide ownership of each candidate.
 
 Patterns find assignments, access keys and hex strings in every text, and further long
-mixed tokens as candidates.  How many owners (sources) and repositories (documents) hold
-the same candidate tells an example that everybody copies from a credential that belongs
-to one owner and looks live.  Everything runs in built-in expressions.
+mixed tokens as candidates.  How many owners (sources) and repositories (distinct texts)
+hold the same candidate tells an example that everybody copies from a credential that looks
+live.  Everything runs in built-in expressions.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-#: Long tokens with both digits and letters: secrets only if one owner alone has them.
+#: Long tokens with both digits and letters: secrets unless they are copied examples.
 TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[0-9+/_-]{0,64}[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 
 
@@ -56,12 +56,15 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 def judge_ownership(candidates: DataFrame, example_owners: int = 3) -> DataFrame:
     """Add ``owners``, ``repositories`` and ``example`` to each candidate by its value.
 
-    A value that at least ``example_owners`` sources hold is a copied example.  Counts are
-    combined before the shuffle, so a value that is everywhere costs no more than others.
+    A value is a copied example if at least ``example_owners`` owners hold it, each in a
+    text of its own: copies of one text are one repository, which belongs to the first of
+    their sources.  Counts are combined before the shuffle, so a value that is everywhere
+    costs no more than others.
     """
     value = F.sha2("value", 256)
     held = candidates.withColumn("value_hash", value)
-    use = (held.groupBy("value_hash", "source").agg(F.countDistinct("doc_id", "text_key").alias("n"))
+    use = (held.groupBy("value_hash", "text_key").agg(F.min("source").alias("source"))
+           .groupBy("value_hash", "source").agg(F.count("*").alias("n"))
            .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories")))
     return held.join(use, "value_hash").withColumn("example", F.col("owners") >= example_owners)
 
@@ -70,8 +73,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``found`` for every row of ``docs``: its spans in order of start.
 
     Each has ``start``, ``order``, ``end``, ``kind``, ``owners``, ``repositories`` and
-    ``example``.  Pattern matches always count; long mixed tokens count only if a single
-    owner has them and no pattern match covers them.  NULL and empty texts have none;
+    ``example``.  Pattern matches always count; long mixed tokens count unless they are
+    copied examples or a pattern match covers them.  NULL and empty texts have none;
     repeated rows get the same spans; an empty table stays empty.
     """
     work_dir(docs.sparkSession)
@@ -79,7 +82,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     judged = judge_ownership(find_candidates(docs).checkpoint())
     span = F.struct("start", "order", "end", "kind", "owners", "repositories", "example")
     extra = F.col("order") == len(PATTERNS)
-    spans = (judged.where(~extra | (F.col("owners") == 1))
+    spans = (judged.where(~extra | ~F.col("example"))
              .groupBy("doc_id", "source", "text_key").agg(F.array_sort(F.collect_list(span)).alias("all")))
     base = F.filter("all", lambda s: s["order"] < len(PATTERNS))
     covered = lambda s: F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))

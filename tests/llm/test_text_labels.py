@@ -62,7 +62,7 @@ def test_secret_spans_and_ownership(spark):
     # all credentials here are made up for the test
     own, copied = "Zx81kq72LmP0aa93Vb55Qw", "Example0key0for0docs0A1"
     texts = [None, "", 'é PASSWORD = "hunter22" and token:ab token=abcdef', "AKIA" + "A1" * 8 + " AKIASHORT " + "0f" * 12,
-             f"see {own}", f"see {copied}", f"see {copied}", f"see {copied}", "secret=api: token: abcdefgh", "x " * 30_000
+             f"see {own}", f"see {copied}", f"use {copied}", f"try {copied}", "secret=api: token: abcdefgh", "x " * 30_000
              + "api_key=abcdefg", "secret=token: abcdefgh", "to\u212aen=abcdefgh 'Api-Key': \"abc.def=\" apikey = AKIA" + "Z9" * 9]
     docs = table(spark, [*texts, texts[2]], sources={5: "a", 6: "b", 7: "c"})
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found or []] for r in scan_secrets(docs).collect()}
@@ -78,6 +78,17 @@ def test_secret_spans_and_ownership(spark):
     assert scan_secrets(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_text_do_not_make_its_credential_an_example(spark):
+    # all credentials here are made up for the test
+    shared, reposted, reused = "Qm27xLw90Tz4Rb81Ks63Yv", "Hd55nPc38Jf7Ug02Wa19Ex", "Vt64bNk17Sy3Mo98Ci20Gz"
+    texts = [f"see {shared}", f"use {shared}", *[f"see {reposted}"] * 4, f"see {reused}", f"use {reused}", *[f"try {reused}"] * 3]
+    docs = table(spark, texts, sources=dict(enumerate("ababcdaaabc")))
+    got = {r.doc_id: r.found for r in scan_secrets(docs).collect()}
+    counts = [(2, 2)] * 2 + [(1, 1)] * 4 + [(1, 3)] * 5
+    assert [[(s.kind, s.start, s.owners, s.repositories, s.example) for s in got[i] or []] for i in range(len(texts))] \
+        == [[("live", 4, *n, False)] for n in counts]
+
+
 def test_viterbi_matches_brute_force():
     draw = np.random.default_rng(2)
     for _ in range(30):
