@@ -24,7 +24,7 @@ PATTERNS = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 #: Long tokens with both digits and letters: secrets unless they are copied examples.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[0-9+/_-]{0,64}[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:

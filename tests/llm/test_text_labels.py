@@ -78,6 +78,14 @@ def test_secret_spans_and_ownership(spark):
     assert scan_secrets(docs.limit(0)).count() == 0
 
 
+def test_tokens_with_a_long_run_of_one_sort_are_found(spark):
+    # all credentials here are made up for the test
+    tokens = ["Ab" * 40 + "7", "12+" * 30 + "x", "Ab" * 50_000 + "7", "Ab" * 40, "12" * 12]
+    got = {r.doc_id: r.found for r in scan_secrets(table(spark, [f"see {t}" for t in tokens])).collect()}
+    assert [[(s.kind, s.start, s.end) for s in got[i] or [] if s.kind == "live"] for i in range(len(tokens))] \
+        == [[("live", 4, 4 + len(t))] for t in tokens[:3]] + [[], []]
+
+
 def test_copies_of_a_text_do_not_make_its_credential_an_example(spark):
     # all credentials here are made up for the test
     shared, reposted, reused = "Qm27xLw90Tz4Rb81Ks63Yv", "Hd55nPc38Jf7Ug02Wa19Ex", "Vt64bNk17Sy3Mo98Ci20Gz"
