@@ -1,4 +1,4 @@
-"""Token ids of whole texts with a byte-level BPE tokenizer file.
+"""Token ids of whole texts with a byte-level BPE tokenizer file or a sentencepiece model.
 
 A tokenizer never merges across the boundary between a word and the white space before
 its leading space, so a text can be cut there and each piece encoded once.  Most words
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
 
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -22,6 +23,9 @@ _LATIN_PIECE = re.compile(rf" ?[{_LATIN}]+")
 _CUT = re.compile(rf"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
 _BLOCK_CHARS = 1_000_000
 _KNOWN_PIECES = 1_500_000
+_LONGEST_KNOWN = 64
+_SPACED_WORDS = re.compile(r" *[^ ]+| +")
+_PIECE_SPACE = "\u2581"
 
 
 def _blocks(text: str) -> Iterator[str]:
@@ -34,12 +38,21 @@ def _blocks(text: str) -> Iterator[str]:
 
 
 class TextEncoder(dict):
-    """Encodes texts, and remembers the ids of up to 1.5 million pieces."""
+    """Encodes texts, and remembers the ids of up to 1.5 million pieces.
 
-    def __init__(self, specification: str):
+    The string of an added token, such as the end of a text, gives that token's id wherever
+    it stands in a text, as with the tokenizer itself.  With ``plain`` the strings of special
+    tokens are ordinary text.
+    """
+
+    def __init__(self, specification: str, plain: bool = False):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(specification)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._tokenizer.encode_special_tokens = plain
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._added = {t.content: pack("<I", i) for i, t in added.items() if not (plain and t.special)}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._split = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if longest_first else lambda t: [t]
         self._model, split = self._tokenizer.model, self._tokenizer.pre_tokenizer.pre_tokenize_str
         # how the tokenizer writes the UTF-8 bytes of a Latin word, by way of Latin-1
         self._written = {b: split(chr(b))[0][0][-1] for b in range(192)}
@@ -51,7 +64,8 @@ class TextEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._encode_block, _blocks(text)))
+        return b"".join(self._added.get(part) or b"".join(map(self._encode_block, _blocks(part)))
+                        for part in self._split(text))
 
     def _encode_block(self, text: str) -> bytes:
         if len(self) > _KNOWN_PIECES:
@@ -64,9 +78,55 @@ class TextEncoder(dict):
             ids = [token.id for token in self._model.tokenize(written)]
         else:
             ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-        found = self[piece] = pack(f"<{len(ids)}I", *ids)
+        found = pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= _LONGEST_KNOWN:
+            self[piece] = found
         return found
 
+    def token_bytes(self) -> list[bytes]:
+        """The UTF-8 bytes that each id stands for."""
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]  # written as they are
+        others = [b for b in range(256) if b not in printable]  # written as the characters from U+0100 on
+        byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+        added = self._tokenizer.get_added_tokens_decoder()
+        return [added[i].content.encode() if i in added else bytes(map(byte_of.get, self._tokenizer.id_to_token(i)))
+                for i in range(self.vocabulary_size)]
+
+
+class PieceEncoder(dict):
+    """Encodes texts with a sentencepiece model, and remembers the ids of common words.
+
+    Pieces of such a model never go on from a word into the spaces behind it, so each run of
+    spaces with its word is encoded once.  The space that the model puts before a text must
+    be in the text already.
+    """
+
+    def __init__(self, model: bytes):
+        super().__init__()
+        self._model = SentencePieceProcessor(model_proto=model)
+        self._pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
+        if any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in self._pieces):
+            raise ValueError("the model has pieces that go on from a word into a space")
+        self._lead = len(self._model.encode("a"))
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if len(self) > _KNOWN_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, _SPACED_WORDS.findall(text)))
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._model.encode("a" + word)[self._lead:]  # after a letter the model adds no space
+        found = pack(f"<{len(ids)}I", *ids)
+        if len(word) <= _LONGEST_KNOWN:
+            self[word] = found
+        return found
+
+    def token_bytes(self) -> list[bytes]:
+        """The UTF-8 bytes that each id stands for."""
+        return [bytes([int(piece[3:-1], 16)]) if self._model.is_byte(i) else piece.replace(_PIECE_SPACE, " ").encode()
+                for i, piece in enumerate(self._pieces)]
+
 
 @lru_cache(maxsize=1)
 def text_encoder(specification: str) -> TextEncoder:
