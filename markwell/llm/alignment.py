@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 from struct import pack, unpack
 
 import numpy as np
@@ -30,6 +29,7 @@ from markwell.session import work_dir
 from markwell.sources.tables import read_table
 
 _KNOWN_WINDOWS = 500_000
+_TEXTS_AT_ONCE = 200
 _LONGEST_KNOWN = 64  # bytes of ids
 _ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
                       ("groups", pa.string()), ("links", pa.binary())])
@@ -97,31 +97,27 @@ class Aligner(dict):
 
     def __missing__(self, window: tuple[bytes, bytes]) -> tuple[bytes, int, str, bytes]:
         """Bytes (none if the two sides differ), number of groups, groups and links of a window."""
-        (a_ids, a_bytes, a_ends), (b_ids, b_bytes, b_ends) = (
-            self._read(side, tokens) for side, tokens in zip(window, self._bytes))
-        found = b"", 0, "", b""
-        if a_bytes == b_bytes:
-            groups, links, last_a, last_b = [], [], 0, 0
-            after = {end: b for b, end in enumerate(b_ends, 1)}
-            for a, end in enumerate(a_ends, 1):
-                if b := after.get(end):
+        a_ids, b_ids = (unpack(f"<{len(side) // 4}I", side) for side in window)
+        a_tokens, b_tokens = [self._bytes[0][i] for i in a_ids], [self._bytes[1][i] for i in b_ids]
+        data, found = b"".join(a_tokens), (b"", 0, "", b"")
+        if data == b"".join(b_tokens):
+            groups, links, b_sizes = [], [], map(len, b_tokens)
+            last_a = last_b = b = a_end = b_end = 0
+            for a, token in enumerate(a_tokens, 1):
+                a_end += len(token)
+                while b_end < a_end:
+                    b_end += next(b_sizes)
+                    b += 1
+                if a_end == b_end:
                     groups.append(f"{','.join(map(str, a_ids[last_a:a]))}|{','.join(map(str, b_ids[last_b:b]))}")
                     links.append(self._number[(a_ids[a - 1] << 32) + b_ids[b - 1]])
                     last_a, last_b = a, b
-            found = a_bytes, len(groups), ";".join(groups), pack(f"<{len(links)}i", *links)
+            found = data, len(groups), ";".join(groups), pack(f"<{len(links)}i", *links)
         if max(map(len, window)) <= _LONGEST_KNOWN:
             self[window] = found
         return found
 
 
-    @staticmethod
-    def _read(side: bytes, tokens: list[bytes]) -> tuple[tuple[int, ...], bytes, Iterator[int]]:
-        """Ids, bytes, and the byte at which each token ends."""
-        ids = unpack(f"<{len(side) // 4}I", side)
-        parts = [tokens[i] for i in ids]
-        return ids, b"".join(parts), accumulate(map(len, parts))
-
-
 @lru_cache(maxsize=1)
 def _aligner(specification: str, model: bytes) -> Aligner:
     """One aligner per Python worker, kept between tasks."""
@@ -146,8 +142,10 @@ def align_texts(docs: DataFrame, byte_bpe_path: str, piece_path: str) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
         for batch in batches:
-            rows = [(doc_id, *aligner.align(text)) for doc_id, text in zip(*(c.to_pylist() for c in batch.columns))]
-            yield pa.RecordBatch.from_pylist([dict(zip(_ALIGNED.names, row)) for row in rows], schema=_ALIGNED)
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                doc_ids, texts = (c.to_pylist() for c in batch.slice(at, _TEXTS_AT_ONCE).columns)
+                columns = [doc_ids, *zip(*map(aligner.align, texts))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ALIGNED)], schema=_ALIGNED)
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary")

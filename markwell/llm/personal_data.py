@@ -18,6 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from markwell.operators.enrich import join_small
 from markwell.session import work_dir
 from markwell.sources.tables import read_table
 
@@ -32,6 +33,8 @@ PATTERNS = (
 TERM = r"[\p{L}\p{N}]+"
 _OCTETS = r"(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}"
 _NEAR_CHARS = 200
+#: Largest list of terms or text keys that is sent to every executor; longer ones are joined by a shuffle.
+_BROADCAST_BYTES = 64 << 20
 _BLOCK_CHARS = 4096
 _ROW = ["doc_id", "text_key"]
 
@@ -81,15 +84,15 @@ def find_identifiers(docs: DataFrame, near_terms: int = 5) -> DataFrame:
 
 
 def _term_uses(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``term`` for every row of ``docs`` that holds one of ``terms``."""
+    """``text_key`` and ``term`` for every text that holds one of ``terms``."""
     own = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(own).alias("term"))
-            .join(terms, "term", "left_semi").distinct())
+    words = docs.select(F.xxhash64("text").alias("text_key"), F.explode(own).alias("term"))
+    return join_small(words, terms, "term", "left_semi", _BROADCAST_BYTES).distinct()
 
 
 def revealing_terms(identifiers: DataFrame, docs: DataFrame, max_missing: float = 1.0, removed_below: float = 0.15,
                     min_gain: float = 5.0, min_contexts: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Terms that reveal an entity, and the rows of ``docs`` that hold them.
+    """Terms that reveal an entity, and the texts that hold a term near one.
 
     The first has ``term``, ``missing`` and ``removed``.  ``missing`` is -log2 P(entity | term)
     for the entity that the term reveals most; ``removed`` says that it is at most
@@ -105,7 +108,7 @@ def revealing_terms(identifiers: DataFrame, docs: DataFrame, max_missing: float
              .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_key").alias("together"))
              .where(F.col("contexts") >= min_contexts).checkpoint())
     uses = _term_uses(docs, pairs.select("term").distinct()).checkpoint()
-    of_term = uses.groupBy("term").agg(F.count_distinct("text_key").alias("texts"))
+    of_term = uses.groupBy("term").agg(F.count("*").alias("texts"))
     of_entity = identifiers.groupBy("entity").agg(F.count_distinct("text_key").alias("known"))
     corpus = docs.agg(F.count("*")).scalar()
     share = F.col("together") / F.col("texts")
@@ -121,13 +124,12 @@ def _term_spans(docs: DataFrame, terms: DataFrame, uses: DataFrame) -> DataFrame
     """Spans of revealing terms, as ``find_identifiers`` gives them; texts without any are not searched."""
     order = F.when(F.col("removed"), len(PATTERNS) + 1).otherwise(len(PATTERNS))
     kind = F.when(F.col("removed"), "removed").otherwise("general")
-    rows = uses.join(terms, "term", "left_semi").select(*_ROW).distinct()
+    keys = uses.join(terms, "term", "left_semi").select("text_key").distinct()
     gaps = F.split("text", TERM, -1)
     words = F.posexplode(F.arrays_zip(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)).alias("word"), gaps.alias("gap")))
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).dropDuplicates(_ROW)
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     so_far = Window.partitionBy(*_ROW).orderBy("i")
-    own = (keyed.join(rows.withColumnRenamed("doc_id", "_id"), (keyed["text_key"] == rows["text_key"])
-                      & keyed["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
+    own = (join_small(keyed, keys, "text_key", "left_semi", _BROADCAST_BYTES).dropDuplicates(_ROW)
            .select(*_ROW, words.alias("i", "w")).where(F.col("w.word").isNotNull())
            .select(*_ROW, "i", F.lower("w.word").alias("term"), F.length("w.word").alias("size"), F.length("w.gap").alias("gap"))
            .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far)))
@@ -161,6 +163,43 @@ def find_personal_data(docs: DataFrame, **thresholds: float) -> DataFrame:
             .select(*_ROW, F.coalesce("found", F.array()).alias("found")))
 
 
+def sanitise_texts(docs: DataFrame, **thresholds: float) -> DataFrame:
+    """``docs`` with the personal data of ``find_personal_data`` taken out of ``text``.
+
+    Identifiers give way to their kind, such as ``[email]``, terms that reveal one to ``[name]``,
+    and those that reveal it outright to nothing.  Where spans overlap, the first one's
+    replacement stands for all.  Other columns and all other texts stay as they are.
+
+    Texts are rebuilt in blocks, so a text with very many spans takes no more time for each.
+    """
+    found = find_personal_data(docs, **thresholds).where(F.size("found") > 0).dropDuplicates(_ROW).checkpoint()
+    touched = F.explode(F.sequence(F.floor(F.col("s.start") / _BLOCK_CHARS), F.floor((F.col("s.end") - 1) / _BLOCK_CHARS)))
+    spans = (found.select("text_key", F.explode("found").alias("s")).select("text_key", "s", touched.alias("block")).distinct()
+             .groupBy("text_key", "block").agg(F.array_sort(F.collect_list("s")).alias("spans")))
+    texts = join_small(docs.select("text", F.xxhash64("text").alias("text_key")), found.select("text_key").distinct(),
+                       "text_key", "left_semi", _BROADCAST_BYTES).dropDuplicates(["text_key"])
+    parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), F.lit(0))
+    blocks = texts.select("text_key", F.posexplode(parts).alias("block", "part")).join(spans, ["text_key", "block"], "left")
+
+    def mask(state: Column, span: Column) -> Column:
+        """The block's text up to the end of the span; ``at`` is how far the block has been copied."""
+        start, end = (span[c] - F.col("block") * _BLOCK_CHARS for c in ("start", "end"))
+        sign = (F.when(span["kind"] == "removed", "").when(span["kind"] == "general", "[name]")
+                .otherwise(F.concat(F.lit("["), span["kind"], F.lit("]"))))
+        copied = F.concat(state["done"], F.substring(F.col("part"), state["at"] + 1, (start - state["at"]).cast("int")), sign)
+        return F.struct(F.when(start >= state["at"], copied).otherwise(state["done"]).alias("done"),
+                        F.greatest(state["at"], end).cast("int").alias("at"))
+
+    masked = F.aggregate("spans", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), mask,
+                         lambda state: F.concat(state["done"], F.substring(F.col("part"), state["at"] + 1, F.lit(_BLOCK_CHARS))))
+    pieces = F.array_sort(F.collect_list(F.struct("block", F.coalesce(masked, "part").alias("part"))))
+    clean = (blocks.groupBy(F.col("text_key").alias("_key"))
+             .agg(F.array_join(F.transform(pieces, lambda p: p["part"]), "").alias("_clean")))
+    text = F.coalesce("_clean", "text").alias("text")
+    return (docs.join(clean, F.xxhash64("text") == F.col("_key"), "left")
+            .select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns]))
+
+
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and spans of personal data in every document."""
     found = find_personal_data(read_table(spark, base_dir, "documents"))

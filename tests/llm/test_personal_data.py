@@ -6,7 +6,7 @@ All names, addresses and numbers here are made up for the tests.
 import random
 import re
 
-from markwell.llm.personal_data import find_personal_data
+from markwell.llm.personal_data import find_personal_data, sanitise_texts
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -66,3 +66,23 @@ def test_terms_that_reveal_an_address_are_found_everywhere(spark):
         expected = [("removed", m.start(), m.end()) for m in re.finditer("(?i)kowalczyk", text)]
         expected += [("general", m.start(), m.end()) for m in re.finditer("bluebird", text)]
         assert got[i] == expected, text
+
+
+def test_sanitised_texts_hold_no_personal_data(spark):
+    draw = random.Random(5)
+    parts = ["a.b@c.de", " is é🙂 ", "+49 (030) 555-0100", " 10.0.0.255 ", " plain words here ", "4111 1111 1111 1111", "x" * 900]
+    texts = [None, "", "plain", "mail a.b@c.de, or 10.0.0.255!", "y" * 4090 + " a.b@c.de " + "z" * 5000 + " a.b@c.de"]
+    texts += ["".join(draw.choices(parts, k=40)) for _ in range(40)]
+    docs = table(spark, [*texts, texts[3]])
+    found = {r.doc_id: r.found for r in find_personal_data(docs).collect()}
+    clean = sanitise_texts(docs)
+    assert clean.columns == docs.columns
+    got = {r.doc_id: r.text for r in clean.collect()}
+    assert len(got) == len(texts) + 1 and got[3] == got[len(texts)] == "mail [email], or [ip]!"
+    for i, text in enumerate(texts):
+        expected, at = "", 0
+        for s in found[i]:
+            if s.start >= at:
+                expected += text[at:s.start] + f"[{s.kind}]"
+            at = max(at, s.end)
+        assert got[i] == (expected + text[at:] if text else text)
