@@ -50,8 +50,13 @@ class PerfectHash:
 
     @staticmethod
     def _places(digests: np.ndarray, level: int, size: int) -> np.ndarray:
-        words = digests.view("<u8")
-        return ((words[:, 0] + np.uint64(level) * words[:, 1]) % np.uint64(size)).astype(np.int64)
+        """A hash of the whole digest and the level, so that digests meet on one level by chance only."""
+        mixed = np.full(len(digests), level + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        for word in digests.view("<u8").T:
+            mixed = (mixed ^ word) * np.uint64(0xBF58476D1CE4E5B9)
+            mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+            mixed ^= mixed >> np.uint64(29)
+        return (mixed % np.uint64(size)).astype(np.int64)
 
     def slots(self, digests: np.ndarray) -> np.ndarray:
         """The slot of each digest; -1 or an arbitrary slot for digests that are not members."""

@@ -66,6 +66,15 @@ def test_perfect_hash_is_minimal_and_checks_members():
     assert function.slots(digests[4000:]).max() < 4000
 
 
+def test_perfect_hash_separates_digests_with_related_words():
+    related = np.array([[0, 0, 0, 0], [5, 5, 1, 1], [10, 10, 2, 2], [0, 0, 0, 1], [1, 0, 0, 0]], dtype="<u8").view(np.uint8)
+    assert sorted(PerfectHash(related).slots(related)) == list(range(5))
+    draw = np.random.default_rng(2)
+    for _ in range(3000):
+        digests = draw.integers(0, 256, (400, 32), dtype=np.uint8)
+        assert len(set(PerfectHash(digests).slots(digests))) == 400
+
+
 def test_near_groups_match_brute_force(odd):
     rows = odd.select("doc_id", "text").collect()
     prints = {r.text: brute_fingerprint(r.text) for r in rows}
