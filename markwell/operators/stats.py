@@ -9,8 +9,11 @@ values are collapsed before anything is ordered.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -165,19 +168,79 @@ def _pair_corr(a: str, b: str) -> tuple[Column, Column]:
     return n, F.abs(r)
 
 
+_CO_MOMENTS = ("n", "base_a", "base_b", "mean_a", "mean_b", "aa", "bb", "ab", "low_a", "low_b", "high_a", "high_b", "odd")
+
+
+def co_moments(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Centred co-moments of every pair of columns (a, b), a before b, over rows where both are known.
+
+    One row per entry of ``_CO_MOMENTS``, one column per pair.  ``aa``, ``bb`` and ``ab`` are sums
+    of squares and products around the pair's own means, which are given as their distance from
+    a base nearby, so that a large mean costs no digits.  ``odd`` counts NaN and infinite values.
+    ``values`` may hold anything where ``known`` is False.
+    """
+    odd = known & ~np.isfinite(values)
+    mask, usable = known.astype(float), known & ~odd
+    centre = np.divide(np.where(usable, values, 0).sum(axis=0), np.maximum(usable.sum(axis=0), 1))
+    moved = np.where(usable, values - centre, 0)
+    count, sums, squares = mask.T @ mask, moved.T @ mask, (moved ** 2).T @ mask
+    means = sums / np.maximum(count, 1)
+    own, products = squares - sums * means, moved.T @ moved - sums * means.T
+    low, high = (np.stack([pick(np.where(usable & known[:, [b]], values, none), axis=0, initial=none)
+                           for b in range(values.shape[1])], axis=1)
+                 for pick, none in ((np.min, np.inf), (np.max, -np.inf)))
+    strange = odd.astype(float).T @ mask
+    at = np.triu_indices(values.shape[1], 1)
+    to = at[::-1]
+    return np.stack([count[at], centre[at[0]], centre[at[1]], means[at], means[to], own[at], own[to], products[at], low[at], low[to], high[at], high[to],
+                     strange[at] + strange[to]])
+
+
+def merge_co_moments(parts: np.ndarray) -> np.ndarray:
+    """Co-moments of all rows together, from those of separate parts (first axis)."""
+    n, base_a, base_b, mean_a, mean_b, aa, bb, ab, low_a, low_b, high_a, high_b, odd = np.moveaxis(parts, 1, 0)
+    total, largest = n.sum(axis=0), n.argmax(axis=0)[None]
+    bases = [np.take_along_axis(base, largest, axis=0) for base in (base_a, base_b)]
+    far_a, far_b = base_a - bases[0] + mean_a, base_b - bases[1] + mean_b
+    both_a, both_b = ((n * far).sum(axis=0) / np.maximum(total, 1) for far in (far_a, far_b))
+    off_a, off_b = far_a - both_a, far_b - both_b
+    return np.stack([total, bases[0][0], bases[1][0], both_a, both_b, (aa + n * off_a ** 2).sum(axis=0),
+                     (bb + n * off_b ** 2).sum(axis=0), (ab + n * off_a * off_b).sum(axis=0), low_a.min(axis=0),
+                     low_b.min(axis=0), high_a.max(axis=0), high_b.max(axis=0), odd.sum(axis=0)])
+
+
 def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """|Pearson correlation| and pair count of every pair (a, b), a before b, over rows
-    where both are non-NULL; one aggregation pass for all pairs."""
-    pairs = [(i, a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for k, (_, a, b) in enumerate(pairs):
-        n, r = _pair_corr(a, b)
-        aggs += [n.alias(f"p{k}__n"), r.alias(f"p{k}__r")]
-    wide = df.agg(*aggs)
-    return wide.select(_rows([
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.lit(i).alias("pos_a"),
-                 F.col(f"p{k}__n").alias("n"), F.col(f"p{k}__r").alias("abs_corr"))
-        for k, (i, a, b) in enumerate(pairs)]))
+    where both are non-NULL.
+
+    The rows are read once.  Each task keeps one matrix of co-moments however many rows it
+    reads, and the tasks' matrices are merged pair by pair.  The correlation is NULL where
+    a column has fewer than two different numbers, and else NaN where a value is NaN or infinite.
+    """
+    pairs = list(combinations(range(len(cols)), 2))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = co_moments(np.zeros((0, len(cols))), np.zeros((0, len(cols)), dtype=bool))
+        for batch in batches:
+            known = np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
+            own = co_moments(np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1), known)
+            total = merge_co_moments(np.stack([total, own]))
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(pairs)), pa.int32()), *map(pa.array, total)],
+                                         names=["pair", *_CO_MOMENTS])
+
+    def correlate(parts: pa.Table) -> pa.Table:
+        merged = merge_co_moments(np.stack([parts[m].to_numpy() for m in _CO_MOMENTS], axis=1)[:, :, None])
+        n, _, _, _, _, aa, bb, ab, low_a, low_b, high_a, high_b, odd = merged[:, 0].tolist()
+        a, b = pairs[parts["pair"][0].as_py()]
+        varied = low_a < high_a and low_b < high_b
+        corr = (float("nan") if odd else abs(ab) / (aa * bb) ** 0.5) if varied else None
+        return pa.table([[cols[a]], [cols[b]], pa.array([a], pa.int32()), [int(n)], pa.array([corr], pa.float64())],
+                        names=["col_a", "col_b", "pos_a", "n", "abs_corr"])
+
+    summaries = df.select(*[F.col(c).cast("double") for c in cols]).mapInArrow(
+        summarise, ", ".join(["pair int", *[f"{m} double" for m in _CO_MOMENTS]]))
+    return summaries.groupBy("pair").applyInArrow(
+        correlate, "col_a string, col_b string, pos_a int, n long, abs_corr double")
 
 
 def redundant_features(pairs: DataFrame, threshold: float) -> DataFrame:
