@@ -5,23 +5,11 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from markwell.operators.usage import CLUSTER, IS_SPOT, NODE_TYPE, RECORD, SHARD, VERSION, WORKSPACE
-from markwell.session import fresh_dir
+from markwell.sources.catalog import replace_table
 from markwell.sources.tables import read_table
 
-USAGE_TABLE_SCHEMA = T.StructType([
-    T.StructField("node_hours", T.DoubleType()), T.StructField("workload_type", T.StringType()),
-    T.StructField("workspace_id", T.StringType()), T.StructField("cluster_id", T.StringType()),
-    T.StructField("is_spot", T.BooleanType()), T.StructField("spark_version", T.StringType()),
-    T.StructField("node_type", T.StringType()), T.StructField("shard_name", T.StringType()),
-    T.StructField("received_at", T.TimestampNTZType()), T.StructField("usage_date", T.DateType()),
-])
-OUTPUT_COLUMNS = ["usage_date", "node_hours", "workload_type", "workspace_id", "cluster_id", "is_spot",
-                  "spark_version", "node_type", "shard_name", "received_at"]
-
-
 def rejection_reason() -> Column:
     """Why a record is invalid (NULL when valid)."""
     day = F.try_to_date(F.col("date"), "yyyy-MM-dd")
@@ -46,25 +34,23 @@ def flatten(records: DataFrame) -> DataFrame:
         F.col(NODE_TYPE).alias("node_type"), F.col(SHARD).alias("shard_name"), "received_at")
 
 
-def ingest_usage(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """De-duplicate records, split valid from invalid, and overwrite the usage table
-    (partitioned by day, files rebalanced so a busy day is split across writers) and
-    the quarantine.  Re-running replaces both outputs; a stopped run commits nothing.
-    Returns the usage table read back with its declared schema."""
-    spark = raw.sparkSession
+def ingest_usage(raw: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """De-duplicate records, split valid from invalid, and replace the usage table
+    (partitioned by day, files rebalanced so a busy day is split across writers) and the
+    quarantine, both named catalog tables.
+
+    The new rows are written beside the old ones, and each table switches to them in one
+    step.  A run that stops before that leaves the old table as it was, and running again
+    gives the same one.  Returns the usage table read back."""
     # both outputs read the de-duplicated records; keeping them on disk (not in memory)
     # spares a second dedup shuffle without pressing on executor memory
     records = deduplicated_records(raw).withColumn("reason", rejection_reason()).persist(StorageLevel.DISK_ONLY)
     try:
-        (records.where(F.col("reason").isNotNull())
-         .select(*RECORD, "received_at", "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
+        replace_table(records.where(F.col("reason").isNotNull()).select(*RECORD, "received_at", "reason"), quarantine)
         valid = flatten(records.where(F.col("reason").isNull()))
-        (valid.hint("rebalance", "usage_date")
-         .write.mode("overwrite").partitionBy("usage_date").parquet(table_path))
+        return replace_table(valid.hint("rebalance", "usage_date"), table, partition_by=["usage_date"])
     finally:
         records.unpersist()
-    return spark.read.schema(USAGE_TABLE_SCHEMA).parquet(table_path).select(*OUTPUT_COLUMNS)
 
 
 def late_deliveries(raw: DataFrame, days: int) -> DataFrame:
@@ -126,9 +112,9 @@ def customer_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
     return workspace_preferences(flatten(records.where(rejection_reason().isNull())))
 
 
-def usage_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "usage_ingest")
-    return ingest_usage(read_table(spark, base_dir, "workload_usage"), f"{out}/usage", f"{out}/quarantine")
+def usage_ingest(spark: SparkSession, base_dir: str, table: str = "markwell_usage") -> DataFrame:
+    """Load the delivered telemetry into the usage table, replacing what an earlier run left."""
+    return ingest_usage(read_table(spark, base_dir, "workload_usage"), table, f"{table}_quarantine")
 
 
 USAGE_INGEST_SQL = """

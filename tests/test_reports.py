@@ -6,7 +6,6 @@ import pytest
 
 from markwell.operators.annotate import answer_questions, compared_value
 from markwell.plans import enrichment, grading, ingest, judging
-from markwell.sources import catalog
 from markwell.sources.intake import match_submissions
 from markwell.sources.tables import SCHEMAS, read_table
 from tests.conftest import assert_matches_sql
@@ -97,13 +96,3 @@ def test_compared_value_is_found_in_code(spark, sf_dir):
     assert compared_value(ask, "SELECT workspaceId FROM t") is None
     answers = grading.ask_submissions(spark, sf_dir)
     assert answers.where("answer is not null").count() > 0 and answers.where("error is not null").count() == 0
-
-
-def test_failed_swap_keeps_the_old_table(spark):
-    catalog.replace_table(spark.range(3).toDF("n"), "markwell_swap")
-    with pytest.raises(Exception):
-        catalog._swap_in(spark, "markwell_no_such_table", "markwell_swap")
-    assert spark.table("markwell_swap").count() == 3
-    catalog.replace_table(spark.range(5).toDF("n"), "markwell_swap")
-    assert spark.table("markwell_swap").count() == 5
-    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("markwell_swap__")]

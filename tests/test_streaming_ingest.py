@@ -18,9 +18,9 @@ def test_usage_ingest_matches_sql(spark, sf_dir):
     assert_matches_sql(PI.usage_ingest(spark, sf_dir), PI.USAGE_INGEST_SQL, sf_dir)
 
 
-def test_usage_ingest_on_odd_rows_and_rerun(spark, odd_dir, tmp_path):
+def test_usage_ingest_on_odd_rows_and_rerun(spark, odd_dir):
     raw = spark.read.schema(SCHEMAS["workload_usage"]).parquet(os.path.join(odd_dir, "workload_usage.parquet"))
-    table, quarantine = str(tmp_path / "usage"), str(tmp_path / "quarantine")
+    table, quarantine = "t_usage", "t_usage_quarantine"
     first = PI.ingest_usage(raw, table, quarantine).collect()
     again = PI.ingest_usage(raw, table, quarantine).collect()
     ok, msg = rows_equal(first, again)
@@ -28,11 +28,12 @@ def test_usage_ingest_on_odd_rows_and_rerun(spark, odd_dir, tmp_path):
     expected = duck(odd_dir).sql(PI.USAGE_INGEST_SQL).fetchall()
     ok, msg = rows_equal(first, expected)
     assert ok, msg
-    q = spark.read.parquet(quarantine)
+    assert spark.table(table).count() == len(first)
+    q = spark.table(quarantine)
     assert q.where("reason IS NULL").count() == 0
 
 
-def test_usage_ingest_quarantine_reasons(spark, tmp_path):
+def test_usage_ingest_quarantine_reasons(spark):
     meta = {"clusterMetadata": {"containerIsSpot": True, "nodeType": "n"}, "runtimeMetadata": {"sparkVersion": "v"},
             "workloadMetadata": {"workspaceId": "1", "clusterId": "c", "shardName": "s"}}
     no_ws = {**meta, "workloadMetadata": {"workspaceId": None, "clusterId": "c", "shardName": "s"}}
@@ -47,9 +48,9 @@ def test_usage_ingest_quarantine_reasons(spark, tmp_path):
     df = spark.createDataFrame(rows, SCHEMAS["workload_usage"].simpleString().replace("received_at:timestamp_ntz",
                                                                                       "received_at:string"))
     df = df.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
-    out = PI.ingest_usage(df, str(tmp_path / "u"), str(tmp_path / "q")).collect()
+    out = PI.ingest_usage(df, "t_reasons", "t_reasons_quarantine").collect()
     assert len(out) == 1 and str(out[0].received_at) == "2026-01-03 00:00:00"
-    reasons = sorted(r.reason for r in spark.read.parquet(str(tmp_path / "q")).collect())
+    reasons = sorted(r.reason for r in spark.table("t_reasons_quarantine").collect())
     assert reasons == ["invalid date", "missing metadata", "missing node hours", "missing workspace id",
                        "negative node hours"]
 
