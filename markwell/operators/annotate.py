@@ -8,8 +8,10 @@ a text column in the same way.
 
 from __future__ import annotations
 
+import math
 import re
 import time
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
@@ -83,19 +85,49 @@ def answer_questions(texts: DataFrame, key: str, text: str, questions: Sequence[
     return texts.where(F.col(text).isNotNull()).select(key, text).mapInPandas(run, schema)
 
 
+def _parts(text: str) -> list[str]:
+    """Lower-cased words; names such as ``workspaceId`` and ``workspace_id`` give their parts."""
+    return [part.lower() for part in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[^\W\d_A-Z]+|[0-9]+", text)]
+
+
+def rank_passages(question: str, passages: Sequence[str]) -> list[str]:
+    """Passages by BM25 for the words of the question, best first; equal ones stay in order."""
+    asked, counts = set(_parts(question)), [Counter(_parts(p)) for p in passages]
+    mean = sum(c.total() for c in counts) / max(1, len(counts)) or 1.0
+    weight = {w: math.log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for w in asked for n in [sum(w in c for c in counts)]}
+
+    def score(own: Counter) -> float:
+        norm = 1.2 * (0.25 + 0.75 * own.total() / mean)
+        return sum(weight[w] * 2.2 * own[w] / (own[w] + norm) for w in asked & own.keys())
+
+    order = sorted(range(len(passages)), key=lambda i: -score(counts[i]))
+    return [passages[i] for i in order]
+
+
+_LITERAL = r"""(?:"([^"\n]+)"|'([^'\n]+)'|(-?[0-9]+(?:\.[0-9]+)?)\b(?!\s*\.\s*\w))"""
+
+
 def compared_value(question: str, context: str) -> str | None:
-    """Offline stand-in for a model: the value that code compares the asked name with.
+    """Offline stand-in for a model: the constant that code compares the asked name with.
 
     Neighbouring words of the question make the name: "which workspace id" finds
-    ``workspaceId = '7'`` and ``col("workspace_id") == "7"``.
+    ``workspaceId = '7'``, ``'7' = t.workspaceId``, ``workspace_id IN ('7')`` and
+    ``col("workspace_id").isin("7")``, but not a comparison with another column, as in a
+    join.  The passage that fits the question best is read first, and comment lines last.
     """
     words = re.findall(r"[^\W_]+", question)
+    passages = rank_passages(question, re.split(r"\n[ \t\r]*\n", context))
+    code = ["\n".join(line for line in p.splitlines() if not re.match(r"\s*(?:--|#)", line)) for p in passages]
     for size in (3, 2):
-        for at in range(len(words) - size + 1):
-            name = "_?".join(words[at:at + size])
-            found = re.search(rf"""(?i)\b{name}\b["'`)\]]*\s*={{1,3}}\s*["']?([^\s"'`(),;]+)""", context)
-            if found:
-                return found[1]
+        names = "|".join("_?".join(words[at:at + size]) for at in range(len(words) - size + 1))
+        if not names:
+            continue
+        column = rf"""\b(?:{names})\b["'`]?[)\]]*(?:\s+as\s+\w+\s*\))?"""
+        forms = re.compile(rf"""(?i){column}\s*(?:={{1,3}}|<=>|\.\s*isin\s*\(|\s(?:in\s*\(|like\b))\s*[\[(]*\s*(?:\w*\.?lit\()?{_LITERAL}"""
+                           rf"""|{_LITERAL}\)?\s*(?:={{1,3}}|<=>)\s*(?:[\w.]+[(\[])*["'`]?(?:\w+\.)*{column}""")
+        for passage in [*code, *passages]:
+            if found := forms.search(passage):
+                return next(filter(None, found.groups()))
     return None
 
 

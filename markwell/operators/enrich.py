@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,13 +119,19 @@ def enrich_cities_with_zip(kept: DataFrame, resolve: Callable[[DataFrame], DataF
     return kept.join(side, "request_path", "left").drop("request_path")
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], max_records_per_file: int | None = None) -> None:
-    """Overwrite a Parquet folder with one sub-folder per value of ``by``.
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``, from their listing alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.sum("length")).first()[0] or 0
 
-    No repartition is added: each task writes its own rows, sorted locally by the
-    partition columns, so upstream partitioning (here: unshuffled facts) is kept.
+
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], input_bytes: int, bytes_per_task: int = 4 << 30) -> None:
+    """Overwrite a Parquet folder with one sub-folder per value of ``by``, without a shuffle.
+
+    Each task writes its own rows, sorted locally by the partition columns, so it leaves a
+    file for every value it meets.  Tasks read ``bytes_per_task`` of the ``input_bytes``
+    each, or less where that would leave cores idle.  So the number of files follows from
+    the size of the data and not from how many files it came in.
     """
-    writer = df.write.mode("overwrite").partitionBy(*by)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(path)
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-input_bytes // bytes_per_task))
+    df.coalesce(tasks).write.mode("overwrite").partitionBy(*by).parquet(path)

@@ -28,7 +28,8 @@ from markwell.operators.enrich import join_small
 
 
 _LEADING_BLANK = r"^[ \t\r\n]*\n"
-_TRAILING_BLANK = r"\n[ \t\r\n]*\z"
+# starts only where white space starts, so a long run of blank lines is read once
+_TRAILING_BLANK = r"(?<![ \t\r\n])([ \t\r]*+)\n[ \t\r\n]*+\z"
 _COMMAND = r"(?m)^(?:--|#) COMMAND ----------[ \t]*\r?$"
 _PERCENT = r"(?m)^# %% \[(code|markdown)\][ \t]*\r?$"
 _MD_FIRST = r"^(?:--|#) MAGIC %md(?:-sandbox)?[ \t]*\r?(?:\n|$)"
@@ -37,7 +38,7 @@ _DBTITLE = r"^(?:--|#) DBTITLE[^\n]*(?:\n|$)"
 
 def strip_blank_lines(src: Column) -> Column:
     """Remove leading and trailing blank lines; an all-blank source becomes ''."""
-    inner = F.regexp_replace(F.regexp_replace(src, _LEADING_BLANK, ""), _TRAILING_BLANK, "")
+    inner = F.regexp_replace(F.regexp_replace(src, _LEADING_BLANK, ""), _TRAILING_BLANK, "$1")
     return F.when(src.rlike(r"^\s*$"), F.lit("")).otherwise(inner)
 
 
@@ -96,18 +97,18 @@ def parse_files(files: DataFrame) -> DataFrame:
     is_empty = F.col("content").isNull() | F.col("content").rlike(r"^\s*$")
     is_json = t.rlike(r"^\s*\{")
     is_percent = t.startswith("# %% [")
-    raw = (F.when(is_json, _json_cells(t))
+    with_text = with_text.withColumn("_json", F.when(is_json, _json_cells(t)))
+    raw = (F.when(is_json, F.col("_json"))
            .when(is_percent, _percent_cells(t))
            .otherwise(_commented_cells(t)))
     numbered = F.transform(raw, lambda c, i: F.struct(
         i.alias("cell_no"), c["cell_type"].alias("cell_type"), strip_blank_lines(c["source"]).alias("source")))
     problem = (F.when(is_empty, F.lit("empty"))
                .when(t.isNull(), F.lit("bad_base64"))
-               .when(is_json & _json_cells(t).isNull(),
-                     F.lit("bad_json")))
+               .when(is_json & F.col("_json").isNull(), F.lit("bad_json")))
     return (with_text.withColumn("problem", problem)
             .withColumn("cells", F.when(F.col("problem").isNull(), numbered))
-            .drop("_text"))
+            .drop("_text", "_json"))
 
 
 def submissions_with_cells(files: DataFrame, roster: DataFrame) -> DataFrame:

@@ -121,3 +121,18 @@ def test_live_lookup_failures_are_recorded(spark):
     assert got["/us/AA/x"] == ("01234", None)
     assert got["/us/BB/y"][0] is None and "service unavailable" in got["/us/BB/y"][1]
     assert len(got) == 2
+
+
+def test_more_input_files_give_no_more_output_files(spark, tmp_path):
+    from markwell.operators import enrich as E
+    rows = spark.range(4000).selectExpr("id", "CAST(id % 5 AS STRING) AS zip_code")
+    written = []
+    for files in (20, 80):
+        source, out = str(tmp_path / f"in{files}"), str(tmp_path / f"out{files}")
+        rows.repartition(files).write.parquet(source)
+        df = spark.read.parquet(source)
+        size = E.stored_bytes(spark, source)
+        E.write_partitioned(df, out, ["zip_code"], size, bytes_per_task=size // 10)
+        written.append(sum(f.endswith(".parquet") for _, _, names in os.walk(out) for f in names))
+        assert spark.read.parquet(out).count() == 4000
+    assert written[1] <= written[0] <= 5 * 11

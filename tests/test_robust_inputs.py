@@ -101,3 +101,14 @@ def test_stream_counts_very_late_records_once(spark, tmp_path):
     result = deliver("old", ("2026-01-01", 4.0, "w"), ("2026-11-30", 2.0, "w"))
     assert {(r.usage_date, r.node_hours, r.records) for r in result.collect()} == {
         ("2026-01-01", 5.0, 2), ("2026-11-30", 2.0, 1)}
+
+
+def test_a_million_blank_lines_inside_a_cell_parse_in_seconds(spark):
+    import time
+    from markwell.sources.notebooks import strip_blank_lines
+    inside = "a  " + "\n" * 1_000_000 + "b"
+    cases = [(inside, inside), (" \n\n a\n \nb \t\n \r\n ", " a\n \nb \t"), ("a\r\n\n", "a\r"), (" \n ", ""), ("x", "x"), ("\nx ", "x ")]
+    start = time.monotonic()
+    got = spark.createDataFrame(cases, "source string, expected string").select(
+        strip_blank_lines(F.col("source")).alias("got"), "expected").collect()
+    assert [r.got for r in got] == [r.expected for r in got] and time.monotonic() - start < 30
