@@ -2,8 +2,8 @@
 
 A grading task is one (submission, rubric item of its section, judge model, repeat).
 Tasks are generated with array explodes (no cross join), examples are attached by a
-broadcast join on the item, prompts are built with string built-ins, and the judge
-runs in ``mapInPandas`` with one client per task partition.  A failed call becomes a
+broadcast join on the item, and the judge runs in ``mapInPandas`` with one client per task
+partition, which gets each submission once with all its tasks.  A failed call becomes a
 row with ``error`` set, never a failed job.  Because a Spark task can be retried and a
 lazy plan re-evaluated, finished judgements are written once and a restart grades only
 the tasks an anti-join finds missing.
@@ -12,18 +12,18 @@ the tasks an anti-join finds missing.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from markwell.functions.text import norm_key
 from markwell.operators import rubric_rules as RR
 from markwell.operators.enrich import join_small
-from markwell.operators.ranking import one_row_per_key
+from markwell.operators.ranking import one_row_per_key, top_k_per_group
 
 DEFAULT_MODELS = {"judge-alpha-70": 3, "judge-beta-400": 1}
 TASK_KEY = ["submission_id", "item_id", "model", "iteration"]
@@ -58,48 +58,84 @@ def pending_tasks(tasks: DataFrame, judgements: DataFrame) -> DataFrame:
     return keyed.join(done, ["submission_id", "_item", "model", "iteration"], "left_anti").select(*tasks.columns)
 
 
-def attach_examples(tasks: DataFrame, bank: DataFrame, k: int = 2) -> DataFrame:
-    """Add ``examples``: up to ``k`` stored examples of the task's item (highest score
-    first), at most one per submission and never from the task's own submission; NULL
-    when the item has no stored example."""
-    per_submission = one_row_per_key(bank.select("item_id", "submission_id", "score", "code_snippet"),
-                                     ["item_id", "submission_id"], [-F.col("score"), F.col("code_snippet")])
-    ranked = per_submission.withColumn("_r", F.row_number().over(
-        Window.partitionBy("item_id").orderBy(F.col("score").desc(), "submission_id")))
-    per_item = (ranked.where(F.col("_r") <= k + 1)
-                .groupBy("item_id")
-                .agg(F.array_sort(F.collect_list(F.struct(
-                    F.col("_r").alias("rank"), "submission_id", "score", "code_snippet"))).alias("_ex")))
-    joined = join_small(tasks, per_item, "item_id", "left")
-    others = F.filter("_ex", lambda e: e["submission_id"] != F.col("submission_id"))
-    return joined.withColumn("examples", F.slice(others, 1, k)).drop("_ex")
+def _names(code: Column) -> Column:
+    """Hashes of the distinct names and numbers in a piece of code."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(code), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)),
+                                        lambda name: F.xxhash64(name)))
 
 
-def render_prompts(tasks: DataFrame, rubric: DataFrame, contexts: DataFrame,
-                   context_col: str = "code_context", instructions: str = INSTRUCTIONS,
-                   carry: tuple[str, ...] = ()) -> DataFrame:
-    """Request text per task: instructions, question, score scale, examples, submission.
+def attach_examples(tasks: DataFrame, bank: DataFrame, texts: DataFrame, choices: int = 16) -> DataFrame:
+    """Add ``examples``: for every score that the bank holds for the task's item, the stored
+    example closest to the task's submission, highest score first.
 
-    ``carry`` names further per-submission columns of ``contexts`` (such as the cell
-    array a judge reads) brought along in the same join, so the corpus is shuffled once."""
+    Closeness is the share of names that the example's snippet and the submission's
+    ``code_context`` in ``texts`` have in common (Jaccard), and ties go to the smaller
+    submission id.  An example never comes from the task's own submission.  ``examples`` is
+    NULL when the item has no stored example.  Of a large bank, each item and score offers
+    ``choices`` + 1 examples, picked by the hash of their submission, so the bank can be broadcast.
+    """
+    per_submission = one_row_per_key(bank.select("item_id", "submission_id", "score", "code_snippet"),
+                                     ["item_id", "submission_id"], [-F.col("score"), F.col("code_snippet")])
+    offered = top_k_per_group(per_submission, ["item_id", "score"], [F.xxhash64("submission_id"), F.col("submission_id")], choices + 1)
+    per_item = offered.groupBy("item_id").agg(F.collect_list(F.struct(
+        "score", "submission_id", "code_snippet", _names(F.coalesce("code_snippet", F.lit(""))).alias("names"))).alias("_stored"))
+    answered = join_small(tasks.select("submission_id", "item_id").distinct(), per_item, "item_id").join(
+        texts.select("submission_id", _names(F.coalesce("code_context", F.lit(""))).alias("_own")), "submission_id", "left")
+
+    def rated(example: Column) -> Column:
+        shared = F.size(F.array_intersect(example["names"], F.coalesce("_own", F.array().cast("array<bigint>"))))
+        every = F.size(example["names"]) + F.coalesce(F.size("_own"), F.lit(0)) - shared
+        return F.struct((-example["score"]).alias("order"), F.coalesce(-F.try_divide(shared, every), F.lit(0.0)).alias("far"),
+                        example["submission_id"].alias("submission_id"), example["score"].alias("score"),
+                        example["code_snippet"].alias("code_snippet"))
+
+    others = F.filter("_stored", lambda e: e["submission_id"] != F.col("submission_id"))
+    near = answered.withColumn("_near", F.array_sort(F.transform(others, rated)))
+    closest = F.filter("_near", lambda e, i: (i == 0) | (F.get("_near", i - 1)["order"] != e["order"]))
+    chosen = near.select("submission_id", "item_id", F.transform(closest, lambda e: F.struct(
+        e["submission_id"].alias("submission_id"), e["score"].alias("score"), e["code_snippet"].alias("code_snippet"))).alias("examples"))
+    return tasks.join(chosen, ["submission_id", "item_id"], "left").select(*tasks.columns, "examples")
+
+
+def task_requests(tasks: DataFrame, rubric: DataFrame, instructions: str = INSTRUCTIONS) -> DataFrame:
+    """Add ``request``: a task's prompt without the submission (instructions, question, scale, examples)."""
     scale = F.array_join(F.transform("levels", lambda l: F.concat(
         F.format_number(l["score"], 1), F.lit(": "), l["criterion"])), "\n")
     items = rubric.select("item_id", "question", scale.alias("scale"))
-    with_item = join_small(tasks, items, "item_id", "inner")
-    ctx = contexts.select("submission_id", F.col(context_col).alias("context"), *carry)
-    rows = with_item.join(ctx, "submission_id", "inner")
+    rows = join_small(tasks, items, "item_id", "inner")
     if "examples" in tasks.columns:
         examples = F.coalesce(F.array_join(F.transform("examples", lambda e: F.concat(
             F.lit("Example scored "), F.format_number(e["score"], 1), F.lit(":\n"),
             F.coalesce(e["code_snippet"], F.lit("")))), "\n\n"), F.lit(""))
     else:
         examples = F.lit("")
-    prompt = F.concat_ws("\n\n", F.lit(instructions),
-                         F.concat(F.lit("Question: "), F.col("question")),
-                         F.concat(F.lit("Scale:\n"), F.col("scale")),
-                         F.when(F.length(examples) > 0, F.concat(F.lit("Examples:\n"), examples)),
-                         F.concat(F.lit("Submission:\n"), F.col("context")))
-    return rows.withColumn("prompt", prompt)
+    return rows.withColumn("request", F.concat_ws(
+        "\n\n", F.lit(instructions), F.concat(F.lit("Question: "), F.col("question")),
+        F.concat(F.lit("Scale:\n"), F.col("scale")),
+        F.when(F.length(examples) > 0, F.concat(F.lit("Examples:\n"), examples))))
+
+
+SUBMISSION_HEAD = "\n\nSubmission:\n"
+
+
+def render_prompts(tasks: DataFrame, rubric: DataFrame, contexts: DataFrame,
+                   context_col: str = "code_context", instructions: str = INSTRUCTIONS) -> DataFrame:
+    """Request text per task: instructions, question, score scale, examples, submission.
+
+    Every row holds the whole submission; to call a judge, use ``judge_submissions``."""
+    ctx = contexts.select("submission_id", F.col(context_col).alias("context"))
+    rows = task_requests(tasks, rubric, instructions).join(ctx, "submission_id", "inner")
+    return rows.withColumn("prompt", F.concat("request", F.lit(SUBMISSION_HEAD), "context"))
+
+
+def submission_batches(tasks: DataFrame, rubric: DataFrame, contexts: DataFrame,
+                       context_col: str = "code_context", instructions: str = INSTRUCTIONS) -> DataFrame:
+    """One row per submission: its text and cells once, and the list of its ``tasks``.
+
+    A submission has a few dozen tasks (items x models x repeats), each a short request."""
+    per_task = F.struct("item_id", "model", "iteration", "request")
+    asked = task_requests(tasks, rubric, instructions).groupBy("submission_id").agg(F.collect_list(per_task).alias("tasks"))
+    return asked.join(contexts.select("submission_id", F.col(context_col).alias("context"), "cells"), "submission_id")
 
 
 RESPONSE_FIELDS = [
@@ -123,6 +159,24 @@ def _call_judge(judge: Judge, row: Mapping[str, object]) -> tuple:
     return values + (time.perf_counter() - start,)
 
 
+def _answer_rows(source: DataFrame, judge_factory: Callable[[], Judge], keep: list[T.StructField],
+                 tasks_of: Callable[[dict], Iterable[dict]], calls_in_flight: int) -> DataFrame:
+    """The judge's answers to all tasks of all rows of ``source``, beside the ``keep`` columns."""
+    out_schema = T.StructType([*keep, *RESPONSE_FIELDS])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        judge = judge_factory()
+        with ThreadPoolExecutor(max_workers=calls_in_flight) as pool:
+            call = map if calls_in_flight == 1 else pool.map
+            for pdf in batches:
+                tasks = [task for row in pdf.to_dict("records") for task in tasks_of(row)]
+                answers = call(lambda task: _call_judge(judge, task), tasks)
+                yield pd.DataFrame([[task[f.name] for f in keep] + list(answer) for task, answer in zip(tasks, answers)],
+                                   columns=out_schema.names)
+
+    return source.mapInPandas(run, out_schema)
+
+
 def judge_batch(tasks: DataFrame, judge_factory: Callable[[], Judge], keep: list[str],
                 partitions: int | None = None, calls_in_flight: int = 1) -> DataFrame:
     """Call the judge once per task row.
@@ -135,28 +189,25 @@ def judge_batch(tasks: DataFrame, judge_factory: Callable[[], Judge], keep: list
     judges; the judge must then be thread-safe).  Output order follows input order.
     """
     source = tasks.repartition(partitions) if partitions else tasks
-    out_schema = T.StructType([source.schema[c] for c in keep] + RESPONSE_FIELDS)
-    names = ["score_text", "code_snippet", "explanation", "reasoning", "error", "elapsed_s"]
+    return _answer_rows(source, judge_factory, [source.schema[c] for c in keep], lambda row: [row], calls_in_flight)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        judge = judge_factory()
-        pool = ThreadPoolExecutor(max_workers=calls_in_flight) if calls_in_flight > 1 else None
-        try:
-            for pdf in batches:
-                rows = pdf.to_dict("records")
-                if pool is None:
-                    answers = [_call_judge(judge, row) for row in rows]
-                else:
-                    answers = list(pool.map(lambda row: _call_judge(judge, row), rows))
-                out = {c: [row[c] for row in rows] for c in keep}
-                for i, name in enumerate(names):
-                    out[name] = [a[i] for a in answers]
-                yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
-        finally:
-            if pool is not None:
-                pool.shutdown()
 
-    return source.mapInPandas(run, out_schema)
+def judge_submissions(batches: DataFrame, judge_factory: Callable[[], Judge], partitions: int | None = None,
+                      calls_in_flight: int = 1) -> DataFrame:
+    """As ``judge_batch`` for the rows of ``submission_batches``; returns a row per task.
+
+    The prompts are put together where the judge runs, so a submission's text travels once
+    however many tasks it has."""
+    source = batches.repartition(partitions) if partitions else batches
+
+    def tasks_of(row: dict) -> Iterator[dict]:
+        shared = {"submission_id": row["submission_id"], "cells": row["cells"]}
+        for task in row["tasks"]:
+            yield {**shared, **task, "prompt": f"{task['request']}{SUBMISSION_HEAD}{row['context']}"}
+
+    own = batches.schema["tasks"].dataType.elementType
+    keep = [batches.schema["submission_id"], *(own[c] for c in TASK_KEY[1:])]
+    return _answer_rows(source, judge_factory, keep, tasks_of, calls_in_flight)
 
 
 class RuleJudge:

@@ -53,12 +53,11 @@ WHERE NOT EXISTS (
 
 
 def resume_grading(spark: SparkSession, tasks: DataFrame, results_dir: str,
-                   judge_factory: Callable, task_inputs: DataFrame, slices: int = 8) -> DataFrame:
+                   judge_factory: Callable, rubric: DataFrame, contexts: DataFrame, slices: int = 8) -> DataFrame:
     """Grade the tasks that have no successful result under ``results_dir`` yet and
     append them there; returns all results.
 
-    ``task_inputs`` supplies, per task key, the columns the judge reads (such as the
-    prompt and cells).  Submissions are graded in ``slices`` parts, each committed to a
+    ``contexts`` holds each submission's text and cells.  Submissions are graded in ``slices`` parts, each committed to a
     folder of its own, so a run that stops keeps its finished parts, leaves no partial
     rows, and a rerun grades only what is still missing.
     """
@@ -69,7 +68,7 @@ def resume_grading(spark: SparkSession, tasks: DataFrame, results_dir: str,
     todo = tasks if done is None else GR.pending_tasks(tasks, done)
     for part in range(slices):
         own = todo.where(F.pmod(F.xxhash64("submission_id"), F.lit(slices)) == part)
-        judged = GR.judge_batch(own.join(task_inputs, GR.TASK_KEY, "inner"), judge_factory, keep=GR.TASK_KEY)
+        judged = GR.judge_submissions(GR.submission_batches(own, rubric, contexts), judge_factory)
         judged.write.mode("append").parquet(f"{results_dir}/run={uuid.uuid4().hex[:12]}")
     return spark.read.parquet(results_dir)
 
@@ -98,20 +97,18 @@ def extract_snippets(spark: SparkSession, base_dir: str) -> DataFrame:
         "submission_id", "item_id", "code_snippet", F.col("explanation").alias("question_matched"))
 
 
-def _task_inputs(spark: SparkSession, base_dir: str, tasks: DataFrame, with_examples: DataFrame | None = None,
-                 context_col: str = "code_context") -> DataFrame:
-    """What a judge reads per task: the task key, the prompt, and the submission's cells
-    (the context itself travels inside the prompt, not a second time)."""
-    subs = submissions(spark, base_dir)
-    staged = tasks if with_examples is None else with_examples
-    prompts = GR.render_prompts(staged, _rubric(spark, base_dir), NB.contexts(subs, keep_cells=True), context_col,
-                                carry=("cells",))
-    return prompts.select(*GR.TASK_KEY, "prompt", "cells")
+def _judge(spark: SparkSession, base_dir: str, tasks: DataFrame, judge_factory: Callable | None) -> DataFrame:
+    """The judge's answers to ``tasks``, each submission sent to it once."""
+    contexts = NB.contexts(submissions(spark, base_dir), keep_cells=True)
+    return GR.judge_submissions(GR.submission_batches(tasks, _rubric(spark, base_dir), contexts),
+                                judge_factory or GR.rule_judge_factory())
 
 
 def render_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
-    tasks = grading_tasks(spark, base_dir)
-    return _task_inputs(spark, base_dir, tasks).select(*GR.TASK_KEY, "prompt")
+    """The request text of every grading task."""
+    contexts = NB.contexts(submissions(spark, base_dir))
+    return GR.render_prompts(grading_tasks(spark, base_dir), _rubric(spark, base_dir), contexts).select(
+        *GR.TASK_KEY, "prompt")
 
 
 def attach_examples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,7 +117,7 @@ def attach_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     from markwell.plans.judging import few_shot_bank
     bank = few_shot_bank(spark, base_dir)
     tasks = grading_tasks(spark, base_dir)
-    with_ex = GR.attach_examples(tasks, bank)
+    with_ex = GR.attach_examples(tasks, bank, NB.contexts(submissions(spark, base_dir)))
     flat = with_ex.select(*GR.TASK_KEY, F.posexplode_outer("examples").alias("pos", "ex"))
     return flat.select(*GR.TASK_KEY, (F.col("pos") + 1).cast("int").alias("example_no"),
                        F.col("ex.submission_id").alias("example_submission_id"),
@@ -129,9 +126,7 @@ def attach_examples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def judge_batch(spark: SparkSession, base_dir: str, judge_factory: Callable | None = None) -> DataFrame:
     """Judge every grading task with a pluggable judge (offline rule judge by default)."""
-    tasks = grading_tasks(spark, base_dir)
-    inputs = _task_inputs(spark, base_dir, tasks)
-    return GR.judge_batch(inputs, judge_factory or GR.rule_judge_factory(), keep=GR.TASK_KEY)
+    return _judge(spark, base_dir, grading_tasks(spark, base_dir), judge_factory)
 
 
 def materialise(df: DataFrame, label: str) -> DataFrame:
@@ -187,8 +182,7 @@ def regrade_with_examples(spark: SparkSession, base_dir: str, judge_factory: Cal
     bank = (agreeing.select("item_id", F.col("final_score").alias("score"), "submission_id", "code_snippet")
             .join(contexts.select("submission_id"), "submission_id"))
     tasks = grading_tasks(spark, base_dir)
-    inputs = _task_inputs(spark, base_dir, tasks, with_examples=GR.attach_examples(tasks, bank))
-    second = _tag(materialise(GR.judge_batch(inputs, factory, keep=GR.TASK_KEY), "judged_with_examples"),
+    second = _tag(materialise(_judge(spark, base_dir, GR.attach_examples(tasks, bank, contexts), factory), "judged_with_examples"),
                   spark, base_dir)
     return _agreement(first, labels, "without_examples").unionByName(_agreement(second, labels, "with_examples"))
 
@@ -211,11 +205,10 @@ def select_prompt(spark: SparkSession, base_dir: str, judge_factory: Callable |
     contexts = NB.contexts(submissions(spark, base_dir), keep_cells=True)
     scored = None
     for name, (context_col, instructions) in variants.items():
-        prompts = GR.render_prompts(tasks, _rubric(spark, base_dir), contexts, context_col, instructions,
-                                    carry=("cells",))
+        batches = GR.submission_batches(tasks, _rubric(spark, base_dir), contexts, context_col, instructions)
         if context_col != "full_context":
-            prompts = prompts.withColumn("cells", F.filter("cells", lambda c: c["cell_type"] == "code"))
-        judged = GR.judge_batch(prompts, factory, keep=GR.TASK_KEY)
+            batches = batches.withColumn("cells", F.filter("cells", lambda c: c["cell_type"] == "code"))
+        judged = materialise(GR.judge_submissions(batches, factory), f"judged_{name}")
         one = judged.withColumn("variant", F.lit(name)).withColumn("score", parse_decimal(F.col("score_text")))
         scored = one if scored is None else scored.unionByName(one)
     pairs = scored.join(labels.select("submission_id", "item_id", "human_score"), ["submission_id", "item_id"])

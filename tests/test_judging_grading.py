@@ -1,6 +1,8 @@
 """Judge evaluation against expected-result SQL; curation, rule grading and the judge batch
 against invariants and small built inputs."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from markwell.operators import rubric_rules as RR
 from markwell.plans import grading as PG
 from markwell.plans import judging as PJ
 from markwell.plans import notebooks as PN
+from markwell.sources import notebooks as NB
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -178,7 +181,8 @@ def test_judge_batch_records_failures(spark, sf_dir):
 
 def test_resume_grading_writes_each_task_once(spark, sf_dir, tmp_path):
     tasks = PG.grading_tasks(spark, sf_dir)
-    inputs = PG._task_inputs(spark, sf_dir, tasks)
+    contexts = NB.contexts(PN.submissions(spark, sf_dir), keep_cells=True)
+    inputs = PG._rubric(spark, sf_dir), contexts
     results = str(tmp_path / "results")
 
     def stop_early():
@@ -188,13 +192,13 @@ def test_resume_grading_writes_each_task_once(spark, sf_dir, tmp_path):
             return {"score": 0, "code_snippet": "", "explanation": "", "reasoning": ""}
         return judge
 
-    first = PG.resume_grading(spark, tasks, results, stop_early, inputs)
+    first = PG.resume_grading(spark, tasks, results, stop_early, *inputs)
     ok_first = first.where("error IS NULL").count()
     assert 0 < ok_first < tasks.count()
-    second = PG.resume_grading(spark, tasks, results, GR.rule_judge_factory(), inputs)
+    second = PG.resume_grading(spark, tasks, results, GR.rule_judge_factory(), *inputs)
     good = second.where("error IS NULL")
     assert good.count() == good.select(*GR.TASK_KEY).distinct().count()
-    assert good.select(*GR.TASK_KEY).distinct().count() == inputs.select(*GR.TASK_KEY).distinct().count()
+    assert good.select(*GR.TASK_KEY).distinct().count() == tasks.join(contexts, "submission_id", "left_semi").count()
 
 
 def test_grade_submissions_end_to_end(spark, sf_dir):
@@ -227,9 +231,43 @@ def test_extract_snippets_and_regrade(spark, sf_dir):
     assert {r["round"] for r in rounds} == {"without_examples", "with_examples"}
 
 
-def test_judge_calls_in_flight_keep_results_and_order(spark, sf_dir):
-    tasks = PG.grading_tasks(spark, sf_dir)
-    inputs = PG._task_inputs(spark, sf_dir, tasks)
-    one = GR.judge_batch(inputs, GR.rule_judge_factory(), keep=GR.TASK_KEY).drop("elapsed_s").collect()
-    many = GR.judge_batch(inputs, GR.rule_judge_factory(), keep=GR.TASK_KEY, calls_in_flight=4).drop("elapsed_s").collect()
-    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+def test_a_submission_travels_to_the_judge_once(spark, sf_dir):
+    contexts = NB.contexts(PN.submissions(spark, sf_dir), keep_cells=True)
+    tasks, rubric = PG.grading_tasks(spark, sf_dir), PG._rubric(spark, sf_dir)
+    batches = GR.submission_batches(tasks, rubric, contexts).checkpoint()
+    assert batches.count() == batches.select("submission_id").distinct().count() == contexts.count()
+
+    def echo():
+        return lambda task: {"score": len(task["cells"]), "code_snippet": task["prompt"]}
+
+    one = GR.judge_submissions(batches, echo).drop("elapsed_s").collect()
+    many = GR.judge_submissions(batches, echo, partitions=3, calls_in_flight=4).drop("elapsed_s").collect()
+    assert sorted(map(tuple, one), key=str) == sorted(map(tuple, many), key=str)
+    prompts = {tuple(r)[:4]: r.prompt for r in PG.render_prompts(spark, sf_dir).collect()}
+    assert {tuple(r)[:4]: r.code_snippet for r in one} == prompts
+
+
+def test_examples_are_the_closest_of_every_level(spark):
+    draw = random.Random(2)
+    code = lambda: " ".join(draw.choices(["select", "from", "where", "count", "join", "sum", "x1", "Y"], k=4))
+    bank = [("a", i, draw.choice([0.0, 5.0, 10.0]), code()) for i in range(30)] + [("b", 3, 5.0, None)]
+    texts = {i: code() + " " + code() for i in range(8)} | {8: None}
+    tasks = [(i, item, "m", n) for i in [*texts, 40] for item in ("a", "b", "c") for n in (1, 2)]
+    names = lambda text: set((text or "").lower().split())
+
+    def closest(submission, item):
+        found = []
+        for score in sorted({s for own, _, s, _ in bank if own == item}, reverse=True):
+            own, held = names(texts.get(submission)), [e for e in bank if e[0] == item and e[2] == score and e[1] != submission]
+            share = lambda e: len(own & names(e[3])) / max(1, len(own | names(e[3])))
+            found += [min(held, key=lambda e: (-share(e), e[1]))[1:]] if held else []
+        return found
+
+    got = GR.attach_examples(spark.createDataFrame(tasks, "submission_id long, item_id string, model string, iteration int"),
+                             spark.createDataFrame(bank, "item_id string, submission_id long, score double, code_snippet string"),
+                             spark.createDataFrame(list(texts.items()), "submission_id long, code_context string"), choices=30)
+    rows = got.collect()
+    assert len(rows) == len(tasks)
+    for r in rows:
+        assert [tuple(e) for e in r.examples or []] == closest(r.submission_id, r.item_id)
+        assert (r.examples is None) == (r.item_id == "c")

@@ -63,12 +63,15 @@ def test_a_stopped_run_keeps_its_finished_slices(spark, tmp_path):
     def stopping():
         raise KeyError("the judge's service is gone")
 
-    inputs, path = tasks.withColumn("prompt", F.lit("p")), str(tmp_path / "results")
+    rubric = spark.createDataFrame([("sql_1", "?", [(1.0, "right")])], "item_id string, question string, "
+                                   "levels array<struct<score:double,criterion:string>>")
+    contexts = tasks.selectExpr("submission_id", "'a' AS code_context", "array('a') AS cells")
+    inputs, path = (rubric, contexts), str(tmp_path / "results")
     half = tasks.where("submission_id < 20")
-    resume_grading(spark, half, path, judge, inputs, slices=2)
+    resume_grading(spark, half, path, judge, *inputs, slices=2)
     with pytest.raises(Exception):
-        resume_grading(spark, tasks, path, stopping, inputs, slices=2)
-    assert resume_grading(spark, tasks, path, judge, inputs, slices=2).count() == 40
+        resume_grading(spark, tasks, path, stopping, *inputs, slices=2)
+    assert resume_grading(spark, tasks, path, judge, *inputs, slices=2).count() == 40
     assert calls.value == 40
 
 
