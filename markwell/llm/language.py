@@ -137,7 +137,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
     """Add ``spans`` (``lang``, ``words``), ``lang_pred`` and ``score`` to every row of ``docs``.
 
     ``lang_pred`` has the most words, ties going to the first by name; ``score`` is its
-    share of them.  Texts that are NULL or have no letter are ``und`` with score 0.
+    share of them.  Texts that are NULL or have no letter are ``und`` with score 0.  Columns
+    of ``docs`` with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -154,7 +155,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
                 rows.append(([{"lang": lang, "words": n} for lang, n in spans], top, score))
             yield pd.DataFrame(rows, columns=["spans", "lang_pred", "score"])
 
-    return docs.withColumn("_found", identify("text")).select(*docs.columns, "_found.*")
+    kept = [c for c in docs.columns if c not in ("spans", "lang_pred", "score")]
+    return docs.withColumn("_found", identify("text")).select(*kept, "_found.*")
 
 
 def held_out(divisor: int, remainder: int) -> Column:

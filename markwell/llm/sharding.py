@@ -51,6 +51,7 @@ def assign_shards(rows: DataFrame, order: list[str], shards: int, seed: int = 0)
 
     Shard sizes differ by at most one row and slots run from 0 without a gap.  Rows equal
     in ``order`` are interchangeable, NULLs come first, and an empty table stays empty.
+    Columns of ``rows`` with these names are replaced.
     """
     numbered, count = number_rows(rows, [F.col(c) for c in order], "row_number")
 

@@ -47,18 +47,26 @@ class FactorizationMachine:
     weights: np.ndarray
     vectors: np.ndarray
 
-    def fit(self, present: np.ndarray, labels: np.ndarray, steps: int = 200, rate: float = 0.05,
+    def fit(self, row: np.ndarray, term: np.ndarray, labels: np.ndarray, steps: int = 100, rate: float = 0.05,
             decay: float = 1e-4) -> FactorizationMachine:
-        """Minimise the logistic loss over ``present`` (texts by terms) with Adam."""
+        """Minimise the logistic loss with Adam.
+
+        Text ``row[i]`` has the term with the place ``term[i]`` in ``terms``.
+        """
         values = [np.array([self.bias]), self.weights, self.vectors]
         first, second = [[np.zeros_like(v) for v in values] for _ in range(2)]
+
+        def add_up(place: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+            return np.stack([np.bincount(place, column, size) for column in amounts.T], axis=1).astype(np.float32)
+
         for step in range(1, steps + 1):
-            sums = present @ values[2]
-            raw = values[0] + present @ values[1] + (sums ** 2 - present @ values[2] ** 2).sum(axis=1) / 2
+            sums = add_up(row, values[2][term], len(labels))
+            own = values[1] - (values[2] ** 2).sum(axis=1) / 2
+            raw = values[0] + np.bincount(row, own[term], len(labels)) + (sums ** 2).sum(axis=1) / 2
             error = ((_sigmoid(raw) - labels) / len(labels)).astype(np.float32)
-            by_term = present.T @ error
-            slopes = [np.array([error.sum()]), by_term + decay * values[1],
-                      present.T @ (error[:, None] * sums) - by_term[:, None] * values[2] + decay * values[2]]
+            of_term = np.bincount(term, error[row], len(own)).astype(np.float32)
+            slopes = [np.array([error.sum()]), of_term + decay * values[1],
+                      add_up(term, (error[:, None] * sums)[row], len(own)) + (decay - of_term[:, None]) * values[2]]
             for v, g, m, s in zip(values, slopes, first, second):
                 m += 0.1 * (g - m)
                 s += 0.001 * (g * g - s)
@@ -90,16 +98,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def learn_toxicity(labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 1024,
+def learn_toxicity(labelled: DataFrame, max_rows: int = 20_000, min_texts: int = 3, min_dependence: float = 23.9,
                    factors: int = 8) -> FactorizationMachine:
     """Fit the model on ``text`` and ``toxic`` of at most ``max_rows`` labelled rows.
 
-    The rows with the smallest id hashes are taken, and of their terms the ``max_terms``
-    that depend most on the label (chi-squared).  Only those reach the driver.  Rows
-    without a label are ignored; without any labelled row every score is 0.5.
+    The rows with the smallest id hashes are taken, equal ones once, and every term that occurs in ``min_texts`` of
+    them and depends on the label: chance gives a chi-squared of 23.9 to one term in a
+    million.  Only these terms reach the driver.  Rows without a label are ignored; without
+    any labelled row every score is 0.5.
     """
-    rows = labelled.where("toxic in (0, 1)")
-    chosen = (rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    rows = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int"), F.xxhash64("text").alias("key"))
+    own = ["doc_id", "key", "toxic"]
+    chosen = rows.select(*own).distinct().orderBy(F.xxhash64("doc_id"), *own).limit(max_rows)
 
     def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,26 +123,29 @@ def learn_toxicity(labelled: DataFrame, max_rows: int = 20_000, max_terms: int =
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(lists, pa.list_(pa.int32()))],
                                              names=["toxic", "terms"])
 
-    # at most max_rows ids
-    sample = (rows.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.col("toxic").cast("int"), "text")
+    # at most max_rows keys
+    sample = (rows.join(F.broadcast(chosen), own, "left_semi").dropDuplicates(own).select("toxic", "text")
               .mapInArrow(terms_of, "toxic int, terms array<int>").checkpoint())
     size = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     n, toxic = size["n"], size["toxic"] or 0
     counts = (sample.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-              .agg(F.count("*").cast("double").alias("n"), F.sum("toxic").cast("double").alias("t")).where("n >= 3"))
+              .agg(F.count("*").cast("double").alias("n"), F.sum("toxic").cast("double").alias("t")).where(F.col("n") >= min_texts))
     gap = F.col("t") * n - F.col("n") * toxic
-    best = counts.orderBy((gap * gap / (F.col("n") * (n + 1 - F.col("n")))).desc(), "term").limit(max_terms)
-    terms = np.array(sorted(r["term"] for r in best.select("term").collect()), dtype=np.int64)
+    others = F.lit(max(1, toxic * (n - toxic))) * F.col("n") * F.greatest(n - F.col("n"), F.lit(1))
+    telling = counts.where(gap * gap * n >= min_dependence * others)
+    terms = np.array(sorted(r["term"] for r in telling.select("term").collect()), dtype=np.int64)
     start = np.random.default_rng(0).normal(0, 0.05, (len(terms), factors)).astype(np.float32)
     model = FactorizationMachine(terms, 0.0, np.zeros(len(terms), np.float32), start)
     if not n:
         return model
-    wanted = F.array_intersect("terms", F.lit(terms.tolist()).cast("array<int>")) if len(terms) else F.array()
-    texts = sample.select("toxic", wanted.alias("terms")).toPandas()
-    present = np.zeros((n, len(terms)), dtype=np.float32)
-    for i, own in enumerate(texts["terms"]):
-        present[i, np.searchsorted(terms, np.asarray(own, dtype=np.int64))] = 1
-    return model.fit(present, texts["toxic"].to_numpy(np.float32))
+
+    @F.pandas_udf("array<int>")
+    def places(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda own: np.flatnonzero(np.isin(terms, own)))
+
+    texts = sample.select("toxic", places("terms").alias("places")).toPandas()
+    row = np.repeat(np.arange(n), texts["places"].map(len))
+    return model.fit(row, np.concatenate([*texts["places"]]).astype(np.int64), texts["toxic"].to_numpy(np.float32))
 
 
 def score_toxicity(text: Column, model: FactorizationMachine) -> Column:

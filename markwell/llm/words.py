@@ -12,8 +12,11 @@ _WORDS_AT_ONCE = 100_000
 
 
 def lower_words(text: str | None) -> list[str]:
-    """Lower-cased runs of letters."""
-    return _LETTERS.findall(text.lower()) if text else []
+    """Lower-cased runs of letters; signs such as ½ or Ⅷ count as none."""
+    words = _LETTERS.findall(text.lower()) if text else []
+    if all(map(str.isalpha, words)):
+        return words
+    return [part for word in words for part in "".join(c if c.isalpha() else " " for c in word).split()]
 
 
 def blocks(texts: Iterable[str | None]) -> Iterator[tuple[list[str], np.ndarray]]:

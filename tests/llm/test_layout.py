@@ -20,9 +20,7 @@ TEXTS = [None, "", " ", "# a\n\n  b\t\tc ", "don't  stop", "ä ö   x", "<|en
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(BPE)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(BPE)
 
 
 @pytest.fixture(scope="module")

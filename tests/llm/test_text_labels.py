@@ -115,10 +115,14 @@ def test_languages_and_mixed_spans(spark):
     langs = [lang for lang in words for _ in range(20)]
     docs = table(spark, [say(lang, 30) for lang in langs], langs=dict(enumerate(langs)))
     model = learn_languages(docs)
-    mixed = table(spark, [say("en", 40) + " " + say("de", 60), say("ru", 5), None, "", "123 !?", "日本", say("de", 30_000)])
+    mixed = table(spark, [say("en", 40) + " " + say("de", 60), say("ru", 5), None, "", "123 !?", "日本", say("de", 30_000), "½ ² Ⅷ", "½x"])
     got = {r.doc_id: r for r in identify_languages(mixed.select("doc_id", "text"), model).collect()}
     assert [(s.lang, s.words) for s in got[0].spans] == [("en", 40), ("de", 60)] and got[0].score == 0.6
-    assert [got[i].lang_pred for i in (0, 1, 2, 3, 4, 6)] == ["de", "ru", "und", "und", "und", "de"]
+    assert [got[i].lang_pred for i in (0, 1, 2, 3, 4, 6, 7)] == ["de", "ru", "und", "und", "und", "de", "und"]
+    assert got[8].lang_pred != "und"
+    clashing = identify_languages(mixed.withColumn("lang_pred", F.lit("x")), model)  # "score" is in the table as well
+    assert clashing.columns == ["doc_id", "text", "source", "lang", "kept", "spans", "lang_pred", "score"]
+    assert {r.doc_id: r.score for r in clashing.collect()} == {i: r.score for i, r in got.items()}
     nothing = learn_languages(docs.limit(0))
     assert {r.lang_pred for r in identify_languages(mixed.select("doc_id", "text"), nothing).collect()} == {"und"}
 
