@@ -1,10 +1,11 @@
 """Quality rules: text statistics, and a hashed n-gram likelihood ratio to trusted text.
 
-Word endings say much about how a text is written, whatever it is about.  Pairs of
-neighbouring endings are hashed into buckets, and two multinomials are fitted over them:
-one to trusted documents, one to the whole corpus.  A document's mean log-likelihood
-ratio per pair tells whether it looks more like the trusted text than like the average;
-every document below a fixed bound goes.  Everything runs in built-in expressions.
+Two sorts of n-grams are hashed into buckets.  Pieces of up to four characters, which cover
+every word from its first character to its last, show how words are spelled.  Pairs of
+neighbouring word endings show how they follow each other.  Two multinomials are fitted
+over the buckets: one to trusted documents, one to the whole corpus.  A document's mean
+log-likelihood ratio per n-gram tells whether it looks more like the trusted text than like
+the average; every document below a fixed bound goes.  Everything runs in built-in expressions.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from markwell.sources.tables import read_table
 WORD = r"[^ \t-\r]+"
 _BUCKETS = 1 << 16
 _ENDING = 3
-#: Counts added to every bucket, so that rare pairs weigh little.
+_PIECE = r"[^ \t-\r]{1,4}[ \t-\r]?"
+#: Counts added to every bucket, so that rare n-grams weigh little.
 _PRIOR = 2.0
 _REPEAT_WORDS = 8
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -34,14 +36,20 @@ def _words() -> Column:
     return F.coalesce(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.array())
 
 
-def _pairs(words: Column) -> Column:
-    """Bucket of each pair of neighbouring word endings, the text's two ends included."""
-    return _let(F.transform(words, lambda w: F.substring(w, -_ENDING, _ENDING)), lambda endings: F.zip_with(
-        F.concat(F.array(F.lit("")), endings), endings,
-        lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(_BUCKETS)).cast("int")))
+def _bucket(*parts: Column) -> Column:
+    return F.pmod(F.xxhash64(*parts), F.lit(_BUCKETS)).cast("int")
 
 
-def pair_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 50_000) -> DataFrame:
+def _ngrams(words: Column) -> Column:
+    """Bucket of each piece of a word, and of each pair of neighbouring word endings, the
+    text's two ends included."""
+    pieces = F.transform(F.coalesce(F.regexp_extract_all("text", F.lit(_PIECE), F.lit(0)), F.array()), lambda p: _bucket(p))
+    pairs = _let(F.transform(words, lambda w: F.substring(w, -_ENDING, _ENDING)), lambda endings: F.zip_with(
+        F.concat(F.array(F.lit("")), endings), endings, lambda a, b: _bucket(a, b)))
+    return F.concat(pairs, pieces)
+
+
+def ngram_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 50_000) -> DataFrame:
     """One row with ``weights``: each bucket's log ratio of trusted to corpus frequency.
 
     ``trusted`` lists ``doc_id``s, of which the ``max_trusted`` with the smallest hashes are
@@ -51,8 +59,8 @@ def pair_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 50_000)
     ids = trusted.select(F.col("doc_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(max_trusted)
     marked = (docs.select("doc_id", "text")
               .join(F.broadcast(ids.withColumn("_trusted", F.lit(1))), F.col("doc_id") == F.col("_id"), "left"))
-    pairs = marked.select("_trusted", F.explode(_pairs(_words())).alias("bucket"))
-    counts = pairs.groupBy("bucket").agg(F.count("*").alias("n"), F.count("_trusted").alias("t"))
+    ngrams = marked.select("_trusted", F.explode(_ngrams(_words())).alias("bucket"))
+    counts = ngrams.groupBy("bucket").agg(F.count("*").alias("n"), F.count("_trusted").alias("t"))
     every = docs.sparkSession.range(_BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     table = F.sort_array(F.collect_list(F.struct("bucket", "n", "t")))
     totals = (every.join(counts, "bucket", "left").fillna(0, ["n", "t"])
@@ -109,21 +117,21 @@ def _measures(ratio: Callable[[Column], Column], min_ratio: float) -> Column:
     return _let(measured, judged)
 
 
-def apply_quality_rules(docs: DataFrame, trusted: DataFrame, min_ratio: float = -0.25) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, trusted: DataFrame, min_ratio: float = -0.05) -> DataFrame:
     """``docs`` with a struct ``_quality`` of text statistics, ``base_failed``, ``ratio``, ``kept``.
 
     Words are runs of anything but ASCII white space.  ``n_symbols`` counts ``#*$%&|<>``,
     ``n_dup_lines`` lines with a word that equal an earlier line, and ``n_repeat_words``
     words in an 8-word window that occurs at least twice in the text.  Base rules reject
     texts under 20 words and texts of which over 30% repeat.  The others are kept if their
-    mean log ratio per pair of word endings is at least ``min_ratio``.  NULL and empty texts
+    mean log ratio per n-gram is at least ``min_ratio``.  NULL and empty texts
     fail; repeated rows are all returned; an empty table stays empty.
     """
     def ratio(words: Column) -> Column:
-        return _let(_pairs(words), lambda pairs: F.aggregate(
-            pairs, F.lit(0.0), lambda total, b: total + F.get("_weights", b)) / F.size(pairs))
+        return _let(_ngrams(words), lambda ngrams: F.aggregate(
+            ngrams, F.lit(0.0), lambda total, b: total + F.get("_weights", b)) / F.size(ngrams))
 
-    weighted = docs.withColumn("_weights", pair_weights(docs, trusted).scalar())
+    weighted = docs.withColumn("_weights", ngram_weights(docs, trusted).scalar())
     return weighted.withColumn("_quality", _measures(ratio, min_ratio)).drop("_weights")
 
 

@@ -50,6 +50,18 @@ def test_quality_statistics_and_verdict(spark):
     assert apply_quality_rules(docs, trusted.limit(0)).where("_quality.ratio <> 0").count() == 0
 
 
+def test_made_up_stems_with_ordinary_endings_are_rejected(spark):
+    draw = random.Random(6)
+    stems, endings = ["walk", "paint", "garden", "report", "answer", "open", "number", "color"], ["ing", "ed", "ers"]
+    say = lambda stem: " ".join(stem() + draw.choice(endings) for _ in range(60))
+    good = [say(lambda: draw.choice(stems)) for _ in range(200)]
+    junk = [say(lambda: "".join(draw.choices("qxzjkvw", k=6))) for _ in range(30)]  # made up for the test
+    trusted = spark.createDataFrame([(i,) for i in range(100)], "doc_id long")
+    got = {r.doc_id: r._quality for r in apply_quality_rules(table(spark, good + junk), trusted).collect()}
+    assert all(got[i].kept for i in range(200))
+    assert not any(got[i].kept or got[i].base_failed for i in range(200, 230))
+
+
 def brute_secrets(text):
     kinds = [("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", 2, 6),
              ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
