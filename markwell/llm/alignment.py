@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markwell.llm.tokens import PieceEncoder, TextEncoder, read_specification
+from markwell.llm.tokens import Memory, PieceEncoder, TextEncoder, read_specification
 from markwell.session import work_dir
 from markwell.sources.tables import read_table
 
-_KNOWN_WINDOWS = 500_000
+_KNOWN = 300_000
 _TEXTS_AT_ONCE = 200
 _LONGEST_KNOWN = 64  # bytes of ids
 _ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
@@ -51,12 +51,12 @@ def possible_links(a_tokens: list[bytes], b_tokens: list[bytes]) -> np.ndarray:
     return np.array(sorted(pairs), dtype=np.int64)
 
 
-class Aligner(dict):
-    """Aligns texts, and remembers up to 500,000 windows by their token ids."""
+class Aligner(Memory):
+    """Aligns texts, and remembers common windows by their token ids."""
 
     def __init__(self, specification: str, model: bytes):
-        super().__init__()
-        self._a, self._b = TextEncoder(specification, plain=True), PieceEncoder(model)
+        super().__init__(_KNOWN)
+        self._a, self._b = TextEncoder(specification, plain=True, known=_KNOWN), PieceEncoder(model, _KNOWN)
         self._bytes = self._a.token_bytes(), self._b.token_bytes()
         self._sizes = [np.array([len(t) for t in tokens]) for tokens in self._bytes]
         self._spaced = [np.array([t.startswith(b" ") for t in tokens]) for tokens in self._bytes]
@@ -87,15 +87,17 @@ class Aligner(dict):
             shared[other] = True
             edges = [*(4 * at[shared[place]]).tolist(), len(own)]
             cuts.append([own[i:j] for i, j in zip(edges, edges[1:])])
-        if len(self) > _KNOWN_WINDOWS:
-            self.clear()
+        self.trim()
         windows = list(map(self.__getitem__, zip(*cuts)))
         if b"".join([w[0] for w in windows]) != expected:
             return 0, 0, 0, "", b""
         return (len(ids[0]) // 4, len(ids[1]) // 4, sum([w[1] for w in windows]), ";".join([w[2] for w in windows]),
                 b"".join([w[3] for w in windows]))
 
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[bytes, int, str, bytes]:
+    def is_short(self, window: tuple[bytes, bytes]) -> bool:
+        return max(map(len, window)) <= _LONGEST_KNOWN
+
+    def find(self, window: tuple[bytes, bytes]) -> tuple[bytes, int, str, bytes]:
         """Bytes (none if the two sides differ), number of groups, groups and links of a window."""
         a_ids, b_ids = (unpack(f"<{len(side) // 4}I", side) for side in window)
         a_tokens, b_tokens = [self._bytes[0][i] for i in a_ids], [self._bytes[1][i] for i in b_ids]
@@ -113,8 +115,6 @@ class Aligner(dict):
                     links.append(self._number[(a_ids[a - 1] << 32) + b_ids[b - 1]])
                     last_a, last_b = a, b
             found = data, len(groups), ";".join(groups), pack(f"<{len(links)}i", *links)
-        if max(map(len, window)) <= _LONGEST_KNOWN:
-            self[window] = found
         return found
 
 

@@ -22,7 +22,7 @@ _PIECES = re.compile(rf" ?[{_LATIN}]++(?!\w)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SP
 _LATIN_PIECE = re.compile(rf" ?[{_LATIN}]+")
 _CUT = re.compile(rf"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
 _BLOCK_CHARS = 1_000_000
-_KNOWN_PIECES = 1_500_000
+_KNOWN_PIECES = 750_000
 _LONGEST_KNOWN = 64
 _SPACED_WORDS = re.compile(r" *[^ ]+| +")
 _PIECE_SPACE = "\u2581"
@@ -37,16 +37,44 @@ def _blocks(text: str) -> Iterator[str]:
     yield text[at:]
 
 
-class TextEncoder(dict):
-    """Encodes texts, and remembers the ids of up to 1.5 million pieces.
+class Memory(dict):
+    """Remembers what ``find`` returned for up to twice ``size`` short keys.
+
+    When ``size`` keys are new, those that were not asked for since the last time go.
+    """
+
+    def __init__(self, size: int):
+        super().__init__()
+        self._size, self._before = size, {}
+
+    def find(self, key):
+        raise NotImplementedError
+
+    def is_short(self, key) -> bool:
+        return len(key) <= _LONGEST_KNOWN
+
+    def trim(self) -> None:
+        if len(self) > self._size:
+            self._before = dict(self)
+            self.clear()
+
+    def __missing__(self, key):
+        found = self._before.get(key) or self.find(key)
+        if self.is_short(key):
+            self[key] = found
+        return found
+
+
+class TextEncoder(Memory):
+    """Encodes texts, and remembers the ids of common pieces.
 
     The string of an added token, such as the end of a text, gives that token's id wherever
     it stands in a text, as with the tokenizer itself.  With ``plain`` the strings of special
     tokens are ordinary text.
     """
 
-    def __init__(self, specification: str, plain: bool = False):
-        super().__init__()
+    def __init__(self, specification: str, plain: bool = False, known: int = _KNOWN_PIECES):
+        super().__init__(known)
         self._tokenizer = Tokenizer.from_str(specification)
         self._tokenizer.encode_special_tokens = plain
         added = self._tokenizer.get_added_tokens_decoder()
@@ -68,20 +96,16 @@ class TextEncoder(dict):
                         for part in self._split(text))
 
     def _encode_block(self, text: str) -> bytes:
-        if len(self) > _KNOWN_PIECES:
-            self.clear()
+        self.trim()
         return b"".join(map(self.__getitem__, _PIECES.findall(text)))
 
-    def __missing__(self, piece: str) -> bytes:
+    def find(self, piece: str) -> bytes:
         if piece[1:].isalpha() and _LATIN_PIECE.fullmatch(piece):  # a single word for the tokenizer
             written = piece.encode().decode("latin-1").translate(self._written)
             ids = [token.id for token in self._model.tokenize(written)]
         else:
             ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-        found = pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= _LONGEST_KNOWN:
-            self[piece] = found
-        return found
+        return pack(f"<{len(ids)}I", *ids)
 
     def token_bytes(self) -> list[bytes]:
         """The UTF-8 bytes that each id stands for."""
@@ -93,7 +117,7 @@ class TextEncoder(dict):
                 for i in range(self.vocabulary_size)]
 
 
-class PieceEncoder(dict):
+class PieceEncoder(Memory):
     """Encodes texts with a sentencepiece model, and remembers the ids of common words.
 
     Pieces of such a model never go on from a word into the spaces behind it, so each run of
@@ -101,8 +125,8 @@ class PieceEncoder(dict):
     be in the text already.
     """
 
-    def __init__(self, model: bytes):
-        super().__init__()
+    def __init__(self, model: bytes, known: int = _KNOWN_PIECES):
+        super().__init__(known)
         self._model = SentencePieceProcessor(model_proto=model)
         self._pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
         if any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in self._pieces):
@@ -111,16 +135,12 @@ class PieceEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if len(self) > _KNOWN_PIECES:
-            self.clear()
+        self.trim()
         return b"".join(map(self.__getitem__, _SPACED_WORDS.findall(text)))
 
-    def __missing__(self, word: str) -> bytes:
+    def find(self, word: str) -> bytes:
         ids = self._model.encode("a" + word)[self._lead:]  # after a letter the model adds no space
-        found = pack(f"<{len(ids)}I", *ids)
-        if len(word) <= _LONGEST_KNOWN:
-            self[word] = found
-        return found
+        return pack(f"<{len(ids)}I", *ids)
 
     def token_bytes(self) -> list[bytes]:
         """The UTF-8 bytes that each id stands for."""
