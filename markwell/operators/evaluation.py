@@ -9,12 +9,17 @@ broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markwell.functions.text import norm_key, ntz_micros, parse_decimal
 from markwell.operators.enrich import join_small
 
+BOOTSTRAP_DRAWS = 2000
 TASK_KEY = ["submission_id", "item_id", "model", "iteration"]
 
 
@@ -311,3 +316,117 @@ def item_difficulty(rubric: DataFrame, labels: DataFrame, clean: DataFrame) -> D
     return grid.join(errors, ["item_id", "model"], "left").select(
         "item_id", "human_score", "model", "labelled", F.try_divide("at_level", "labelled").alias("share"),
         F.coalesce("pairs", F.lit(0)).alias("pairs"), "mean_abs_error")
+
+
+def paired_differences(agreement: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Differences in ``agreement`` between every two raters of the same thing.
+
+    ``keys`` name the thing.  One row per key and pair of values of ``name``, the smaller by
+    code point as ``first``: ``difference`` is its agreement minus that of ``second``.  A key
+    collects one value per rater, of which there are few.
+    """
+    rated = agreement.groupBy(*keys).agg(F.collect_list(F.struct(F.col(name).alias("who"), "agreement")).alias("_by"))
+    pairs = F.flatten(F.transform("_by", lambda a: F.transform(
+        F.filter("_by", lambda b: a["who"] < b["who"]), lambda b: F.struct(
+            a["who"].alias("first"), b["who"].alias("second"), (a["agreement"] - b["agreement"]).alias("difference")))))
+    return rated.select(*keys, F.inline(pairs))
+
+
+def judge_choice(aligned: DataFrame, rubric: DataFrame) -> DataFrame:
+    """Per section and two judge models, how much more often the first agrees with the human
+    graders, with a 95% interval over submissions.
+
+    ``better`` names a model only where the interval leaves out 0.  Repeats are averaged per
+    item and items per submission, so every submission weighs the same.
+    """
+    same = (F.col("score") == F.col("human_score")).cast("double")
+    agreement = (_pairs_with_section(aligned, rubric).groupBy("section", "submission_id", "item_id", "model")
+                 .agg(F.avg(same).alias("agreement")))
+    per_submission = (paired_differences(agreement, ["section", "submission_id", "item_id"], "model")
+                      .groupBy("section", F.col("first").alias("model_a"), F.col("second").alias("model_b"), "submission_id")
+                      .agg(F.avg("difference").alias("d")))
+    exact = lambda c: F.when(F.abs(c) < 1e-12, 0.0).otherwise(c)  # rounding must not make a winner
+    mean, margin = F.col("_mean"), F.col("_margin")
+    return (per_submission.groupBy("section", "model_a", "model_b")
+            .agg(F.count(F.lit(1)).alias("submissions"), F.avg("d").alias("_mean"),
+                 (1.96 * F.stddev_samp("d") / F.sqrt(F.count(F.lit(1)))).alias("_margin"))
+            .select("section", "model_a", "model_b", "submissions", exact(mean).alias("difference"),
+                    exact(mean - margin).alias("low"), exact(mean + margin).alias("high"))
+            .withColumn("better", F.when(F.col("low") > 0, F.col("model_a")).when(F.col("high") < 0, F.col("model_b"))))
+
+
+def learned_grades(answers: DataFrame, labels: DataFrame, min_votes: int = 3) -> DataFrame:
+    """Predict the score of every row of ``answers`` from the labels of other candidates.
+
+    ``answers`` has ``submission_id``, ``candidate``, ``item_id``, ``level_scores`` and
+    ``signs``: descriptions of the answer, the most exact first and one that fits all answers
+    last; NULL signs are skipped.  The first sign that ``min_votes`` labelled answers of other
+    candidates share decides by their most frequent score, ties to the lower one; the last
+    sign needs one.  A candidate's own labels are taken out of the counts, so they never
+    reach the candidate's predictions.  ``predicted_score`` is NULL without any label of others.
+    """
+    signed = answers.select("submission_id", "candidate", "item_id", "level_scores", (F.size("signs") - 1).alias("_last"),
+                            F.posexplode("signs").alias("_at", "_sign")).where(F.col("_sign").isNotNull())
+    key, score = ["item_id", "_at", "_sign"], F.col("human_score")
+    own = (signed.join(labels.where(score.isNotNull()).select("submission_id", "item_id", "human_score"),
+                       ["submission_id", "item_id"])
+           .where(F.array_contains("level_scores", score))
+           .groupBy(*key, "candidate", "human_score").agg(F.count(F.lit(1)).alias("n")))
+    counted = lambda df, by, name: df.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct("human_score", "n"))).alias(name))
+    votes = counted(own.groupBy(*key, "human_score").agg(F.sum("n").alias("n")), key, "_all")
+    met = signed.join(votes, key).join(counted(own, [*key, "candidate"], "_own"), [*key, "candidate"], "left")
+    others = F.transform(F.map_entries("_all"), lambda e: F.struct(
+        (e["value"] - F.coalesce(F.try_element_at("_own", e["key"]), F.lit(0))).alias("n"), (-e["key"]).alias("less")))
+    total = F.aggregate("_others", F.lit(0).cast("long"), lambda a, e: a + e["n"])
+    enough = total >= F.when(F.col("_at") == F.col("_last"), 1).otherwise(min_votes)
+    best = (met.withColumn("_others", others).where(enough).groupBy("submission_id", "item_id")
+            .agg(F.min_by(F.array_max("_others")["less"], "_at").alias("_less")))
+    return (answers.select("submission_id", "item_id").join(best, ["submission_id", "item_id"], "left")
+            .join(labels.select("submission_id", "item_id", "human_score"), ["submission_id", "item_id"], "left")
+            .select("submission_id", "item_id", "human_score", (F.lit(0.0) - F.col("_less")).alias("predicted_score")))
+
+
+def _match_interval(wins: pd.Series, losses: pd.Series, pairs: pd.Series) -> pd.DataFrame:
+    """95% bootstrap interval of (wins - losses) / pairs, one row at a time.
+
+    A paired difference of match or no match is 1, 0 or -1, so drawing submissions again is
+    the same as drawing these three counts."""
+    rows = []
+    for won, lost, n in zip(wins, losses, pairs):
+        drawn = np.random.default_rng(0).multinomial(n, [won / n, lost / n, (n - won - lost) / n], BOOTSTRAP_DRAWS)
+        rows.append(np.quantile((drawn[:, 0] - drawn[:, 1]) / n, [0.025, 0.975]))
+    return pd.DataFrame(rows, columns=["low", "high"])
+
+
+def rank_variants(pairs: DataFrame) -> DataFrame:
+    """Rate prompt variants per item on labelled submissions, and say whether the best is settled.
+
+    ``pairs`` has ``item_id``, ``submission_id``, ``variant``, ``score`` and ``human_score``, one
+    row per variant that judged the submission.  ``best`` has the highest match rate, ties by
+    lower RMSE, then name.  ``lead_low`` and ``lead_high`` bound the best variant's lead over
+    each other one on the same submissions (bootstrap, 95%).  ``decided`` is true where that
+    lead is above 0; for the best itself, where it leads all others.
+    """
+    diff, match = F.col("score") - F.col("human_score"), F.coalesce((F.col("score") == F.col("human_score")).cast("double"), F.lit(0.0))
+    rated = pairs.groupBy("item_id", "variant").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(match).alias("match_rate"), F.sqrt(F.avg(diff * diff)).alias("rmse"))
+    item = Window.partitionBy("item_id")
+    order = [F.col("match_rate").desc(), F.col("rmse").asc_nulls_last(), F.col("variant")]
+    ranked = (rated.withColumn("best", F.row_number().over(item.orderBy(*order)) == 1)
+              .withColumn("_leader", F.first("variant").over(item.orderBy(*order))))
+    met = paired_differences(pairs.select("item_id", "submission_id", "variant", match.alias("agreement")),
+                             ["item_id", "submission_id"], "variant").groupBy("item_id", "first", "second").agg(
+        F.count_if(F.col("difference") > 0).alias("up"), F.count_if(F.col("difference") < 0).alias("down"),
+        F.count(F.lit(1)).alias("n"))
+    either = met.select("item_id", F.inline(F.array(
+        F.struct(F.col("first").alias("_leader"), F.col("second").alias("variant"), F.col("up").alias("wins"), F.col("down").alias("losses"), "n"),
+        F.struct(F.col("second").alias("_leader"), F.col("first").alias("variant"), F.col("down").alias("wins"), F.col("up").alias("losses"), "n"))))
+    interval = F.pandas_udf(_match_interval, "low double, high double")
+    leads = (either.join(ranked.select("item_id", "_leader", "variant"), ["item_id", "_leader", "variant"])
+             .select("item_id", "variant", interval("wins", "losses", "n").alias("_lead")))
+    ahead = F.coalesce(F.col("_lead.low") > 0, F.lit(False))
+    return ranked.join(leads, ["item_id", "variant"], "left").select(
+        "item_id", "variant", "pairs", "match_rate", "rmse", "best", F.col("_lead.low").alias("lead_low"),
+        F.col("_lead.high").alias("lead_high"),
+        F.when(F.col("best"), F.bool_and(F.col("best") | ahead).over(item)).otherwise(ahead).alias("decided"))

@@ -10,6 +10,7 @@ reuse are persisted once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -145,3 +146,32 @@ def cross_validate_tree(train: DataFrame, depths: Sequence[int], folds: int = 2,
                         evaluator=RegressionEvaluator(labelCol=label, metricName="rmse"))
     model = cv.fit(train)
     return [(pm[tree.maxDepth], float(m)) for pm, m in zip(grid, model.avgMetrics)]
+
+
+def cross_fitted_prices(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str], id_col: str,
+                        label: str = LABEL, folds: int = 3, seed: int = SEED) -> DataFrame:
+    """Add ``suggested_price`` to every row, from a forest that never saw the row's own price.
+
+    A hash of ``id_col`` deals the rows into folds, and each fold's prices come from a model
+    fitted on the others.  The forest learns the logarithm, so a few absurd prices move it
+    little and every suggestion is positive.  NULL and unseen categories are a category of
+    their own and missing numbers a value of their own, so no row is left out.  Training rows
+    are put in order first, which makes reruns agree.  NULL only where no other fold has a price.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(folds))
+    filled = df.select(id_col, label, fold.alias("_fold"), *categorical, *[
+        F.nanvl(F.coalesce(c, F.lit(-1.0)), F.lit(-1.0)).alias(c) for c in numeric]).withColumn("_log", F.log(label))
+    parts = []
+    for k in range(folds):
+        rows = filled.where(F.col("_fold") == k)
+        train = filled.where((F.col("_fold") != k) & (F.col(label) > 0) & (F.col(label) < float("inf")))
+        if train.isEmpty():
+            parts.append(rows.withColumn("prediction", F.lit(None).cast("double")))
+            continue
+        encoding = encoding_stages(categorical, numeric)
+        encoding[0].setHandleInvalid("keep")
+        forest = RandomForestRegressor(labelCol="_log", maxDepth=8, numTrees=30, seed=seed)
+        ordered = train.repartitionByRange(id_col).sortWithinPartitions(id_col, label)
+        parts.append(Pipeline(stages=[*encoding, forest]).fit(ordered).transform(rows))
+    both = [p.select(id_col, label, F.exp("prediction").alias("suggested_price")) for p in parts]
+    return reduce(DataFrame.unionByName, both)

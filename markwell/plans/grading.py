@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markwell.functions.text import norm_key, parse_decimal
@@ -196,7 +196,8 @@ PROMPT_VARIANTS = {
 def select_prompt(spark: SparkSession, base_dir: str, judge_factory: Callable | None = None,
                   variants: Mapping[str, tuple[str, str]] = PROMPT_VARIANTS) -> DataFrame:
     """Score each prompt variant on the labelled tasks and keep the best per item
-    (highest exact-match rate, ties by lower RMSE, then variant name)."""
+    (highest exact-match rate, ties by lower RMSE, then variant name), with a paired
+    interval that tells a better prompt from a lucky one."""
     factory = judge_factory or GR.rule_judge_factory()
     labels = EV.current_human_scores(read_table(spark, base_dir, "human_scores"))
     tasks = (grading_tasks(spark, base_dir, {"judge-alpha-70": 1})
@@ -211,14 +212,7 @@ def select_prompt(spark: SparkSession, base_dir: str, judge_factory: Callable |
         judged = materialise(GR.judge_submissions(batches, factory), f"judged_{name}")
         one = judged.withColumn("variant", F.lit(name)).withColumn("score", parse_decimal(F.col("score_text")))
         scored = one if scored is None else scored.unionByName(one)
-    pairs = scored.join(labels.select("submission_id", "item_id", "human_score"), ["submission_id", "item_id"])
-    diff = F.col("score") - F.col("human_score")
-    per = pairs.groupBy("item_id", "variant").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.avg(F.coalesce((F.col("score") == F.col("human_score")).cast("double"), F.lit(0.0))).alias("match_rate"),
-        F.sqrt(F.avg(diff * diff)).alias("rmse"))
-    w = Window.partitionBy("item_id").orderBy(F.col("match_rate").desc(), F.col("rmse").asc_nulls_last(), "variant")
-    return per.withColumn("rank", F.row_number().over(w)).withColumn("best", F.col("rank") == 1).drop("rank")
+    return EV.rank_variants(scored.join(labels.select("submission_id", "item_id", "human_score"), ["submission_id", "item_id"]))
 
 
 def annotate_text(spark: SparkSession, base_dir: str, annotator_factory: Callable | None = None) -> DataFrame:

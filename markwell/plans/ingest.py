@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markwell.operators.usage import CLUSTER, IS_SPOT, NODE_TYPE, RECORD, SHARD, VERSION, WORKSPACE
 from markwell.sources.catalog import replace_table
 from markwell.sources.tables import read_table
 
+ROUNDING = 1e-9  # relative difference below which two sums of hours are equal
+
+
 def rejection_reason() -> Column:
     """Why a record is invalid (NULL when valid)."""
     day = F.try_to_date(F.col("date"), "yyyy-MM-dd")
@@ -112,6 +115,30 @@ def customer_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
     return workspace_preferences(flatten(records.where(rejection_reason().isNull())))
 
 
+def daily_spikes(usage: DataFrame, days: int, factor: float, digits: int) -> DataFrame:
+    """Node hours of each workspace and day beside its daily mean over the ``days`` days before.
+
+    Days without records count as 0.  ``usual_hours`` and ``spike`` are NULL on days that fewer
+    than ``days`` days of history precede.  Hours are added as decimals, so that the order of
+    the rows never decides a spike.  Only one row per workspace and day meets the window.
+    """
+    hours = F.sum(F.col("node_hours").cast("decimal(38,12)")).cast("decimal(38,12)")
+    daily = usage.groupBy("workspace_id", "usage_date").agg(hours.alias("_hours"))
+    workspace, day = Window.partitionBy("workspace_id"), F.unix_date("usage_date")
+    before = F.sum("_hours").over(workspace.orderBy(day).rangeBetween(-days, -1)).cast("double")
+    has_history = F.date_diff("usage_date", F.min("usage_date").over(workspace)) >= days
+    usual = F.when(has_history, F.coalesce(before, F.lit(0.0)) / days)
+    return (daily.select("workspace_id", "usage_date", F.round("_hours", digits).cast("double").alias("node_hours"),
+                         usual.alias("usual_hours"))
+            .withColumn("spike", F.col("node_hours") > F.col("usual_hours") * factor * (1 + ROUNDING)))
+
+
+def usage_spikes(spark: SparkSession, base_dir: str, days: int = 28, factor: float = 2.0, digits: int = 2) -> DataFrame:
+    """Days on which a customer workspace used far more than usual, to catch runaway clusters."""
+    records = deduplicated_records(read_table(spark, base_dir, "workload_usage"))
+    return daily_spikes(flatten(records.where(rejection_reason().isNull())), days, factor, digits)
+
+
 def usage_ingest(spark: SparkSession, base_dir: str, table: str = "markwell_usage") -> DataFrame:
     """Load the delivered telemetry into the usage table, replacing what an earlier run left."""
     return ingest_usage(read_table(spark, base_dir, "workload_usage"), table, f"{table}_quarantine")
@@ -148,3 +175,14 @@ SELECT w.workspace_id, CAST(w.node_hours AS DOUBLE) AS node_hours,
        t.node_type AS preferred_node_type, CAST(t.type_hours AS DOUBLE) AS node_type_hours
 FROM w LEFT JOIN t ON t.workspace_id = w.workspace_id
 """
+
+USAGE_SPIKES_SQL = f"""
+WITH u AS ({USAGE_INGEST_SQL}),
+d AS (SELECT workspace_id, usage_date, sum(CAST(node_hours AS DECIMAL(38,12))) AS hours FROM u GROUP BY 1, 2),
+w AS (SELECT a.workspace_id, a.usage_date, CAST(round(a.hours, 2) AS DOUBLE) AS node_hours,
+             CASE WHEN a.usage_date - (SELECT min(usage_date) FROM d f WHERE f.workspace_id = a.workspace_id) >= 28
+                  THEN CAST(coalesce(sum(b.hours), 0) AS DOUBLE) / 28 END AS usual_hours
+      FROM d a LEFT JOIN d b ON b.workspace_id = a.workspace_id AND b.usage_date BETWEEN a.usage_date - 28 AND a.usage_date - 1
+      GROUP BY a.workspace_id, a.usage_date, a.hours)
+SELECT *, node_hours > 2 * usual_hours * (1 + 1e-9) AS spike FROM w
+"""

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markwell.functions.text import norm_key
 from markwell.operators import evaluation as EV
+from markwell.operators import rubric_rules as RR
+from markwell.operators.copying import code_lines, shared_rare_lines
+from markwell.operators.enrich import join_small
 from markwell.operators.ranking import one_row_per_key
 from markwell.plans.notebooks import submissions
 from markwell.session import fresh_dir
@@ -325,3 +329,61 @@ FROM levels l CROSS JOIN models m LEFT JOIN n ON n.item_id = l.item_id
 LEFT JOIN reached a ON a.item_id = l.item_id AND a.human_score = l.human_score
 LEFT JOIN err e ON e.item_id = l.item_id AND e.model = m.model
 """
+
+
+def judge_choice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether one judge model agrees with the graders more than another, beyond chance."""
+    return EV.judge_choice(_aligned(spark, base_dir), _rubric(spark, base_dir))
+
+
+JUDGE_CHOICE_SQL = "WITH " + _CLEAN_CTE + """,
+agreement AS (
+  SELECT r.section, a.submission_id, a.item_id, a.model, avg(CAST(a.score = a.human_score AS INTEGER)) AS share
+  FROM aligned a JOIN rubric_items r ON r.item_id = a.item_id
+  WHERE a.score IS NOT NULL AND a.human_score IS NOT NULL GROUP BY ALL),
+d AS (
+  SELECT a.section, a.model AS model_a, b.model AS model_b, a.submission_id, avg(a.share - b.share) AS d
+  FROM agreement a JOIN agreement b ON a.section = b.section AND a.submission_id = b.submission_id
+                                   AND a.item_id = b.item_id AND a.model < b.model GROUP BY ALL),
+m AS (SELECT section, model_a, model_b, count(*) AS submissions, avg(d) AS mean,
+             CASE WHEN count(*) > 1 THEN 1.96 * stddev_samp(d) / sqrt(count(*)) END AS margin
+      FROM d GROUP BY ALL),
+i AS (SELECT section, model_a, model_b, submissions, CASE WHEN abs(mean) < 1e-12 THEN 0 ELSE mean END AS difference,
+             CASE WHEN abs(mean - margin) < 1e-12 THEN 0 ELSE mean - margin END AS low,
+             CASE WHEN abs(mean + margin) < 1e-12 THEN 0 ELSE mean + margin END AS high FROM m)
+SELECT *, CASE WHEN low > 0 THEN model_a WHEN high < 0 THEN model_b END AS better FROM i
+"""
+
+
+def copied_code(spark: SparkSession, base_dir: str, max_candidates: int = 5) -> DataFrame:
+    """Submissions of different candidates that share code lines hardly anyone else wrote."""
+    path = fresh_dir(spark, "code_lines")
+    code_lines(submissions(spark, base_dir)).write.parquet(path)
+    return shared_rare_lines(spark.read.parquet(path), max_candidates)
+
+
+def _answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every submission's answer to every scored item of its section, with its ``signs``: the
+    code under the item's question, what the offline rules find in it, and the item itself."""
+    plain = lambda source: F.regexp_replace(F.lower(source), r"(?m)(--|#).*$|\s+", "")
+    subs = submissions(spark, base_dir).where(F.size("cells") > 0).withColumn("_code", F.transform(
+        F.filter(NB.question_of_cells(F.col("cells")), lambda c: c["cell_type"] == "code"),
+        lambda c: F.struct(c["question"].alias("question"), plain(c["source"]).alias("code"))))
+    items = _rubric(spark, base_dir).where(F.col("levels").isNotNull()).select(
+        norm_key(F.col("item_id")).alias("item_id"), norm_key(F.col("section")).alias("section"), "item_no",
+        F.transform("levels", lambda v: v["score"]).alias("level_scores"))
+    own = F.filter("_code", lambda c: c["question"] == F.col("item_no"))
+    answer = F.array_join(F.transform(own, lambda c: c["code"]), "")
+    asked = join_small(subs.select("submission_id", "candidate", "section", "_code"), items, "section").select(
+        "submission_id", "candidate", "item_id", "level_scores", F.when(answer != "", F.sha2(answer, 256)).alias("_exact"))
+    rules = RR.grade_sections(subs, ("sql", "optimization", "ml")).select(
+        "submission_id", "item_id", F.concat(F.lit("rules "), F.col("score")).alias("_rules"))
+    return asked.join(rules, ["submission_id", "item_id"], "left").select(
+        "submission_id", "item_id", "candidate", "level_scores", F.array("_exact", "_rules", F.lit("any")).alias("signs"))
+
+
+def learned_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grade every submission from its own text the way human graders scored other candidates."""
+    path = fresh_dir(spark, "answers")
+    _answers(spark, base_dir).write.parquet(path)
+    return EV.learned_grades(spark.read.parquet(path), _labels(spark, base_dir))

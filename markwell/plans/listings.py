@@ -300,6 +300,16 @@ def cross_validate(spark: SparkSession, base_dir: str, depths: tuple[int, ...] =
     return spark.createDataFrame(rows, "max_depth int, avg_rmse double, best boolean")
 
 
+def suggested_prices(spark: SparkSession, base_dir: str, factor: float = 5.0) -> DataFrame:
+    """A nightly price for every listing from what other listings cost; prices more than
+    ``factor`` times above or below it are marked as suspected entry errors."""
+    df = listings(spark, base_dir)
+    ratio = F.col("price") / F.col("suggested_price")
+    suspect = F.coalesce((ratio > factor) | (ratio < 1 / factor), F.lit(False))
+    return ML.cross_fitted_prices(df, ML.CATEGORICAL, _features(df), "listing_id").select(
+        "listing_id", "price", "suggested_price", ratio.alias("price_ratio"), suspect.alias("suspect"))
+
+
 def record_run(spark: SparkSession, base_dir: str, run_table: str = "markwell_model_runs") -> DataFrame:
     """Save the fitted random-forest pipeline (encoding included), reload it, check the
     reloaded model predicts identically on every test row, and append a run record."""

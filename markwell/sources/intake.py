@@ -28,11 +28,26 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path`` of every file at any depth, from the folder down, with a leading ``/``.
 
-    Only names pass through the driver, as with Spark's own file sources.
+    The names right below the folder pass through Spark's driver.  Everything further down
+    is listed by tasks, one folder of the first level at a time.
     """
     store, base = open_folder(folder)
-    found = store.get_file_info(fs.FileSelector(base, recursive=True))
-    return spark.createDataFrame([(f.path[len(base):],) for f in found if f.is_file], "path string")
+    first = store.get_file_info(fs.FileSelector(base))
+
+    def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_folder(folder)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                waiting = [base + path]
+                while waiting:  # one folder's names in memory at a time
+                    found = store.get_file_info(fs.FileSelector(waiting.pop()))
+                    waiting += [f.path for f in found if f.type == fs.FileType.Directory]
+                    yield pa.RecordBatch.from_pydict({"path": pa.array([f.path[len(base):] for f in found if f.is_file], pa.string())})
+
+    names = lambda kind: spark.createDataFrame([(f.path[len(base):],) for f in first if f.type == kind], "path string")
+    folders = names(fs.FileType.Directory)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return names(fs.FileType.File).unionByName(folders.repartition(parts).mapInArrow(below, "path string"))
 
 
 def with_content(rows: DataFrame, folder: str) -> DataFrame:

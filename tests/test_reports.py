@@ -59,9 +59,9 @@ def test_grades_and_review_queue_match_plain_python(spark, sf_dir):
 
 def test_intake_reads_files_of_any_name(spark, tmp_path):
     # file names and texts made up for the test
-    texts = {"/a/one.sql": "x\r\n \n", "/a/_two 100%.py": "", "/.b/é.v1.ipynb": "﻿ß\n" * 50_000, "/a/extra": "?"}
+    texts = {"/a/one.sql": "x\r\n \n", "/a/_two 100%.py": "", "/.b/é.v1.ipynb": "﻿ß\n" * 50_000, "/a/extra": "?", "/a/b c/d/.e": "!", "/top": ""}
     for path, text in texts.items():
-        (tmp_path / path[1:]).parent.mkdir(exist_ok=True)
+        (tmp_path / path[1:]).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path[1:]).write_bytes(text.encode())
     stems = ["/a/one", "/a/_two 100%", "/.b/é.v1", "/a/ONE", "/a/one"]
     roster = spark.createDataFrame([(i, "c", " SQL ", s, None, None) for i, s in enumerate(stems)], SCHEMAS["roster"])
@@ -73,7 +73,9 @@ def test_intake_reads_files_of_any_name(spark, tmp_path):
         ("/a/_two 100%.py", 1, "sql", "received"): "",
         ("/.b/é.v1.ipynb", 2, "sql", "received"): texts["/.b/é.v1.ipynb"],
         (None, 3, "sql", "missing"): None,
-        ("/a/extra", None, None, "unlisted"): "?"}
+        ("/a/extra", None, None, "unlisted"): "?",
+        ("/a/b c/d/.e", None, None, "unlisted"): "!",
+        ("/top", None, None, "unlisted"): ""}
 
 
 def test_answers_come_from_the_text(spark):
