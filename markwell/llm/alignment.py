@@ -30,7 +30,8 @@ from markwell.sources.tables import read_table
 
 _KNOWN = 300_000
 _TEXTS_AT_ONCE = 200
-_LONGEST_KNOWN = 64  # bytes of ids
+_LONGEST_KNOWN = 128  # bytes of ids
+_BETWEEN = b"\xff" * 4  # no token id: parts the ids of A from those of B in a window's key
 _ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
                       ("groups", pa.string()), ("links", pa.binary())])
 
@@ -88,18 +89,18 @@ class Aligner(Memory):
             edges = [*(4 * at[shared[place]]).tolist(), len(own)]
             cuts.append([own[i:j] for i, j in zip(edges, edges[1:])])
         self.trim()
-        windows = list(map(self.__getitem__, zip(*cuts)))
+        windows = list(map(self.__getitem__, map(_BETWEEN.join, zip(*cuts))))
         if b"".join([w[0] for w in windows]) != expected:
             return 0, 0, 0, "", b""
         return (len(ids[0]) // 4, len(ids[1]) // 4, sum([w[1] for w in windows]), ";".join([w[2] for w in windows]),
                 b"".join([w[3] for w in windows]))
 
-    def is_short(self, window: tuple[bytes, bytes]) -> bool:
-        return max(map(len, window)) <= _LONGEST_KNOWN
+    def is_short(self, window: bytes) -> bool:
+        return len(window) <= _LONGEST_KNOWN
 
-    def find(self, window: tuple[bytes, bytes]) -> tuple[bytes, int, str, bytes]:
+    def find(self, window: bytes) -> tuple[bytes, int, str, bytes]:
         """Bytes (none if the two sides differ), number of groups, groups and links of a window."""
-        a_ids, b_ids = (unpack(f"<{len(side) // 4}I", side) for side in window)
+        a_ids, b_ids = (unpack(f"<{len(side) // 4}I", side) for side in window.split(_BETWEEN, 1))
         a_tokens, b_tokens = [self._bytes[0][i] for i in a_ids], [self._bytes[1][i] for i in b_ids]
         data, found = b"".join(a_tokens), (b"", 0, "", b"")
         if data == b"".join(b_tokens):
