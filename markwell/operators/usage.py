@@ -95,11 +95,12 @@ def approx_clusters_per_workspace(w: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct(F.col(CLUSTER), rsd).cast("double").alias("approx_clusters")))
 
 
-def daily_hours(w: DataFrame, workspace_id: str) -> DataFrame:
-    """Node hours per date for one workspace."""
+def daily_hours(w: DataFrame, workspace_id: str, digits: int | None = None) -> DataFrame:
+    """Node hours per date for one workspace, rounded to ``digits`` decimal digits if given."""
+    hours = F.sum("nodeHours")
     return (w.where(F.col(WORKSPACE) == F.lit(workspace_id))
             .groupBy(F.col("date").alias("usage_date"))
-            .agg(F.sum("nodeHours").alias("node_hours")))
+            .agg((hours if digits is None else F.round(hours, digits)).alias("node_hours")))
 
 
 def interactive_hours_by_version(w: DataFrame, ignore_case: bool = True) -> DataFrame:
