@@ -6,10 +6,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from markwell.operators.spreading import spread
 from markwell.operators.usage import CLUSTER, IS_SPOT, NODE_TYPE, RECORD, SHARD, VERSION, WORKSPACE
 from markwell.sources.catalog import replace_table
 from markwell.sources.tables import read_table
 
+RECORDS_PER_TASK = 500_000  # a task that de-duplicates holds as many distinct records, some 300 bytes each
 ROUNDING = 1e-9  # relative difference below which two sums of hours are equal
 
 
@@ -25,8 +27,11 @@ def rejection_reason() -> Column:
 
 def deduplicated_records(raw: DataFrame) -> DataFrame:
     """One row per record (date, nodeHours, workloadType, metadata) with its earliest
-    delivery time; copies are combined map-side before the shuffle."""
-    return raw.groupBy(*RECORD).agg(F.min("received_at").alias("received_at"))
+    delivery time.
+
+    The number of tasks follows from the number of rows.  Copies of a record meet in one task,
+    which keeps one of them; a table small enough for one task is combined before the shuffle."""
+    return spread(raw, RECORDS_PER_TASK, *RECORD).groupBy(*RECORD).agg(F.min("received_at").alias("received_at"))
 
 
 def flatten(records: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def late_deliveries(raw: DataFrame, days: int) -> DataFrame:
     """Per delivery day, the records delivered that day, those more than ``days`` days after
     their usage date, and the node hours of these.  A record counts at its first delivery;
     records without a real calendar day are skipped."""
-    records = deduplicated_records(raw.where(F.coalesce(rejection_reason(), F.lit("")) != "invalid date"))
+    records = deduplicated_records(raw).where(F.coalesce(rejection_reason(), F.lit("")) != "invalid date")
     delivered = F.to_date("received_at")
     late = F.date_diff(delivered, F.try_to_date(F.col("date"), "yyyy-MM-dd")) > days
     return records.groupBy(delivered.alias("delivery_date")).agg(
