@@ -35,3 +35,10 @@ def test_late_deliveries_are_counted_in_tasks_of_bounded_size(spark, usage, monk
     report = ingest.late_delivery_report(spark, usage)
     assert shuffled_into(report) == [40]
     assert [(r.records, r.late_records) for r in report.collect()] == [(2000, 2000)]
+
+
+def test_preferences_come_from_tasks_of_bounded_size(spark, usage, monkeypatch):
+    monkeypatch.setattr(ingest, "RECORDS_PER_TASK", 100)
+    preferences = ingest.customer_preferences(spark, usage)
+    assert shuffled_into(preferences) == [40]
+    assert [(r.workspace_id, r.node_hours) for r in preferences.collect()] == [("7", 1999000.0)]
