@@ -42,3 +42,10 @@ def test_preferences_come_from_tasks_of_bounded_size(spark, usage, monkeypatch):
     preferences = ingest.customer_preferences(spark, usage)
     assert shuffled_into(preferences) == [40]
     assert [(r.workspace_id, r.node_hours) for r in preferences.collect()] == [("7", 1999000.0)]
+
+
+def test_spikes_come_from_tasks_of_bounded_size(spark, usage, monkeypatch):
+    monkeypatch.setattr(ingest, "RECORDS_PER_TASK", 100)
+    spikes = ingest.usage_spikes(spark, usage)
+    assert shuffled_into(spikes) == [40]
+    assert sum(r.node_hours for r in spikes.collect()) == 1999000.0
