@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from markwell.plans import ingest
+from markwell.operators import ml as ML
+from markwell.plans import ingest, listings
 from markwell.sources.tables import SCHEMAS
 
 
@@ -49,3 +50,18 @@ def test_spikes_come_from_tasks_of_bounded_size(spark, usage, monkeypatch):
     spikes = ingest.usage_spikes(spark, usage)
     assert shuffled_into(spikes) == [40]
     assert sum(r.node_hours for r in spikes.collect()) == 1999000.0
+
+
+def rows_per_partition(df) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_tree_learners_get_rows_in_tasks_of_bounded_size(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ML, "SLOTS_PER_TASK", 2000)
+    seen, fit = [], ML.GBTRegressor.fit
+    monkeypatch.setattr(ML.GBTRegressor, "fit", lambda self, df: seen.append(rows_per_partition(df)) or fit(self, df))
+    df = listings.with_split(spark, small_dir)
+    train = df.where("split = 'train'")
+    model = ML.fit_pipeline(train, ML.CATEGORICAL, listings._features(df), "gradient_boosting")
+    assert max(seen) < train.count() / 4
+    assert model.transform(df.where("split = 'test'")).where("isnan(prediction)").count() == 0
