@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from markwell.operators import grading as GR
 from markwell.operators import ml as ML
 from markwell.plans import ingest, listings
 from markwell.sources.tables import SCHEMAS
@@ -65,3 +66,20 @@ def test_tree_learners_get_rows_in_tasks_of_bounded_size(spark, small_dir, monke
     model = ML.fit_pipeline(train, ML.CATEGORICAL, listings._features(df), "gradient_boosting")
     assert max(seen) < train.count() / 4
     assert model.transform(df.where("split = 'test'")).where("isnan(prediction)").count() == 0
+
+
+@pytest.mark.parametrize("calls_in_flight", [1])
+def test_prompts_are_made_one_after_the_other(spark, calls_in_flight):
+    def factory():
+        import tracemalloc
+        tracemalloc.start()
+        return lambda task: {"score": tracemalloc.get_traced_memory()[1] >> 20}
+
+    # a made-up submission of 1 MB with 200 tasks
+    batches = spark.range(1).select(
+        F.col("id").alias("submission_id"), F.repeat(F.lit("x"), 1 << 20).alias("context"),
+        F.expr("array(named_struct('cell_type', 'code', 'source', 'x'))").alias("cells"),
+        F.expr("transform(sequence(1, 200), i -> named_struct('item_id', 'a', 'model', 'm', 'iteration', i, 'request', 'r'))").alias("tasks"))
+    answers = GR.judge_submissions(batches, factory, calls_in_flight=calls_in_flight).collect()
+    assert [a.iteration for a in answers] == list(range(1, 201))
+    assert max(int(a.score_text) for a in answers) < 40
