@@ -68,7 +68,7 @@ def test_tree_learners_get_rows_in_tasks_of_bounded_size(spark, small_dir, monke
     assert model.transform(df.where("split = 'test'")).where("isnan(prediction)").count() == 0
 
 
-@pytest.mark.parametrize("calls_in_flight", [1])
+@pytest.mark.parametrize("calls_in_flight", [1, 3])
 def test_prompts_are_made_one_after_the_other(spark, calls_in_flight):
     def factory():
         import tracemalloc
