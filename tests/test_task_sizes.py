@@ -68,6 +68,14 @@ def test_tree_learners_get_rows_in_tasks_of_bounded_size(spark, small_dir, monke
     assert model.transform(df.where("split = 'test'")).where("isnan(prediction)").count() == 0
 
 
+def test_all_price_models_share_rows_in_tasks_of_bounded_size(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ML, "SLOTS_PER_TASK", 2000)
+    seen, fit = [], ML.DecisionTreeRegressor.fit
+    monkeypatch.setattr(ML.DecisionTreeRegressor, "fit", lambda self, df: seen.append(rows_per_partition(df)) or fit(self, df))
+    assert listings.listing_price_models(spark, small_dir).count() == 3
+    assert max(seen) < listings.with_split(spark, small_dir).where("split = 'train'").count() / 4
+
+
 @pytest.mark.parametrize("calls_in_flight", [1, 3])
 def test_prompts_are_made_one_after_the_other(spark, calls_in_flight):
     def factory():
