@@ -39,6 +39,14 @@ def test_late_deliveries_are_counted_in_tasks_of_bounded_size(spark, usage, monk
     assert [(r.records, r.late_records) for r in report.collect()] == [(2000, 2000)]
 
 
+def test_usage_is_loaded_in_tasks_of_bounded_size(spark, usage, monkeypatch):
+    monkeypatch.setattr(ingest, "RECORDS_PER_TASK", 100)
+    raw = ingest.read_table(spark, usage, "workload_usage")
+    held = ingest.deduplicated_records(raw).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert held <= 100
+    assert ingest.usage_ingest(spark, usage, "usage_in_small_tasks").count() == 2000
+
+
 def test_preferences_come_from_tasks_of_bounded_size(spark, usage, monkeypatch):
     monkeypatch.setattr(ingest, "RECORDS_PER_TASK", 100)
     preferences = ingest.customer_preferences(spark, usage)
