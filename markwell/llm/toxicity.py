@@ -98,18 +98,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def learn_toxicity(labelled: DataFrame, max_rows: int = 20_000, min_texts: int = 3, min_dependence: float = 23.9,
-                   factors: int = 8) -> FactorizationMachine:
+def learn_toxicity(docs: DataFrame, max_rows: int = 20_000, min_texts: int = 3, min_dependence: float = 23.9,
+                   factors: int = 8, labels: DataFrame | None = None) -> FactorizationMachine:
     """Fit the model on ``text`` and ``toxic`` of at most ``max_rows`` labelled rows.
 
+    ``toxic`` is a column of ``docs``, or of ``labels``, which are joined by ``doc_id``.  Only the
+    texts of the rows taken are ever shuffled.
+
     The rows with the smallest id hashes are taken, equal ones once, and every term that occurs in ``min_texts`` of
     them and depends on the label: chance gives a chi-squared of 23.9 to one term in a
     million.  Only these terms reach the driver.  Rows without a label are ignored; without
     any labelled row every score is 0.5.
     """
-    rows = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int"), F.xxhash64("text").alias("key"))
+    keyed = docs.withColumn("key", F.xxhash64("text"))
+    labelled = keyed if labels is None else keyed.select("doc_id", "key").join(labels.select("doc_id", "toxic"), "doc_id")
     own = ["doc_id", "key", "toxic"]
-    chosen = rows.select(*own).distinct().orderBy(F.xxhash64("doc_id"), *own).limit(max_rows)
+    chosen = (labelled.where("toxic in (0, 1)").select("doc_id", "key", F.col("toxic").cast("int")).distinct()
+              .orderBy(F.xxhash64("doc_id"), *own).limit(max_rows))
 
     def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,8 +129,8 @@ def learn_toxicity(labelled: DataFrame, max_rows: int = 20_000, min_texts: int =
                                              names=["toxic", "terms"])
 
     # at most max_rows keys
-    sample = (rows.join(F.broadcast(chosen), own, "left_semi").dropDuplicates(own).select("toxic", "text")
-              .mapInArrow(terms_of, "toxic int, terms array<int>").checkpoint())
+    sample = (keyed.select("doc_id", "key", "text").join(F.broadcast(chosen), ["doc_id", "key"])
+              .dropDuplicates(own).select("toxic", "text").mapInArrow(terms_of, "toxic int, terms array<int>").checkpoint())
     size = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     n, toxic = size["n"], size["toxic"] or 0
     counts = (sample.select("toxic", F.explode("terms").alias("term")).groupBy("term")
@@ -160,6 +165,6 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labels that are not held out."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.where(~held_out(5, 0)).join(labels, "doc_id"))
+    model = learn_toxicity(docs.where(~held_out(5, 0)), labels=labels)
     scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), score_toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from markwell.llm.language import identify_languages, label_words, learn_languages
 from markwell.llm.quality import apply_quality_rules
 from markwell.llm.secret_scan import scan_secrets
-from markwell.llm.toxicity import learn_toxicity, score_toxicity
+from markwell.llm.toxicity import document_toxicity, learn_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, source string, lang string, kept string, score string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -156,3 +156,22 @@ def test_toxicity_learns_pairs_of_terms(spark):
     assert got[200] == got[201] < 0.5 < got[202]
     none = learn_toxicity(labelled.limit(0))
     assert {r.score for r in fresh.select(score_toxicity(F.col("text"), none).alias("score")).collect()} == {0.5}
+
+
+def test_toxicity_shuffles_no_text_to_find_its_label(spark, tmp_path, monkeypatch):
+    texts = [f"plain{i % 7} {'insultword' if i % 2 else 'table'}" for i in range(300)]  # a made-up insult
+    spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)],
+                          "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2, 1) for i in range(300)], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().explainString(formatted)) or checkpoint(df))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = document_toxicity(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert all(r.predicted == r.doc_id % 2 for r in scored) and len(scored) == 300
+    shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans))
+    assert shuffled and not any("text#" in line for line in shuffled)
