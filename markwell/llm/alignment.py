@@ -1,10 +1,9 @@
 """Alignment of the tokens of two tokenizers, with corpus-wide counts of aligned ids.
 
-Both tokenizers encode a text whole.  Where tokens of both begin with a space at the same
-byte, the ends before it are shared, and the text falls into windows of a word or so.
-Most windows of a corpus repeat, so the alignment of a window is remembered by its token
-ids.  Within a window, every byte at which tokens of both end closes a group.  Its last two
-tokens are linked.
+No token of either tokenizer goes on from a word into the space behind it, so a text falls
+into windows of a word or so, with the same tokens as in the whole text.  Most windows of a
+corpus repeat, so their ids are remembered.  Every byte at which tokens of both end closes a
+group.  Its last two tokens are linked.
 
 Linked tokens end in the same bytes, so one is a suffix of the other.  That bounds the
 number of different links by the lengths of all tokens of both vocabularies, whatever the
@@ -16,7 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack, unpack
+from struct import unpack
 
 import numpy as np
 import pandas as pd
@@ -24,14 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markwell.llm.tokens import Memory, PieceEncoder, TextEncoder, read_specification
+from markwell.llm.tokens import Memory, PieceEncoder, TextEncoder, read_specification, windows_of
 from markwell.session import work_dir
 from markwell.sources.tables import read_table
 
 _KNOWN = 300_000
+_KNOWN_PARTS = 100_000
 _TEXTS_AT_ONCE = 200
-_LONGEST_KNOWN = 128  # bytes of ids
-_BETWEEN = b"\xff" * 4  # no token id: parts the ids of A from those of B in a window's key
 _ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
                       ("groups", pa.string()), ("links", pa.binary())])
 
@@ -52,17 +50,25 @@ def possible_links(a_tokens: list[bytes], b_tokens: list[bytes]) -> np.ndarray:
     return np.array(sorted(pairs), dtype=np.int64)
 
 
+def _joined(tokens: list[bytes], ids: bytes) -> bytes:
+    return b"".join(map(tokens.__getitem__, unpack(f"<{len(ids) // 4}I", ids)))
+
+
+def _written(tokens: list[bytes]) -> np.ndarray:
+    """Every id as eight characters that end in a comma, with zero bytes before it."""
+    return np.array([f"{i},".encode().rjust(8, b"\0") for i in range(len(tokens))], "S8").view("<u8")
+
+
 class Aligner(Memory):
-    """Aligns texts, and remembers common windows by their token ids."""
+    """Aligns texts, and remembers the ids of common windows."""
 
     def __init__(self, specification: str, model: bytes):
         super().__init__(_KNOWN)
-        self._a, self._b = TextEncoder(specification, plain=True, known=_KNOWN), PieceEncoder(model, _KNOWN)
+        self._a, self._b = TextEncoder(specification, plain=True, known=_KNOWN_PARTS), PieceEncoder(model, known=0)
         self._bytes = self._a.token_bytes(), self._b.token_bytes()
         self._sizes = [np.array([len(t) for t in tokens]) for tokens in self._bytes]
-        self._spaced = [np.array([t.startswith(b" ") for t in tokens]) for tokens in self._bytes]
+        self._written = [_written(tokens) for tokens in self._bytes]
         self.links = possible_links(*self._bytes)
-        self._number = {link: i for i, link in enumerate(self.links.tolist())}
 
     def align(self, text: str | None) -> tuple[int, int, int, str, bytes]:
         """Numbers of tokens of both and of groups, the groups as text, and the links.
@@ -71,52 +77,35 @@ class Aligner(Memory):
         ``possible_links`` as little-endian 32-bit integers.  NULL and empty texts, and texts
         that the tokens of either tokenizer don't give back, have no tokens.
         """
-        spaced = f" {text}" if text else ""
-        expected = spaced.encode()
-        ids = self._a.encode(spaced), self._b.encode(spaced)
-        starts = []
-        for own, sizes, marks in zip(ids, self._sizes, self._spaced):
-            tokens = np.frombuffer(own, "<u4")
-            ends = np.cumsum(sizes[tokens])
-            if not len(tokens) or ends[-1] != len(expected):
-                return 0, 0, 0, "", b""
-            at = np.flatnonzero(marks[tokens])
-            starts.append((at, ends[at] - sizes[tokens[at]]))
-        cuts = []
-        for own, (at, place), (_, other) in zip(ids, starts, reversed(starts)):
-            shared = np.zeros(len(expected), dtype=bool)
-            shared[other] = True
-            edges = [*(4 * at[shared[place]]).tolist(), len(own)]
-            cuts.append([own[i:j] for i, j in zip(edges, edges[1:])])
+        if not text:
+            return 0, 0, 0, "", b""
         self.trim()
-        windows = list(map(self.__getitem__, map(_BETWEEN.join, zip(*cuts))))
-        if b"".join([w[0] for w in windows]) != expected:
+        expected = f" {text}"
+        *sides, same = zip(*map(self.__getitem__, windows_of(expected)))
+        ids = [b"".join(side) for side in sides]
+        if not all(same) and any(_joined(t, own) != expected.encode() for t, own in zip(self._bytes, ids)):
             return 0, 0, 0, "", b""
-        return (len(ids[0]) // 4, len(ids[1]) // 4, sum([w[1] for w in windows]), ";".join([w[2] for w in windows]),
-                b"".join([w[3] for w in windows]))
-
-    def is_short(self, window: bytes) -> bool:
-        return len(window) <= _LONGEST_KNOWN
-
-    def find(self, window: bytes) -> tuple[bytes, int, str, bytes]:
-        """Bytes (none if the two sides differ), number of groups, groups and links of a window."""
-        a_ids, b_ids = (unpack(f"<{len(side) // 4}I", side) for side in window.split(_BETWEEN, 1))
-        a_tokens, b_tokens = [self._bytes[0][i] for i in a_ids], [self._bytes[1][i] for i in b_ids]
-        data, found = b"".join(a_tokens), (b"", 0, "", b"")
-        if data == b"".join(b_tokens):
-            groups, links, b_sizes = [], [], map(len, b_tokens)
-            last_a = last_b = b = a_end = b_end = 0
-            for a, token in enumerate(a_tokens, 1):
-                a_end += len(token)
-                while b_end < a_end:
-                    b_end += next(b_sizes)
-                    b += 1
-                if a_end == b_end:
-                    groups.append(f"{','.join(map(str, a_ids[last_a:a]))}|{','.join(map(str, b_ids[last_b:b]))}")
-                    links.append(self._number[(a_ids[a - 1] << 32) + b_ids[b - 1]])
-                    last_a, last_b = a, b
-            found = data, len(groups), ";".join(groups), pack(f"<{len(links)}i", *links)
-        return found
+        a, b = (np.frombuffer(own, "<u4") for own in ids)
+        a_ends, b_ends = (np.cumsum(sizes[own]) for sizes, own in zip(self._sizes, (a, b)))
+        shared = np.zeros((2, a_ends[-1] + 1), dtype=bool)
+        shared[0, a_ends] = shared[1, b_ends] = True
+        last_a, last_b = np.flatnonzero(shared[1, a_ends]), np.flatnonzero(shared[0, b_ends])
+        links = np.searchsorted(self.links, (a[last_a].astype(np.int64) << 32) + b[last_b])
+        # a group's tokens of A stand behind all tokens of the groups before, and those of B behind them
+        n_a, n_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        place_a = np.arange(len(a)) + np.repeat(last_b + 1 - n_b, n_a)
+        place_b = np.arange(len(b)) + np.repeat(last_a + 1, n_b)
+        groups = np.empty(len(a) + len(b), "<u8")
+        groups[place_a], groups[place_b] = self._written[0][a], self._written[1][b]
+        signs = groups.view(np.uint8)[7::8]
+        signs[place_a[last_a]], signs[place_b[last_b]] = ord("|"), ord(";")
+        return (len(a), len(b), len(links), groups.tobytes().translate(None, b"\0")[:-1].decode(),
+                links.astype("<i4").tobytes())
+
+    def find(self, window: str) -> tuple[bytes, bytes, bool]:
+        """The ids of A and of B, and whether both give the window back."""
+        ids = self._a.encode(window), self._b.find(window)
+        return *ids, all(_joined(t, own) == window.encode() for t, own in zip(self._bytes, ids))
 
 
 @lru_cache(maxsize=1)

@@ -26,6 +26,7 @@ _KNOWN_PIECES = 750_000
 _LONGEST_KNOWN = 64
 _SPACED_WORDS = re.compile(r" *[^ ]+| +")
 _PIECE_SPACE = "\u2581"
+_WINDOWS = re.compile(rf"(?: *[^ ]+| +)(?:(?<=[{_SPACE}]) +[^ ]*)*")
 
 
 def _blocks(text: str) -> Iterator[str]:
@@ -37,6 +38,12 @@ def _blocks(text: str) -> Iterator[str]:
     yield text[at:]
 
 
+def windows_of(text: str) -> list[str]:
+    """Parts of ``text`` that both kinds of tokenizer encode as they do within it: cut before
+    every space that follows anything but white space."""
+    return _WINDOWS.findall(text)
+
+
 class Memory(dict):
     """Remembers what ``find`` returned for up to twice ``size`` short keys.
 

@@ -9,7 +9,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders
 
-from markwell.llm.alignment import align_texts, document_alignment, rate_links
+from markwell.llm.alignment import Aligner, align_texts, document_alignment, rate_links
+from markwell.llm.tokens import PieceEncoder, read_specification
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 TEXTS = [None, "", " ", "  two  spaces ", "Hello world, naïve 1234\t x\n\n", "<|endoftext|> <s> <0x41>", "no ▁ mark",
@@ -73,6 +74,16 @@ def test_alignment_matches_brute_force(spark):
     assert rate_links(align_texts(docs.limit(0), *FILES), *FILES).count() == 0
 
 
+def test_a_repeated_word_is_encoded_once(monkeypatch):
+    asked, find = [], PieceEncoder.find
+    monkeypatch.setattr(PieceEncoder, "find", lambda self, text: asked.append(text) or find(self, text))
+    with open(FILES[1], "rb") as f:
+        aligner = Aligner(read_specification(FILES[0]), f.read())
+    first = aligner.align("some words and \n some  words and \n some")
+    assert sorted(asked) == [" \n some", "  words", " and", " some", " words"]
+    assert aligner.align("some words and \n some  words and \n some") == first and len(asked) == 5
+
+
 def test_documents_report_hashed_groups(spark, tmp_path):
     texts = ["plain words", None, "plain words again"]
     rows = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)],
