@@ -99,3 +99,19 @@ def test_prompts_are_made_one_after_the_other(spark, calls_in_flight):
     answers = GR.judge_submissions(batches, factory, calls_in_flight=calls_in_flight).collect()
     assert [a.iteration for a in answers] == list(range(1, 201))
     assert max(int(a.score_text) for a in answers) < 40
+
+
+def test_few_submissions_are_held_at_once(spark):
+    def factory():
+        import tracemalloc
+        tracemalloc.start()
+        return lambda task: {"score": tracemalloc.get_traced_memory()[1] >> 20}
+
+    # made-up submissions of 500 cells
+    batches = spark.range(400).coalesce(1).select(
+        F.col("id").alias("submission_id"), F.lit("x").alias("context"),
+        F.expr("transform(sequence(1, 500), i -> named_struct('cell_type', 'code', 'source', concat('select ', id, ' + ', i)))").alias("cells"),
+        F.expr("array(named_struct('item_id', 'a', 'model', 'm', 'iteration', 1, 'request', 'r'))").alias("tasks"))
+    answers = GR.judge_submissions(batches, factory).collect()
+    assert [a.submission_id for a in answers] == list(range(400))
+    assert max(int(a.score_text) for a in answers) < 20
