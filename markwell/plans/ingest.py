@@ -6,12 +6,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from markwell.operators.spreading import spread
+from markwell.operators.spreading import spread, spread_by
 from markwell.operators.usage import CLUSTER, IS_SPOT, NODE_TYPE, RECORD, SHARD, VERSION, WORKSPACE
 from markwell.sources.catalog import replace_table
 from markwell.sources.tables import read_table
 
-RECORDS_PER_TASK = 500_000  # a task that de-duplicates holds as many distinct records, some 300 bytes each
+RECORDS_PER_TASK = 500_000  # a task that de-duplicates or writes holds as many records, some 300 bytes each
 ROUNDING = 1e-9  # relative difference below which two sums of hours are equal
 
 
@@ -44,8 +44,8 @@ def flatten(records: DataFrame) -> DataFrame:
 
 def ingest_usage(raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     """De-duplicate records, split valid from invalid, and replace the usage table
-    (partitioned by day, files rebalanced so a busy day is split across writers) and the
-    quarantine, both named catalog tables.
+    (partitioned by day, a busy day split across writers, each with about as many records)
+    and the quarantine, both named catalog tables.
 
     The new rows are written beside the old ones, and each table switches to them in one
     step.  A run that stops before that leaves the old table as it was, and running again
@@ -56,7 +56,7 @@ def ingest_usage(raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     try:
         replace_table(records.where(F.col("reason").isNotNull()).select(*RECORD, "received_at", "reason"), quarantine)
         valid = flatten(records.where(F.col("reason").isNull()))
-        return replace_table(valid.hint("rebalance", "usage_date"), table, partition_by=["usage_date"])
+        return replace_table(spread_by(valid, RECORDS_PER_TASK, "usage_date"), table, partition_by=["usage_date"])
     finally:
         records.unpersist()
 

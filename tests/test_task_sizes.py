@@ -47,6 +47,14 @@ def test_usage_is_loaded_in_tasks_of_bounded_size(spark, usage, monkeypatch):
     assert ingest.usage_ingest(spark, usage, "usage_in_small_tasks").count() == 2000
 
 
+def test_a_busy_day_is_written_in_tasks_of_bounded_size(spark, usage, monkeypatch):
+    monkeypatch.setattr(ingest, "RECORDS_PER_TASK", 100)
+    raw = ingest.read_table(spark, usage, "workload_usage").withColumn("date", F.lit("2024-01-01"))
+    table = ingest.ingest_usage(raw, "usage_of_a_busy_day", "usage_of_a_busy_day_quarantine")
+    rows = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) == 2000 and max(rows) < 200
+
+
 def test_preferences_come_from_tasks_of_bounded_size(spark, usage, monkeypatch):
     monkeypatch.setattr(ingest, "RECORDS_PER_TASK", 100)
     preferences = ingest.customer_preferences(spark, usage)
